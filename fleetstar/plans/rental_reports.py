@@ -411,3 +411,51 @@ def covid_customers(spark: SparkSession, source: str | Sources) -> DataFrame:
     src = as_sources(spark, source)
     rent = _with_period(model.rentals(src).select("rental_id", "customer_id", "rental_date")).where(F.col("period").isNotNull())
     return rent.groupBy("period").agg(F.count_distinct("customer_id").alias("customers"), F.count(F.lit(1)).alias("rentals"))
+
+
+def daily_car_status_snapshot_table(spark: SparkSession, source: str | Sources, as_of: dt.date = dt.date(2025, 12, 31)) -> DataFrame:
+    """Write the daily snapshot partitioned by day in a fresh folder and read it back."""
+    from fleetstar.plans.storage import workspace
+
+    path = workspace(spark, "daily_car_status")
+    write_daily_car_status_snapshot(daily_car_status_snapshot(spark, source, as_of), path)
+    out = spark.read.parquet(path)
+    return out.select("snapshot_date", "inventory_id", "active_rentals", "store_id")
+
+
+def car_profit_ranking(spark: SparkSession, source: str | Sources) -> DataFrame:
+    """Cars with a known net profit, numbered 1..n by profit (ties by inventory_id).
+
+    The numbering is distributed (range partitioning plus per-partition
+    offsets), so the whole fleet is never pulled into one task.
+    """
+    from fleetstar.operators.keys import assign_keys
+    from fleetstar.plans.loads import build_car_profit
+
+    src = as_sources(spark, source)
+    profit = build_car_profit(src).where(F.col("net_profit").isNotNull()).select("inventory_id", "net_profit")
+    profit = profit.withColumn("_neg", -F.col("net_profit"))
+    ranked = assign_keys(profit, ["_neg", "inventory_id"], "rank")
+    car = model.cars(src).select("inventory_id", "producer", "model")
+    out = ranked.join(car, "inventory_id", "left")
+    return out.select("inventory_id", "producer", "model", "net_profit", F.col("rank").cast("int"))
+
+
+def revenue_reconcile(spark: SparkSession, source: str | Sources) -> DataFrame:
+    """Total revenue from the rental detail against the per-car pre-aggregate."""
+    from fleetstar.plans.loads import build_car_profit
+
+    src = as_sources(spark, source)
+    rent = model.rentals(src).select("rental_id", "inventory_id", "rental_rate")
+    known = src["inventory"].select(F.col("inventory_id").alias("_ki"))
+    j = rent.join(known, rent["inventory_id"] == known["_ki"], "left")
+    detail = j.agg(
+        F.sum("rental_rate").cast(REVENUE).alias("detail_revenue"),
+        F.count(F.when(F.col("_ki").isNull(), 1)).alias("unmatched_rentals"),
+    )
+    pre = build_car_profit(src).agg(F.sum("total_revenue").cast(REVENUE).alias("preaggregate_revenue"))
+    out = one_row(detail, pre)
+    diff = (F.coalesce("detail_revenue", F.lit(0)) - F.coalesce("preaggregate_revenue", F.lit(0))).cast("decimal(23,2)")
+    return out.select(
+        "detail_revenue", "preaggregate_revenue", diff.alias("difference"), (diff == 0).alias("agree"), "unmatched_rentals"
+    )
