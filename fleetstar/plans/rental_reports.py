@@ -22,6 +22,7 @@ from fleetstar.functions.columns import (
 )
 from fleetstar.plans import model
 from fleetstar.plans.common import as_sources, one_row, zero_if_null
+from fleetstar.plans.sql import CAR_STORE, LATEST_RENTAL, PLACE, norm, with_ctes
 from fleetstar.sources.tables import Sources
 
 REVENUE = "decimal(22,2)"
@@ -459,3 +460,178 @@ def revenue_reconcile(spark: SparkSession, source: str | Sources) -> DataFrame:
     return out.select(
         "detail_revenue", "preaggregate_revenue", diff.alias("difference"), (diff == 0).alias("agree"), "unmatched_rentals"
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_LR = with_ctes(LATEST_RENTAL)
+_LR_STORE = with_ctes(LATEST_RENTAL, PLACE, CAR_STORE)
+
+RENTALS_BY_STORE_CITY_SQL = _LR_STORE + f"""
+SELECT {norm('cs.city')} AS city, {norm('cs.country')} AS country, count(*) AS rentals,
+       CAST(sum(lr.rental_rate) AS DECIMAL(22,2)) AS revenue
+FROM lr LEFT JOIN car_store cs ON lr.inventory_id = cs.inventory_id GROUP BY 1, 2"""
+
+RENTALS_BY_PRODUCER_SQL = _LR + f"""
+SELECT {norm('c.producer')} AS producer, count(*) AS rentals, CAST(sum(lr.rental_rate) AS DECIMAL(22,2)) AS revenue,
+       count(DISTINCT lr.inventory_id) AS cars
+FROM lr LEFT JOIN inventory i ON lr.inventory_id = i.inventory_id LEFT JOIN car c ON i.car_id = c.car_id GROUP BY 1"""
+
+AVG_DURATION_SQL = _LR + """
+, ret AS (SELECT inventory_id, datediff('day', rental_date, return_date) AS d FROM lr
+          WHERE return_date IS NOT NULL AND rental_date IS NOT NULL)
+SELECT i.car_id, c.producer, c.model, count(*) AS returned, avg(d)::DOUBLE AS avg_duration
+FROM ret JOIN inventory i ON ret.inventory_id = i.inventory_id JOIN car c ON i.car_id = c.car_id
+GROUP BY 1, 2, 3
+UNION ALL
+SELECT NULL, NULL, NULL, count(*), avg(d)::DOUBLE FROM ret"""
+
+RETURNING_CUSTOMERS_SQL = _LR + """
+SELECT customer_id, count(*) AS rentals, min(rental_date) AS first_rental_date, max(rental_date) AS last_rental_date
+FROM lr WHERE customer_id IN (SELECT customer_id FROM renter) GROUP BY 1 HAVING count(*) > 2"""
+
+REVENUE_YOY_SQL = _LR + """
+, y AS (SELECT year(rental_date)::INT AS year, count(*) AS rentals, CAST(sum(rental_rate) AS DECIMAL(22,2)) AS revenue
+        FROM lr WHERE rental_date IS NOT NULL GROUP BY 1)
+SELECT y.year, y.rentals, y.revenue, p.revenue AS prev_year_revenue,
+       CAST(y.revenue - coalesce(p.revenue, 0) AS DECIMAL(23,2)) AS change,
+       CASE WHEN p.revenue IS NULL OR p.revenue = 0 THEN 0.0
+            ELSE (y.revenue - p.revenue)::DOUBLE / p.revenue::DOUBLE END AS change_pct
+FROM y LEFT JOIN y p ON p.year = y.year - 1"""
+
+REVENUE_BY_STORE_SQL = _LR + """
+SELECT i.store_id, count(*) AS rentals, CAST(sum(lr.rental_rate) AS DECIMAL(22,2)) AS revenue,
+       count(DISTINCT lr.inventory_id) AS cars
+FROM lr LEFT JOIN inventory i ON lr.inventory_id = i.inventory_id GROUP BY 1"""
+
+STORE_RANKING_SQL = _LR + """
+, per AS (SELECT s.store_id, count(lr.rental_id) AS rentals, CAST(coalesce(sum(lr.rental_rate), 0) AS DECIMAL(22,2)) AS revenue
+          FROM store s LEFT JOIN inventory i ON i.store_id = s.store_id
+          LEFT JOIN lr ON lr.inventory_id = i.inventory_id GROUP BY 1)
+SELECT store_id, rentals, revenue, dense_rank() OVER (ORDER BY revenue DESC)::INT AS revenue_rank,
+       dense_rank() OVER (ORDER BY rentals DESC)::INT AS rentals_rank FROM per"""
+
+RENTAL_TREND_SQL = _LR + """
+, r AS (SELECT year(rental_date)::INT AS y, quarter(rental_date)::INT AS q, month(rental_date)::INT AS m, rental_rate
+        FROM lr WHERE rental_date IS NOT NULL)
+SELECT 'month' AS level, y AS year, q AS quarter, m AS month, count(*) AS rentals,
+       CAST(sum(rental_rate) AS DECIMAL(22,2)) AS revenue FROM r GROUP BY y, q, m
+UNION ALL SELECT 'quarter', y, q, NULL, count(*), CAST(sum(rental_rate) AS DECIMAL(22,2)) FROM r GROUP BY y, q
+UNION ALL SELECT 'year', y, NULL, NULL, count(*), CAST(sum(rental_rate) AS DECIMAL(22,2)) FROM r GROUP BY y
+UNION ALL SELECT 'total', NULL, NULL, NULL, count(*), CAST(sum(rental_rate) AS DECIMAL(22,2)) FROM r"""
+
+GEO_ROLLUP_SQL = _LR_STORE + """
+, r AS (SELECT cs.country, cs.city, cs.store_id, lr.rental_rate FROM lr LEFT JOIN car_store cs ON lr.inventory_id = cs.inventory_id)
+SELECT 'store' AS level, country, city, store_id, count(*) AS rentals, CAST(sum(rental_rate) AS DECIMAL(22,2)) AS revenue
+FROM r GROUP BY country, city, store_id
+UNION ALL SELECT 'city', country, city, NULL, count(*), CAST(sum(rental_rate) AS DECIMAL(22,2)) FROM r GROUP BY country, city
+UNION ALL SELECT 'country', country, NULL, NULL, count(*), CAST(sum(rental_rate) AS DECIMAL(22,2)) FROM r GROUP BY country
+UNION ALL SELECT 'total', NULL, NULL, NULL, count(*), CAST(sum(rental_rate) AS DECIMAL(22,2)) FROM r"""
+
+WEEKEND_PATTERN_SQL = _LR + """
+SELECT isodow(rental_date) IN (6, 7) AS is_weekend, count(*) AS rentals, CAST(sum(rental_rate) AS DECIMAL(22,2)) AS revenue,
+       avg(datediff('day', rental_date, return_date))::DOUBLE AS avg_duration
+FROM lr WHERE rental_date IS NOT NULL GROUP BY 1"""
+
+TYPICAL_RENTAL_SQL = _LR + f"""
+, rc AS (SELECT lr.*, {norm('c.producer')} AS p FROM lr LEFT JOIN inventory i ON lr.inventory_id = i.inventory_id
+         LEFT JOIN car c ON i.car_id = c.car_id)
+SELECT count(*) AS rentals, CAST(sum(rental_rate) AS DECIMAL(22,2)) AS total_revenue, avg(rental_rate::DOUBLE) AS avg_rate,
+       avg(datediff('day', rental_date, return_date))::DOUBLE AS avg_duration,
+       (SELECT p FROM rc WHERE p IS NOT NULL GROUP BY p ORDER BY count(*) DESC, p ASC LIMIT 1) AS modal_producer
+FROM rc"""
+
+CAR_AVAILABILITY_SQL = _LR + """
+, fleet AS (SELECT i.inventory_id FROM inventory i JOIN car c ON i.car_id = c.car_id)
+SELECT DATE '2024-06-30' AS as_of, count(*) AS total_cars,
+       count(*) FILTER (WHERE inventory_id IN (SELECT inventory_id FROM lr WHERE rental_date <= DATE '2024-06-30'
+                        AND (return_date >= DATE '2024-06-30' OR return_date IS NULL))) AS rented_cars,
+       count(*) - count(*) FILTER (WHERE inventory_id IN (SELECT inventory_id FROM lr WHERE rental_date <= DATE '2024-06-30'
+                        AND (return_date >= DATE '2024-06-30' OR return_date IS NULL))) AS available_cars
+FROM fleet"""
+
+LEAST_RENTED_SQL = _LR + f"""
+, per AS (SELECT inventory_id, count(*) AS n FROM lr GROUP BY 1)
+, cars AS (SELECT {norm('c.producer')} AS producer, {norm('i.fuel_type')} AS fuel_type, coalesce(per.n, 0) AS n
+           FROM inventory i LEFT JOIN car c ON i.car_id = c.car_id LEFT JOIN per ON per.inventory_id = i.inventory_id)
+SELECT 'producer' AS dimension, producer AS value, count(*) AS cars, sum(n)::BIGINT AS rentals,
+       count(*) FILTER (WHERE n = 0) AS never_rented FROM cars GROUP BY producer
+UNION ALL
+SELECT 'fuel_type', fuel_type, count(*), sum(n)::BIGINT, count(*) FILTER (WHERE n = 0) FROM cars GROUP BY fuel_type"""
+
+FUEL_DISTRIBUTION_SQL = _LR + f"""
+, per AS (SELECT inventory_id, count(*) AS n FROM lr GROUP BY 1)
+SELECT {norm('i.fuel_type')} AS fuel_type, count(*) AS cars, count(*)::DOUBLE / (SELECT count(*) FROM inventory) AS share,
+       coalesce(sum(per.n), 0)::BIGINT AS rentals
+FROM inventory i LEFT JOIN per ON per.inventory_id = i.inventory_id GROUP BY 1"""
+
+CUSTOMER_SEGMENTS_SQL = _LR + """
+, per AS (SELECT customer_id, count(*) AS n, sum(rental_rate) AS rev FROM lr GROUP BY 1)
+, c AS (SELECT DISTINCT customer_id FROM renter WHERE customer_id IS NOT NULL)
+SELECT c.customer_id, coalesce(n, 0)::BIGINT AS rentals, CAST(coalesce(rev, 0) AS DECIMAL(22,2)) AS revenue,
+       CASE WHEN coalesce(n, 0) >= 10 THEN 'vip' WHEN coalesce(n, 0) >= 3 THEN 'frequent'
+            WHEN coalesce(n, 0) >= 1 THEN 'occasional' ELSE 'inactive' END AS segment
+FROM c LEFT JOIN per ON per.customer_id = c.customer_id"""
+
+_PERIOD = """CASE WHEN rental_date BETWEEN DATE '2018-01-01' AND DATE '2020-02-29' THEN 'pre_covid'
+     WHEN rental_date BETWEEN DATE '2020-03-01' AND DATE '2022-06-30' THEN 'covid'
+     WHEN rental_date BETWEEN DATE '2022-07-01' AND DATE '2030-12-31' THEN 'post_covid' END"""
+
+COVID_RENTALS_SQL = _LR + f"""
+, p AS (SELECT {_PERIOD} AS period FROM lr)
+SELECT count(*) FILTER (WHERE period = 'pre_covid') AS pre_covid, count(*) FILTER (WHERE period = 'covid') AS covid,
+       count(*) FILTER (WHERE period = 'post_covid') AS post_covid,
+       count(*) FILTER (WHERE period = 'covid') - count(*) FILTER (WHERE period = 'pre_covid') AS covid_impact,
+       count(*) FILTER (WHERE period = 'post_covid') - count(*) FILTER (WHERE period = 'covid') AS covid_recovery,
+       count(*) FILTER (WHERE period IS NULL) AS no_period
+FROM p"""
+
+COVID_BY_PRODUCER_SQL = _LR + f"""
+, p AS (SELECT lr.inventory_id, {_PERIOD} AS period FROM lr)
+SELECT {norm('c.producer')} AS producer, count(*) FILTER (WHERE period = 'pre_covid') AS pre_covid_rentals,
+       count(*) FILTER (WHERE period = 'covid') AS covid_rentals, count(*) FILTER (WHERE period = 'post_covid') AS post_covid_rentals
+FROM p LEFT JOIN inventory i ON p.inventory_id = i.inventory_id LEFT JOIN car c ON i.car_id = c.car_id
+WHERE period IS NOT NULL GROUP BY 1"""
+
+COVID_BY_CITY_SQL = _LR_STORE + f"""
+, p AS (SELECT lr.inventory_id, {_PERIOD} AS period FROM lr)
+SELECT {norm('cs.city')} AS city, {norm('cs.country')} AS country, count(*) FILTER (WHERE period = 'pre_covid') AS pre_covid_rentals,
+       count(*) FILTER (WHERE period = 'covid') AS covid_rentals, count(*) FILTER (WHERE period = 'post_covid') AS post_covid_rentals
+FROM p LEFT JOIN car_store cs ON p.inventory_id = cs.inventory_id WHERE period IS NOT NULL GROUP BY 1, 2"""
+
+COVID_CUSTOMERS_SQL = _LR + f"""
+SELECT period, count(DISTINCT customer_id) AS customers, count(*) AS rentals
+FROM (SELECT customer_id, {_PERIOD} AS period FROM lr) WHERE period IS NOT NULL GROUP BY 1"""
+
+OUT_OF_RANGE_DATES_SQL = _LR + """
+SELECT rental_id, issue, rental_date, return_date, payment_deadline FROM (
+  SELECT *, 'rental_date_out_of_range' AS issue FROM lr WHERE rental_date < DATE '2018-01-01' OR rental_date > DATE '2030-12-31'
+  UNION ALL SELECT *, 'return_date_out_of_range' FROM lr WHERE return_date < DATE '2018-01-01' OR return_date > DATE '2030-12-31'
+  UNION ALL SELECT *, 'return_before_rental' FROM lr WHERE return_date < rental_date
+  UNION ALL SELECT *, 'deadline_before_rental' FROM lr WHERE payment_deadline < rental_date)"""
+
+DAILY_CAR_STATUS_SNAPSHOT_SQL = _LR + """
+, spans AS (SELECT inventory_id, greatest(rental_date, DATE '2018-01-01') AS s,
+                   least(coalesce(return_date, DATE '2025-12-31'), DATE '2025-12-31') AS e
+            FROM lr WHERE rental_date IS NOT NULL AND inventory_id IS NOT NULL
+              AND (return_date IS NULL OR return_date >= rental_date))
+, days AS (SELECT inventory_id, unnest(generate_series(s, e, INTERVAL 1 DAY))::DATE AS snapshot_date FROM spans WHERE s <= e)
+SELECT d.snapshot_date, d.inventory_id, count(*) AS active_rentals, any_value(i.store_id) AS store_id
+FROM days d LEFT JOIN inventory i ON d.inventory_id = i.inventory_id GROUP BY 1, 2"""
+
+CAR_PROFIT_RANKING_SQL = _LR + """
+, rev AS (SELECT inventory_id, sum(rental_rate) AS r FROM lr GROUP BY 1)
+, cost AS (SELECT inventory_id, sum(service_cost) AS c FROM service GROUP BY 1)
+, p AS (SELECT i.inventory_id, c.producer, c.model,
+               CAST(coalesce(rev.r, 0) - i.purchase_price - coalesce(cost.c, 0) AS DECIMAL(30,4)) AS net_profit
+        FROM inventory i LEFT JOIN rev ON rev.inventory_id = i.inventory_id LEFT JOIN cost ON cost.inventory_id = i.inventory_id
+        LEFT JOIN car c ON i.car_id = c.car_id)
+SELECT inventory_id, producer, model, net_profit, row_number() OVER (ORDER BY net_profit DESC, inventory_id)::INT AS rank
+FROM p WHERE net_profit IS NOT NULL"""
+
+REVENUE_RECONCILE_SQL = _LR + """
+, d AS (SELECT CAST(sum(rental_rate) AS DECIMAL(22,2)) AS detail_revenue,
+               count(*) FILTER (WHERE inventory_id IS NULL OR inventory_id NOT IN (SELECT inventory_id FROM inventory)) AS unmatched_rentals FROM lr)
+, p AS (SELECT CAST(sum(rental_rate) AS DECIMAL(22,2)) AS preaggregate_revenue FROM lr WHERE inventory_id IN (SELECT inventory_id FROM inventory))
+SELECT detail_revenue, preaggregate_revenue, CAST(detail_revenue - preaggregate_revenue AS DECIMAL(23,2)) AS difference,
+       detail_revenue - preaggregate_revenue = 0 AS agree, unmatched_rentals FROM d, p"""

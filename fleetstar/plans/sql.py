@@ -1,13 +1,64 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return.
+"""Building blocks of the reference SQL (DuckDB dialect).
 
-Each statement reads the source tables registered as views under their own
-names and is independent of the Spark code it checks.
+The statements read the source tables registered as views under their own
+names.  They restate the shared definitions independently of the Spark code:
+the current row of a rental, payment or customer, normalised text, and the
+rental's car, store and their places.
 """
 
 from __future__ import annotations
 
-ORACLES: dict[str, str] = {}
+# Current rental: greatest technical_timestamp, then a returned row, then the
+# greatest remaining columns in table order (nulls lowest); repeats count once.
+LATEST_RENTAL = """
+lr AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY rental_id ORDER BY technical_timestamp DESC NULLS LAST, (return_date IS NOT NULL) DESC,
+        rental_rate DESC NULLS LAST, customer_id DESC NULLS LAST, inventory_id DESC NULLS LAST,
+        staff_id DESC NULLS LAST, rental_date DESC NULLS LAST, return_date DESC NULLS LAST,
+        payment_deadline DESC NULLS LAST, create_date DESC NULLS LAST) AS rn
+    FROM (SELECT DISTINCT * FROM rental WHERE rental_id IS NOT NULL))
+  WHERE rn = 1)"""
 
+# Current payment: greatest last_update, then the greatest remaining columns.
+LATEST_PAYMENT = """
+lp AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY payment_id ORDER BY last_update DESC NULLS LAST, customer_id DESC NULLS LAST,
+        rental_id DESC NULLS LAST, amount DESC NULLS LAST, payment_date DESC NULLS LAST) AS rn
+    FROM (SELECT DISTINCT * FROM payment WHERE payment_id IS NOT NULL))
+  WHERE rn = 1)"""
 
-def oracle_queries() -> dict[str, str]:
-    return dict(ORACLES)
+# Current customer row: greatest last_update, then the greatest remaining columns.
+LATEST_RENTER = """
+lc AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY customer_id ORDER BY last_update DESC NULLS LAST, first_name DESC NULLS LAST,
+        last_name DESC NULLS LAST, address_id DESC NULLS LAST, email DESC NULLS LAST,
+        birth_date DESC NULLS LAST, create_date DESC NULLS LAST) AS rn
+    FROM (SELECT DISTINCT * FROM renter WHERE customer_id IS NOT NULL))
+  WHERE rn = 1)"""
+
+# Place of an address: its city row's city and country (nulls when missing).
+PLACE = """
+place AS (
+  SELECT a.address_id, c.city, c.country FROM address a LEFT JOIN city c ON a.city_id = c.city_id)"""
+
+# Home store of each car with the store's city and country.
+CAR_STORE = """
+car_store AS (
+  SELECT i.inventory_id, i.store_id, p.city, p.country
+  FROM inventory i LEFT JOIN store s ON i.store_id = s.store_id
+  LEFT JOIN place p ON s.address_id = p.address_id)"""
+
+
+def norm(expr: str) -> str:
+    """Trimmed, lower-cased text."""
+    return f"lower(regexp_replace({expr}, '^\\s+|\\s+$', '', 'g'))"
+
+
+def with_ctes(*ctes: str) -> str:
+    return "WITH " + ",".join(ctes) + "\n"
