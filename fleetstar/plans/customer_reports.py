@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fleetstar.functions.columns import age_at, covid_period, norm_text
 from fleetstar.plans import model
 from fleetstar.plans.common import as_sources
+from fleetstar.plans.sql import HISTORY, LATEST_RENTAL, LATEST_RENTER, PLACE, RENTAL_VERSION, norm, with_ctes
 from fleetstar.sources.tables import Sources
 
 AS_OF = dt.date(2025, 12, 31)
@@ -61,3 +62,26 @@ def covid_profile(spark: SparkSession, source: str | Sources, as_of: dt.date = A
         F.sum("n").cast("bigint").alias("rentals"),
         F.avg("age").cast("double").alias("avg_age"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+CUSTOMER_AGE_SQL = with_ctes(LATEST_RENTER) + """
+SELECT (2025 - year(birth_date))::INT AS age, count(*) AS customers FROM lc GROUP BY 1"""
+
+CUSTOMER_ORIGIN_SQL = with_ctes(LATEST_RENTER, PLACE) + f"""
+SELECT {norm('p.city')} AS city, {norm('p.country')} AS country, count(*) AS customers
+FROM lc LEFT JOIN place p ON lc.address_id = p.address_id GROUP BY 1, 2"""
+
+TEMPORAL_CUSTOMER_LOOKUP_SQL = with_ctes(LATEST_RENTAL, PLACE, HISTORY, RENTAL_VERSION) + """
+SELECT rental_id, customer_id, rental_date, customer_version, city, country FROM rvx"""
+
+COVID_PROFILE_SQL = with_ctes(LATEST_RENTAL, PLACE, HISTORY, RENTAL_VERSION) + """
+, p AS (SELECT *, CASE WHEN rental_date BETWEEN DATE '2018-01-01' AND DATE '2020-02-29' THEN 'pre_covid'
+                      WHEN rental_date BETWEEN DATE '2020-03-01' AND DATE '2022-06-30' THEN 'covid'
+                      WHEN rental_date BETWEEN DATE '2022-07-01' AND DATE '2030-12-31' THEN 'post_covid' END AS period
+        FROM rvx WHERE customer_id IN (SELECT customer_id FROM renter))
+, pc AS (SELECT period, city, country, customer_id, count(*) AS n, max(2025 - year(birth_date)) AS age
+         FROM p WHERE period IS NOT NULL GROUP BY 1, 2, 3, 4)
+SELECT period, city, country, count(*) AS customers, sum(n)::BIGINT AS rentals, avg(age)::DOUBLE AS avg_age
+FROM pc GROUP BY 1, 2, 3"""

@@ -14,6 +14,7 @@ from fleetstar.functions.columns import covid_period
 from fleetstar.plans import model
 from fleetstar.plans.common import as_sources
 from fleetstar.plans.loads import equipment_sets
+from fleetstar.plans.sql import LATEST_RENTAL, with_ctes
 from fleetstar.sources.tables import Sources
 
 
@@ -88,3 +89,47 @@ def covid_equipment(spark: SparkSession, source: str | Sources) -> DataFrame:
     )
     names = F.broadcast(src["equipment"].select("equipment_id", "name"))
     return per.join(names, "equipment_id", "left").select("equipment_id", "period", "name", "rentals")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_ITEMS = with_ctes(LATEST_RENTAL) + """
+, pairs AS (SELECT DISTINCT ie.inventory_id, ie.equipment_id FROM inventory_equipment ie
+            WHERE ie.inventory_id IS NOT NULL AND ie.equipment_id IN (SELECT equipment_id FROM equipment))
+, per_car AS (SELECT inventory_id, count(*) AS n FROM lr WHERE inventory_id IS NOT NULL GROUP BY 1)
+"""
+
+EQUIPMENT_POPULARITY_SQL = _ITEMS + """
+, per AS (SELECT p.equipment_id, count(*) AS cars, coalesce(sum(pc.n), 0) AS rentals
+          FROM pairs p LEFT JOIN per_car pc ON pc.inventory_id = p.inventory_id GROUP BY 1)
+SELECT e.equipment_id, e.name, coalesce(per.cars, 0)::BIGINT AS cars, coalesce(per.rentals, 0)::BIGINT AS rentals,
+       dense_rank() OVER (ORDER BY coalesce(per.rentals, 0) DESC)::INT AS rank
+FROM equipment e LEFT JOIN per ON per.equipment_id = e.equipment_id"""
+
+_SETS = with_ctes(LATEST_RENTAL) + """
+, fitted AS (SELECT DISTINCT ie.inventory_id, ie.equipment_id FROM inventory_equipment ie
+             WHERE ie.equipment_id IN (SELECT equipment_id FROM equipment)
+               AND ie.inventory_id IN (SELECT inventory_id FROM inventory))
+, car_sets AS (SELECT inventory_id, list_sort(list(equipment_id)) AS members FROM fitted GROUP BY 1)
+, grp AS (SELECT members, row_number() OVER (ORDER BY members) AS eq_group_key FROM (SELECT DISTINCT members FROM car_sets))
+"""
+
+EQUIPMENT_COMBINATIONS_SQL = _SETS + """
+, per_car AS (SELECT inventory_id, count(*) AS n FROM lr WHERE inventory_id IS NOT NULL GROUP BY 1)
+SELECT g.eq_group_key, g.members AS equipment_ids, count(*) AS cars, coalesce(sum(pc.n), 0)::BIGINT AS rentals
+FROM car_sets cs JOIN grp g ON cs.members = g.members LEFT JOIN per_car pc ON pc.inventory_id = cs.inventory_id
+GROUP BY 1, 2"""
+
+CARS_WITH_EQUIPMENT_SQL = """
+WITH c AS (SELECT inventory_id, car_id, store_id FROM inventory
+           WHERE inventory_id IN (SELECT inventory_id FROM inventory_equipment WHERE equipment_id = 1))
+SELECT *, (SELECT count(*) FROM c) AS cars_total FROM c"""
+
+COVID_EQUIPMENT_SQL = _ITEMS + """
+, pr AS (SELECT inventory_id, CASE WHEN rental_date BETWEEN DATE '2018-01-01' AND DATE '2020-02-29' THEN 'pre_covid'
+                      WHEN rental_date BETWEEN DATE '2020-03-01' AND DATE '2022-06-30' THEN 'covid'
+                      WHEN rental_date BETWEEN DATE '2022-07-01' AND DATE '2030-12-31' THEN 'post_covid' END AS period
+         FROM lr WHERE inventory_id IS NOT NULL)
+SELECT p.equipment_id, pr.period, any_value(e.name) AS name, count(*) AS rentals
+FROM pr JOIN pairs p ON p.inventory_id = pr.inventory_id JOIN equipment e ON e.equipment_id = p.equipment_id
+WHERE pr.period IS NOT NULL GROUP BY 1, 2"""

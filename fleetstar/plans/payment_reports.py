@@ -16,6 +16,7 @@ from fleetstar.functions.columns import age_at
 from fleetstar.operators.latest import paid_payments
 from fleetstar.plans import model
 from fleetstar.plans.common import as_sources, one_row
+from fleetstar.plans.sql import CAR_STORE, HISTORY, LATEST_PAYMENT, LATEST_RENTAL, PLACE, RENTAL_VERSION, with_ctes
 from fleetstar.sources.tables import Sources
 
 AS_OF = dt.date(2025, 12, 31)
@@ -131,3 +132,53 @@ def payment_balance(spark: SparkSession, source: str | Sources, as_of: dt.date =
         "rental_total", "paid_total", outstanding.alias("outstanding"), "unpaid_rentals", "overdue_unpaid",
         "overpaid_rentals",
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_PAY_FLAGS = """
+, pay AS (SELECT lp.payment_id, lp.rental_id, lp.amount, lp.payment_date, lr.payment_deadline,
+                 datediff('day', lr.payment_deadline, lp.payment_date)::INT AS days_overdue
+          FROM lp JOIN lr ON lp.rental_id = lr.rental_id WHERE lp.payment_date IS NOT NULL)
+, flags AS (SELECT rental_id, bool_or(coalesce(days_overdue > 0, false)) AS late FROM pay GROUP BY 1)
+"""
+_PAID = with_ctes(LATEST_RENTAL, LATEST_PAYMENT) + _PAY_FLAGS
+
+LATE_RENTALS_SQL = _PAID + """
+SELECT (SELECT count(*) FROM lr) AS rentals, (SELECT count(*) FROM flags) AS paid_rentals,
+       (SELECT count(*) FROM flags WHERE late) AS late_rentals,
+       CASE WHEN (SELECT count(*) FROM flags) > 0
+            THEN (SELECT count(*) FROM flags WHERE late)::DOUBLE / (SELECT count(*) FROM flags) END AS late_share,
+       (SELECT avg(days_overdue)::DOUBLE FROM pay WHERE days_overdue > 0) AS avg_days_overdue,
+       (SELECT max(days_overdue)::INT FROM pay WHERE days_overdue > 0) AS max_days_overdue"""
+
+LATE_BY_STORE_SQL = with_ctes(LATEST_RENTAL, LATEST_PAYMENT, PLACE, CAR_STORE) + _PAY_FLAGS + """
+SELECT i.store_id, cs.city, cs.country, count(*) AS rentals, count(*) FILTER (WHERE coalesce(f.late, false)) AS late_rentals,
+       (count(*) FILTER (WHERE coalesce(f.late, false)))::DOUBLE / count(*) AS late_share
+FROM lr LEFT JOIN inventory i ON lr.inventory_id = i.inventory_id LEFT JOIN car_store cs ON cs.inventory_id = i.inventory_id
+LEFT JOIN flags f ON f.rental_id = lr.rental_id GROUP BY 1, 2, 3"""
+
+LATE_PAYER_PROFILE_SQL = with_ctes(LATEST_RENTAL, LATEST_PAYMENT, PLACE, HISTORY, RENTAL_VERSION) + """
+, pay AS (SELECT lp.rental_id, datediff('day', lr.payment_deadline, lp.payment_date)::INT AS days_overdue
+          FROM lp JOIN lr ON lp.rental_id = lr.rental_id WHERE lp.payment_date IS NOT NULL)
+SELECT r.city, r.country, (2025 - year(r.birth_date))::INT AS age, count(DISTINCT pay.rental_id) AS late_rentals,
+       avg(pay.days_overdue)::DOUBLE AS avg_days_overdue
+FROM pay JOIN rvx r ON pay.rental_id = r.rental_id
+WHERE pay.days_overdue > 0 AND r.customer_id IN (SELECT customer_id FROM renter) GROUP BY 1, 2, 3"""
+
+PAYMENT_PER_RENTAL_SQL = with_ctes(LATEST_RENTAL, LATEST_PAYMENT) + """
+, per AS (SELECT rental_id, count(*) AS n, sum(amount) AS paid, min(payment_date) AS f, max(payment_date) AS l
+          FROM lp WHERE payment_date IS NOT NULL GROUP BY 1)
+SELECT lr.rental_id, coalesce(n, 0)::BIGINT AS instalments, CAST(coalesce(paid, 0) AS DECIMAL(22,2)) AS paid_amount,
+       f AS first_payment_date, l AS last_payment_date, CAST(lr.rental_rate - coalesce(paid, 0) AS DECIMAL(23,2)) AS balance
+FROM lr LEFT JOIN per ON per.rental_id = lr.rental_id"""
+
+PAYMENT_BALANCE_SQL = with_ctes(LATEST_RENTAL, LATEST_PAYMENT) + """
+, per AS (SELECT rental_id, sum(amount) AS paid FROM lp WHERE payment_date IS NOT NULL GROUP BY 1)
+, j AS (SELECT lr.*, per.paid, per.rental_id IS NOT NULL AS any_paid FROM lr LEFT JOIN per ON per.rental_id = lr.rental_id)
+SELECT CAST(sum(rental_rate) AS DECIMAL(22,2)) AS rental_total, CAST(sum(paid) AS DECIMAL(22,2)) AS paid_total,
+       CAST(sum(rental_rate) - sum(paid) AS DECIMAL(23,2)) AS outstanding,
+       count(*) FILTER (WHERE NOT any_paid) AS unpaid_rentals,
+       count(*) FILTER (WHERE NOT any_paid AND payment_deadline < DATE '2025-12-31') AS overdue_unpaid,
+       count(*) FILTER (WHERE paid > rental_rate) AS overpaid_rentals
+FROM j"""

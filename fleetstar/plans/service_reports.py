@@ -14,6 +14,7 @@ from fleetstar.functions.columns import norm_text
 from fleetstar.plans import model
 from fleetstar.plans.common import as_sources
 from fleetstar.plans.rental_reports import _yoy
+from fleetstar.plans.sql import LATEST_RENTAL, norm, with_ctes
 from fleetstar.sources.tables import Sources
 
 COST = "decimal(28,4)"
@@ -108,3 +109,49 @@ def car_age(spark: SparkSession, source: str | Sources, as_of_year: int = 2025)
     fleet = model.fleet(src)
     age = (F.lit(as_of_year) - F.col("production_year")).cast("int")
     return fleet.groupBy(age.alias("age")).agg(F.count_distinct("inventory_id").alias("cars"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+SERVICE_COST_YOY_SQL = """
+WITH y AS (SELECT year(service_date)::INT AS year, CAST(sum(service_cost) AS DECIMAL(28,4)) AS c
+           FROM service WHERE service_date IS NOT NULL GROUP BY 1)
+SELECT y.year, y.c AS service_cost, p.c AS prev_year_cost, CAST(y.c - coalesce(p.c, 0) AS DECIMAL(29,4)) AS change,
+       CASE WHEN p.c IS NULL OR p.c = 0 THEN 0.0 ELSE (y.c - p.c)::DOUBLE / p.c::DOUBLE END AS change_pct
+FROM y LEFT JOIN y p ON p.year = y.year - 1"""
+
+SERVICE_PER_MONTH_SQL = """
+SELECT year(service_date)::INT AS year, month(service_date)::INT AS month, count(*) AS services,
+       count(DISTINCT inventory_id) AS cars, CAST(sum(service_cost) AS DECIMAL(28,4)) AS service_cost
+FROM service WHERE service_date IS NOT NULL GROUP BY 1, 2"""
+
+SERVICE_PER_CAR_SQL = """
+SELECT s.inventory_id, year(s.service_date)::INT AS year, month(s.service_date)::INT AS month,
+       any_value(c.producer) AS producer, count(*) AS services, CAST(sum(s.service_cost) AS DECIMAL(28,4)) AS service_cost
+FROM service s LEFT JOIN inventory i ON s.inventory_id = i.inventory_id LEFT JOIN car c ON i.car_id = c.car_id
+WHERE s.service_date IS NOT NULL GROUP BY 1, 2, 3"""
+
+SERVICE_COST_BY_BRAND_SQL = f"""
+WITH b AS (SELECT {norm('c.producer')} AS producer, count(*) AS services, CAST(sum(s.service_cost) AS DECIMAL(28,4)) AS service_cost
+           FROM service s LEFT JOIN inventory i ON s.inventory_id = i.inventory_id LEFT JOIN car c ON i.car_id = c.car_id
+           GROUP BY 1)
+SELECT *, dense_rank() OVER (ORDER BY service_cost DESC)::INT AS rank FROM b"""
+
+SERVICE_DUPLICATE_GROUPS_SQL = f"""
+SELECT inventory_id, {norm('service_type')} AS service_type, service_date, count(*) AS entries,
+       min(service_id) AS first_service_id, CAST(sum(service_cost) AS DECIMAL(28,4)) AS total_cost,
+       count(DISTINCT service_cost) AS cost_values
+FROM service GROUP BY 1, 2, 3 HAVING count(DISTINCT service_id) > 1"""
+
+RENTAL_VS_SERVICE_SQL = with_ctes(LATEST_RENTAL) + """
+, r AS (SELECT year(rental_date)::INT AS year, month(rental_date)::INT AS month, count(*) AS rentals
+        FROM lr WHERE rental_date IS NOT NULL GROUP BY 1, 2)
+, s AS (SELECT year(service_date)::INT AS year, month(service_date)::INT AS month, count(*) AS services,
+               sum(service_cost) AS c FROM service WHERE service_date IS NOT NULL GROUP BY 1, 2)
+SELECT coalesce(r.year, s.year) AS year, coalesce(r.month, s.month) AS month, coalesce(rentals, 0)::BIGINT AS rentals,
+       coalesce(services, 0)::BIGINT AS services, CAST(coalesce(c, 0) AS DECIMAL(28,4)) AS service_cost
+FROM r FULL OUTER JOIN s ON r.year = s.year AND r.month = s.month"""
+
+CAR_AGE_SQL = """
+SELECT (2025 - i.production_year)::INT AS age, count(DISTINCT i.inventory_id) AS cars
+FROM inventory i JOIN car c ON i.car_id = c.car_id GROUP BY 1"""

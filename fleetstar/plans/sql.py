@@ -62,3 +62,42 @@ def norm(expr: str) -> str:
 
 def with_ctes(*ctes: str) -> str:
     return "WITH " + ",".join(ctes) + "\n"
+
+# Customer versions: a change of (city, country) between consecutive distinct
+# rows (ordered by last_update, then the remaining columns) opens a version.
+HISTORY = """
+crow AS (
+  SELECT r.*, p.city, p.country FROM (SELECT DISTINCT * FROM renter WHERE customer_id IS NOT NULL) r
+  LEFT JOIN place p ON r.address_id = p.address_id),
+cord AS (
+  SELECT *, row_number() OVER w AS rn, lag(city) OVER w AS prev_city, lag(country) OVER w AS prev_country
+  FROM crow WINDOW w AS (PARTITION BY customer_id ORDER BY last_update NULLS FIRST, first_name NULLS FIRST,
+    last_name NULLS FIRST, address_id NULLS FIRST, email NULLS FIRST, birth_date NULLS FIRST, create_date NULLS FIRST)),
+cmark AS (
+  SELECT *, sum(CASE WHEN rn = 1 OR city IS DISTINCT FROM prev_city OR country IS DISTINCT FROM prev_country
+                THEN 1 ELSE 0 END) OVER (PARTITION BY customer_id ORDER BY rn) AS version FROM cord),
+cver AS (
+  SELECT customer_id, version::INT AS version,
+    first(first_name ORDER BY rn DESC) AS first_name, first(last_name ORDER BY rn DESC) AS last_name,
+    first(email ORDER BY rn DESC) AS email, first(birth_date ORDER BY rn DESC) AS birth_date,
+    first(city ORDER BY rn) AS city, first(country ORDER BY rn) AS country,
+    CASE WHEN version = 1 THEN first(create_date ORDER BY rn) ELSE first(last_update ORDER BY rn) END AS effective_date,
+    first(create_date ORDER BY rn) AS create_date, first(last_update ORDER BY rn DESC) AS last_update
+  FROM cmark GROUP BY customer_id, version),
+hist AS (
+  SELECT *, lead(effective_date) OVER (PARTITION BY customer_id ORDER BY version) AS end_date,
+         lead(effective_date) OVER (PARTITION BY customer_id ORDER BY version) IS NULL AS is_current
+  FROM cver)"""
+
+# The version of each current rental's customer valid on its rental date.
+RENTAL_VERSION = """
+rv AS (
+  SELECT lr.rental_id, max(h.version) AS version FROM lr JOIN hist h ON lr.customer_id = h.customer_id
+  WHERE lr.rental_date IS NOT NULL
+    AND (h.version = 1 OR CAST(h.effective_date AS DATE) <= lr.rental_date)
+    AND (h.end_date IS NULL OR lr.rental_date < CAST(h.end_date AS DATE))
+  GROUP BY lr.rental_id),
+rvx AS (
+  SELECT lr.*, rv.version AS customer_version, h.city, h.country, h.birth_date
+  FROM lr LEFT JOIN rv ON lr.rental_id = rv.rental_id
+  LEFT JOIN hist h ON h.customer_id = lr.customer_id AND h.version = rv.version)"""
