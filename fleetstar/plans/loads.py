@@ -27,6 +27,7 @@ from fleetstar.operators.sets import member_sets, number_sets
 from fleetstar.operators.upsert import upsert_type1
 from fleetstar.plans import model
 from fleetstar.plans.common import as_sources
+from fleetstar.plans.sql import HISTORY, LATEST_PAYMENT, LATEST_RENTAL, PLACE, RENTAL_VERSION, with_ctes
 from fleetstar.sources.tables import Sources
 
 CALENDAR_DAYS = ("2018-01-01", "2030-12-31")
@@ -441,3 +442,120 @@ def late_return_updates(spark: SparkSession, source: str | Sources) -> DataFrame
 def late_payment_updates(spark: SparkSession, source: str | Sources) -> DataFrame:
     src = as_sources(spark, source)
     return late_payments(src["rental"], src["payment"])
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+LOAD_DIM_EQUIPMENT_SQL = """
+SELECT row_number() OVER (ORDER BY equipment_id) AS eq_key, equipment_id, name, type, version, create_date, last_update
+FROM equipment"""
+
+LOAD_DIM_STORE_SQL = """
+SELECT row_number() OVER (ORDER BY s.store_id) AS store_key, s.store_id, s.address_id, a.address, a.address2, a.postal_code,
+       c.city, c.country, s.store_manager_id, greatest(s.last_update, a.last_update) AS last_update
+FROM store s LEFT JOIN address a ON s.address_id = a.address_id LEFT JOIN city c ON a.city_id = c.city_id"""
+
+LOAD_DIM_STAFF_SQL = """
+WITH d AS (
+  SELECT row_number() OVER (ORDER BY s.staff_id) AS staff_key, s.*, c.city, c.country
+  FROM staff s LEFT JOIN address a ON s.address_id = a.address_id LEFT JOIN city c ON a.city_id = c.city_id)
+SELECT d.staff_key, d.staff_id, d.first_name, d.last_name, d.email, d.hired_date, d.store_id, d.address_id, d.city, d.country,
+       d.manager_id, m.staff_key AS manager_staff_key, m.first_name || ' ' || m.last_name AS manager_name, d.last_update
+FROM d LEFT JOIN d m ON d.manager_id = m.staff_id"""
+
+LOAD_DIM_CAR_SQL = """
+SELECT row_number() OVER (ORDER BY i.inventory_id) AS car_key, i.inventory_id, i.car_id, c.producer, c.model, c.rental_rate,
+       i.production_year, i.fuel_type, i.license_plates, i.purchase_price, i.sell_price, i.store_id, i.create_date,
+       greatest(i.last_update, c.last_update) AS last_update
+FROM inventory i JOIN car c ON i.car_id = c.car_id"""
+
+LOAD_DIM_CUSTOMER_SCD2_SQL = with_ctes(PLACE, HISTORY) + """
+SELECT row_number() OVER (ORDER BY customer_id, version) AS customer_key, customer_id, version, first_name, last_name, email,
+       birth_date, city, country, effective_date, end_date, is_current, create_date, last_update
+FROM hist"""
+
+LOAD_DIM_PAYMENT_SQL = with_ctes(LATEST_RENTAL, LATEST_PAYMENT) + """
+SELECT row_number() OVER (ORDER BY lp.payment_id) AS payment_key, lp.payment_id, lp.rental_id, lp.customer_id, lp.amount,
+       lp.payment_date, lr.payment_deadline,
+       coalesce(datediff('day', lr.payment_deadline, lp.payment_date) > 0, false) AS is_late_payment,
+       datediff('day', lr.payment_deadline, lp.payment_date)::INT AS days_overdue
+FROM lp JOIN lr ON lp.rental_id = lr.rental_id"""
+
+_FITTED = """
+WITH fitted AS (SELECT DISTINCT ie.inventory_id, ie.equipment_id FROM inventory_equipment ie
+                WHERE ie.equipment_id IN (SELECT equipment_id FROM equipment)
+                  AND ie.inventory_id IN (SELECT inventory_id FROM inventory))
+, car_sets AS (SELECT inventory_id, list_sort(list(equipment_id)) AS members FROM fitted GROUP BY 1)
+, grp AS (SELECT members, row_number() OVER (ORDER BY members) AS eq_group_key FROM (SELECT DISTINCT members FROM car_sets))
+"""
+
+LOAD_EQUIPMENT_GROUPS_SQL = _FITTED + """
+SELECT eq_group_key, unnest(members) AS equipment_id, len(members)::INT AS group_size FROM grp"""
+
+LOAD_CAR_EQUIPMENT_GROUP_BRIDGE_SQL = _FITTED + """
+SELECT cs.inventory_id, g.eq_group_key, len(cs.members)::INT AS equipment_count FROM car_sets cs JOIN grp g ON cs.members = g.members"""
+
+LOAD_CAR_EQUIPMENT_BRIDGE_SQL = _FITTED + """
+SELECT inventory_id, equipment_id FROM fitted"""
+
+LOAD_FACT_SERVICE_SQL = """
+SELECT s.service_id, s.inventory_id, coalesce(i.store_id, -1) AS store_id, s.service_date,
+       (year(s.service_date) * 10000 + month(s.service_date) * 100 + day(s.service_date))::INT AS service_date_key,
+       s.service_type, s.service_cost
+FROM service s LEFT JOIN inventory i ON s.inventory_id = i.inventory_id"""
+
+
+def _key(col: str) -> str:
+    return f"(year({col}) * 10000 + month({col}) * 100 + day({col}))::INT"
+
+
+LOAD_FACT_RENTAL_SQL = with_ctes(LATEST_RENTAL, LATEST_PAYMENT, PLACE, HISTORY, RENTAL_VERSION) + f"""
+, pt AS (SELECT rental_id, CAST(sum(amount) AS DECIMAL(22,2)) AS payment_amount, max(payment_date) AS payment_date
+         FROM lp WHERE payment_date IS NOT NULL GROUP BY 1)
+SELECT r.rental_id,
+       CASE WHEN r.customer_id IN (SELECT customer_id FROM renter) THEN r.customer_id ELSE -1 END AS customer_id,
+       CASE WHEN r.customer_id IN (SELECT customer_id FROM renter) THEN r.customer_version ELSE -1 END::INT AS customer_version,
+       CASE WHEN r.inventory_id IN (SELECT inventory_id FROM inventory) THEN r.inventory_id ELSE -1 END AS inventory_id,
+       CASE WHEN r.staff_id IN (SELECT staff_id FROM staff) THEN r.staff_id ELSE -1 END AS staff_id,
+       coalesce(i.store_id, -1) AS store_id, r.rental_date, r.return_date, r.payment_deadline AS payment_deadline_date,
+       pt.payment_date, {_key('r.rental_date')} AS rental_date_key, {_key('r.return_date')} AS return_date_key,
+       {_key('r.payment_deadline')} AS payment_deadline_date_key, {_key('pt.payment_date')} AS payment_date_key,
+       r.rental_rate AS rental_amount, r.rental_rate, pt.payment_amount,
+       datediff('day', r.rental_date, r.return_date)::INT AS rental_duration, NULL::INT AS rental_delay_days
+FROM rvx r LEFT JOIN inventory i ON r.inventory_id = i.inventory_id LEFT JOIN pt ON pt.rental_id = r.rental_id"""
+
+APPLY_LATE_RETURNS_SQL = f"""
+WITH b1 AS (
+  SELECT rental_id, return_date, row_number() OVER (PARTITION BY rental_id ORDER BY technical_timestamp DESC,
+         (return_date IS NOT NULL) DESC, rental_rate DESC NULLS LAST, customer_id DESC NULLS LAST, inventory_id DESC NULLS LAST,
+         staff_id DESC NULLS LAST, rental_date DESC NULLS LAST, return_date DESC NULLS LAST, payment_deadline DESC NULLS LAST,
+         create_date DESC NULLS LAST) AS rn
+  FROM rental WHERE technical_timestamp <= TIMESTAMP '2022-07-01 00:00:00' AND rental_id IS NOT NULL)
+, open_at AS (SELECT rental_id FROM b1 WHERE rn = 1 AND return_date IS NULL)
+, later AS (
+  SELECT rental_id, return_date, rental_date, row_number() OVER (PARTITION BY rental_id
+         ORDER BY technical_timestamp DESC, return_date DESC, rental_date DESC NULLS LAST) AS rn
+  FROM rental WHERE technical_timestamp > TIMESTAMP '2022-07-01 00:00:00' AND return_date IS NOT NULL)
+SELECT l.rental_id, l.return_date, {_key('l.return_date')} AS return_date_key,
+       datediff('day', l.rental_date, l.return_date)::INT AS rental_duration
+FROM later l JOIN open_at o ON l.rental_id = o.rental_id WHERE l.rn = 1"""
+
+APPLY_LATE_PAYMENTS_SQL = f"""
+WITH loaded AS (SELECT DISTINCT rental_id FROM rental WHERE technical_timestamp <= TIMESTAMP '2022-07-01 00:00:00')
+, unpaid AS (SELECT rental_id FROM loaded WHERE rental_id NOT IN (
+    SELECT rental_id FROM payment WHERE payment_date IS NOT NULL AND last_update <= TIMESTAMP '2022-07-01 00:00:00'
+      AND rental_id IS NOT NULL))
+, lp AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY payment_id ORDER BY last_update DESC,
+           customer_id DESC NULLS LAST, rental_id DESC NULLS LAST, amount DESC NULLS LAST, payment_date DESC NULLS LAST) AS rn
+         FROM payment WHERE last_update > TIMESTAMP '2022-07-01 00:00:00') WHERE rn = 1 AND payment_date IS NOT NULL)
+SELECT lp.rental_id, max(payment_date) AS payment_date, CAST(sum(amount) AS DECIMAL(22,2)) AS payment_amount,
+       {_key('max(payment_date)')} AS payment_date_key
+FROM lp JOIN unpaid u ON lp.rental_id = u.rental_id GROUP BY 1"""
+
+BUILD_CAR_PROFIT_SQL = with_ctes(LATEST_RENTAL) + """
+, rev AS (SELECT inventory_id, count(*) AS n, sum(rental_rate) AS r FROM lr GROUP BY 1)
+, cost AS (SELECT inventory_id, count(*) AS n, sum(service_cost) AS c FROM service GROUP BY 1)
+SELECT i.inventory_id, coalesce(rev.n, 0) AS rentals, coalesce(cost.n, 0) AS services,
+       CAST(coalesce(rev.r, 0) AS DECIMAL(22,2)) AS total_revenue, CAST(coalesce(cost.c, 0) AS DECIMAL(28,4)) AS total_service_cost,
+       CAST(coalesce(rev.r, 0) - i.purchase_price - coalesce(cost.c, 0) AS DECIMAL(30,4)) AS net_profit
+FROM inventory i LEFT JOIN rev ON rev.inventory_id = i.inventory_id LEFT JOIN cost ON cost.inventory_id = i.inventory_id"""
