@@ -19,6 +19,7 @@ from fleetstar.operators.latest import latest_payments as collapse_payments
 from fleetstar.operators.latest import latest_renters as collapse_renters
 from fleetstar.operators.latest import latest_rentals as collapse_rentals
 from fleetstar.plans.common import as_sources, one_row
+from fleetstar.plans.sql import LATEST_PAYMENT, LATEST_RENTAL, LATEST_RENTER, with_ctes
 from fleetstar.plans.storage import workspace
 from fleetstar.sources.schemas import FILLED, SCHEMAS, SOURCE_TABLES
 from fleetstar.sources.tables import Sources, read_source
@@ -178,3 +179,35 @@ def land_sources(spark: SparkSession, base: str, landing: str) -> DataFrame:
 def extract_source_tables(spark: SparkSession, source: str) -> DataFrame:
     """Land every source table in a fresh landing area and report the counts."""
     return land_sources(spark, source, workspace(spark, "landing"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+INCREMENTAL_SCAN_SQL = """
+SELECT * FROM rental WHERE create_date > TIMESTAMP '2022-07-01 00:00:00' OR technical_timestamp > TIMESTAMP '2022-07-01 00:00:00'"""
+
+LATEST_RENTALS_SQL = with_ctes(LATEST_RENTAL) + """
+, v AS (SELECT rental_id, count(*) AS versions FROM (SELECT DISTINCT * FROM rental WHERE rental_id IS NOT NULL) GROUP BY 1)
+SELECT lr.*, v.versions FROM lr JOIN v USING (rental_id)"""
+
+LATEST_RENTERS_SQL = with_ctes(LATEST_RENTER) + """
+, v AS (SELECT customer_id, count(*) AS versions FROM (SELECT DISTINCT * FROM renter WHERE customer_id IS NOT NULL) GROUP BY 1)
+SELECT lc.*, v.versions FROM lc JOIN v USING (customer_id)"""
+
+LATEST_PAYMENTS_SQL = with_ctes(LATEST_PAYMENT) + """
+, v AS (SELECT payment_id, count(*) AS versions FROM (SELECT DISTINCT * FROM payment WHERE payment_id IS NOT NULL) GROUP BY 1)
+SELECT lp.*, v.versions FROM lp JOIN v USING (payment_id)"""
+
+SURROGATE_KEYS_SQL = """
+WITH f AS (SELECT customer_id, CASE WHEN min(create_date) <= TIMESTAMP '2022-07-01 00:00:00' THEN 1 ELSE 2 END AS batch
+           FROM renter WHERE customer_id IS NOT NULL GROUP BY 1)
+SELECT customer_id, row_number() OVER (ORDER BY batch, customer_id) AS customer_key, batch::INT AS batch FROM f"""
+
+UPDATE_WATERMARKS_SQL = " UNION ALL ".join(
+    f"""SELECT '{target}' AS target_table, '{table}' AS source_table,
+       coalesce(max({'greatest(create_date, technical_timestamp)' if table == 'rental' else 'last_update'}),
+                TIMESTAMP '2022-07-01 00:00:00') AS last_timestamp,
+       max({SCHEMAS[table].fieldNames()[0]}) AS last_id, count(*) AS records_processed, 'SUCCESS' AS status
+FROM {table} WHERE {'create_date > TIMESTAMP ' + "'2022-07-01 00:00:00' OR technical_timestamp > TIMESTAMP '2022-07-01 00:00:00'" if table == 'rental' else "last_update > TIMESTAMP '2022-07-01 00:00:00'"}"""
+    for target, table in WATERMARK_PAIRS
+)
