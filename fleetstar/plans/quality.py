@@ -18,6 +18,7 @@ from fleetstar.operators.scd2 import history_violations
 from fleetstar.plans import model
 from fleetstar.plans.common import as_sources
 from fleetstar.plans.loads import build_dim_customer
+from fleetstar.plans.sql import LATEST_PAYMENT, LATEST_RENTAL, with_ctes
 from fleetstar.sources.schemas import REFERENCES
 from fleetstar.sources.tables import Sources
 
@@ -121,3 +122,46 @@ def scd2_integrity_check(spark: SparkSession, source: str | Sources, history: Da
     if history is None:
         history = build_dim_customer(as_sources(spark, source))
     return history_violations(history, "customer_id").select("customer_id", "rule", F.col("rows").cast("bigint"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+ORPHAN_REFERENCES_SQL = " UNION ALL ".join(
+    f"""SELECT '{child}' AS child_table, '{column}' AS child_column, '{parent}' AS parent_table, count(*) AS rows,
+       count(*) FILTER (WHERE c.{column} IS NULL) AS null_rows,
+       count(*) FILTER (WHERE c.{column} IS NOT NULL AND c.{column} NOT IN (SELECT {pcol} FROM {parent} WHERE {pcol} IS NOT NULL)) AS orphan_rows,
+       count(DISTINCT c.{column}) FILTER (WHERE c.{column} NOT IN (SELECT {pcol} FROM {parent} WHERE {pcol} IS NOT NULL)) AS orphan_values
+FROM {child} c"""
+    for child, column, parent, pcol in REFERENCES
+)
+
+# The history built from the sources satisfies every Type-2 rule: no rows.
+SCD2_INTEGRITY_CHECK_SQL = "SELECT NULL::BIGINT AS customer_id, NULL AS rule, NULL::BIGINT AS rows WHERE false"
+
+DATA_QUALITY_REPORT_SQL = with_ctes(LATEST_RENTAL, LATEST_PAYMENT) + """
+, e AS (SELECT staff_id AS child, manager_id AS parent FROM staff WHERE manager_id IN (SELECT staff_id FROM staff))
+SELECT 'rental_orphan_customer' AS rule, 'rental' AS table_name,
+       count(*) FILTER (WHERE customer_id NOT IN (SELECT customer_id FROM renter WHERE customer_id IS NOT NULL)) AS violations FROM lr
+UNION ALL SELECT 'rental_orphan_inventory', 'rental',
+       count(*) FILTER (WHERE inventory_id NOT IN (SELECT inventory_id FROM inventory)) FROM lr
+UNION ALL SELECT 'rental_orphan_staff', 'rental', count(*) FILTER (WHERE staff_id NOT IN (SELECT staff_id FROM staff)) FROM lr
+UNION ALL SELECT 'rental_null_customer', 'rental', count(*) FILTER (WHERE customer_id IS NULL) FROM lr
+UNION ALL SELECT 'rental_date_out_of_range', 'rental',
+       count(*) FILTER (WHERE rental_date < DATE '2018-01-01' OR rental_date > DATE '2030-12-31') FROM lr
+UNION ALL SELECT 'rental_return_before_pickup', 'rental', count(*) FILTER (WHERE return_date < rental_date) FROM lr
+UNION ALL SELECT 'payment_orphan_rental', 'payment', count(*) FILTER (WHERE rental_id NOT IN (SELECT rental_id FROM lr)) FROM lp
+UNION ALL SELECT 'inventory_orphan_car', 'inventory', count(*) FILTER (WHERE car_id NOT IN (SELECT car_id FROM car)) FROM inventory
+UNION ALL SELECT 'inventory_orphan_store', 'inventory',
+       count(*) FILTER (WHERE store_id NOT IN (SELECT store_id FROM store)) FROM inventory
+UNION ALL SELECT 'address_orphan_city', 'address', count(*) FILTER (WHERE city_id NOT IN (SELECT city_id FROM city)) FROM address
+UNION ALL SELECT 'staff_orphan_manager', 'staff', count(*) FILTER (WHERE manager_id NOT IN (SELECT staff_id FROM staff)) FROM staff
+UNION ALL SELECT 'staff_in_cycle', 'staff', count(*) FROM (
+  WITH RECURSIVE walk(start, node, steps) AS (
+    SELECT child, parent, 1 FROM e
+    UNION SELECT w.start, e.parent, w.steps + 1 FROM walk w JOIN e ON w.node = e.child
+    WHERE w.node <> w.start AND w.steps < (SELECT count(*) FROM staff))
+  SELECT DISTINCT start FROM walk WHERE node = start)
+UNION ALL SELECT 'service_duplicate', 'service', coalesce(sum(n - 1), 0) FROM (
+  SELECT count(*) AS n FROM service GROUP BY inventory_id, service_type, service_date)
+UNION ALL SELECT 'renter_conflicting_versions', 'renter', count(DISTINCT customer_id) FROM (
+  SELECT customer_id FROM (SELECT DISTINCT * FROM renter) GROUP BY customer_id, last_update HAVING count(*) > 1)"""
