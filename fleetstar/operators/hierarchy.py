@@ -8,7 +8,9 @@ round's result is checkpointed when a shared checkpoint folder is set.
 
 ``cycles`` finds nodes that lie on a cycle by pointer doubling: after k rounds
 each node knows its 2^k-th successor and the smallest id on the path to it,
-so about log2(n) self-joins suffice whatever the cycle length.
+so about log2(n) self-joins suffice whatever the cycle length; walks that end
+(the tree parts) die out after log2(depth) rounds, after which only the few
+nodes on or leading into cycles bound the remaining rounds.
 """
 
 from __future__ import annotations
@@ -32,16 +34,17 @@ def closure(nodes: DataFrame, node: str, parent: str, *, max_depth: int = 10) ->
     """Rows ``(node, ancestor, depth)`` for every ancestor reachable in 0..max_depth steps."""
     edges = edges_to_existing(nodes, node, parent)
     base = nodes.select(F.col(node).alias("node")).where(F.col("node").isNotNull()).distinct()
-    known = base.select("node", F.col("node").alias("ancestor"), F.lit(0).alias("depth"))
-    frontier = known
+    frontier = cut_lineage(base.select("node", F.col("node").alias("ancestor"), F.lit(0).alias("depth")))
+    # ``known`` is a union of cut rounds, so its plan stays flat however many rounds run.
+    known = frontier
     for depth in range(1, max_depth + 1):
         step = frontier.join(edges, frontier["ancestor"] == edges["child"]).select(
             frontier["node"], edges["parent"].alias("ancestor"), F.lit(depth).alias("depth")
         )
-        step = cut_lineage(step.join(known, ["node", "ancestor"], "left_anti"))
+        step = cut_lineage(step.join(known, ["node", "ancestor"], "left_anti").distinct())
         if step.isEmpty():
             break
-        known = cut_lineage(known.unionByName(step))
+        known = known.unionByName(step)
         frontier = step
     return known
 
@@ -59,14 +62,20 @@ def cycles(nodes: DataFrame, node: str, parent: str) -> DataFrame:
         return spark.createDataFrame([], "node bigint, cycle_id bigint, cycle_length int")
     # jump = successor 2^k steps ahead; low = smallest id among the 2^k nodes from node on.
     ptr = edges.select(F.col("child").alias("node"), F.col("parent").alias("jump"), F.col("child").alias("low"))
-    steps = 1
-    while steps < 2 * n:
+    steps, bound, previous = 1, n, n
+    while steps < 2 * bound:
         nxt = ptr.select(F.col("node").alias("_mid"), F.col("jump").alias("_jump"), F.col("low").alias("_low"))
         ptr = ptr.join(nxt, ptr["jump"] == nxt["_mid"], "inner").select(
             "node", F.col("_jump").alias("jump"), F.least("low", "_low").alias("low")
         )
         ptr = cut_lineage(ptr)
         steps *= 2
+        alive = ptr.count()
+        # Walks that end die out round by round; once the survivors stop shrinking they
+        # all lie on or lead into cycles, and only their number bounds the steps still needed.
+        if alive == previous:
+            bound = min(bound, alive)
+        previous = alive
     # After at least n steps every surviving walk sits on a cycle; its end points are the cycle nodes.
     on_cycle = ptr.select(F.col("jump").alias("node")).distinct()
     labelled = on_cycle.join(ptr, "node").select("node", F.col("low").alias("cycle_id"))

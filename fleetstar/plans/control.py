@@ -9,6 +9,7 @@ predicate and every row is judged against the same value.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -148,32 +149,24 @@ def land_sources(spark: SparkSession, base: str, landing: str) -> DataFrame:
     Accepted rows go to ``landing/accepted/<table>.parquet`` (a folder the
     readers take like a source extract); quarantined rows, with their table
     name, to ``landing/quarantine/<table>.parquet``.  Returns the counts
-    per table, read back from the written files.
+    per table, read back from the written files (one small row per table).
     """
-    rows = []
-    for table in SOURCE_TABLES:
+    def land(table: str) -> DataFrame:
         df = read_source(spark, base, table, validate=True)
         ok = accepted_condition(table)
         df.where(ok).write.mode("errorifexists").parquet(f"{landing}/accepted/{table}.parquet")
         bad = df.where(~ok).withColumn("table_name", F.lit(table))
         bad.write.mode("errorifexists").parquet(f"{landing}/quarantine/{table}.parquet")
-        rows.append(table)
-    parts = []
-    for table in rows:
-        acc = spark.read.schema(SCHEMAS[table]).parquet(f"{landing}/accepted/{table}.parquet").agg(F.count(F.lit(1)).alias("a"))
-        quar = spark.read.parquet(f"{landing}/quarantine/{table}.parquet").agg(F.count(F.lit(1)).alias("q"))
-        parts.append(
-            one_row(acc, quar).select(
-                F.lit(table).alias("table_name"),
-                (F.col("a") + F.col("q")).alias("rows_read"),
-                F.col("a").alias("rows_accepted"),
-                F.col("q").alias("rows_quarantined"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        acc = spark.read.schema(SCHEMAS[table]).parquet(f"{landing}/accepted/{table}.parquet")
+        quar = spark.read.parquet(f"{landing}/quarantine/{table}.parquet")
+        counts = one_row(acc.agg(F.count(F.lit(1)).alias("a")), quar.agg(F.count(F.lit(1)).alias("q"))).first()
+        return (table, counts["a"] + counts["q"], counts["a"], counts["q"])
+
+    # The tables are independent: their landing jobs run concurrently.
+    with ThreadPoolExecutor(max_workers=len(SOURCE_TABLES)) as pool:
+        rows = list(pool.map(land, SOURCE_TABLES))
+    schema = "table_name string, rows_read bigint, rows_accepted bigint, rows_quarantined bigint"
+    return spark.createDataFrame(rows, schema)
 
 
 def extract_source_tables(spark: SparkSession, source: str) -> DataFrame:

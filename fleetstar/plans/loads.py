@@ -231,9 +231,13 @@ FACT_COLUMNS = (
 )
 
 
-def fact_rows(src: Sources, rent: DataFrame, payment: DataFrame) -> DataFrame:
-    """Fact rows for the given rental states (one row per rental_id)."""
-    rent = model.rentals_with_customer_version(src, rent, columns=())
+def fact_rows(src: Sources, rent: DataFrame, payment: DataFrame, history: DataFrame | None = None) -> DataFrame:
+    """Fact rows for the given rental states (one row per rental_id).
+
+    ``history`` is the customer dimension to resolve versions against (by
+    default the history derived from the sources).
+    """
+    rent = model.rentals_with_customer_version(src, rent, columns=(), history=history)
     known_customer = src["renter"].select(F.col("customer_id").alias("_kc")).distinct()
     inv = src["inventory"].select(F.col("inventory_id").alias("_ki"), F.col("store_id").alias("_store"))
     staff = src["staff"].select(F.col("staff_id").alias("_ks"))
@@ -267,9 +271,9 @@ def fact_rows(src: Sources, rent: DataFrame, payment: DataFrame) -> DataFrame:
     )
 
 
-def build_fact_rental(src: Sources) -> DataFrame:
-    """The rental fact over all rentals."""
-    return fact_rows(src, model.rentals(src), src["payment"])
+def build_fact_rental(src: Sources, customers: DataFrame | None = None) -> DataFrame:
+    """The rental fact over all rentals (versions from ``customers`` when given)."""
+    return fact_rows(src, model.rentals(src), src["payment"], customers)
 
 
 def build_fact_service(src: Sources) -> DataFrame:

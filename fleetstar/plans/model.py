@@ -109,9 +109,16 @@ def current_customers(src: Sources) -> DataFrame:
     return cur.join(addr, "address_id", "left")
 
 
-def rentals_with_customer_version(src: Sources, rent: DataFrame, columns=("city", "country", "birth_date")) -> DataFrame:
-    """Adds the customer version valid on each rental's date (and its attributes)."""
-    return valid_on(rent, customer_history(src), "customer_id", "rental_date", columns=columns, salt_from="rental_id")
+def rentals_with_customer_version(
+    src: Sources, rent: DataFrame, columns=("city", "country", "birth_date"), history: DataFrame | None = None
+) -> DataFrame:
+    """Adds the customer version valid on each rental's date (and its attributes).
+
+    ``history`` is a built customer history (for example the written
+    dimension); by default it is derived from the sources.
+    """
+    versions = customer_history(src) if history is None else history
+    return valid_on(rent, versions, "customer_id", "rental_date", columns=columns, salt_from="rental_id")
 
 
 def payments_with_deadline(src: Sources, rent: DataFrame) -> DataFrame:

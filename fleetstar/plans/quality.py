@@ -17,7 +17,6 @@ from fleetstar.operators.latest import latest_payments
 from fleetstar.operators.scd2 import history_violations
 from fleetstar.plans import model
 from fleetstar.plans.common import as_sources
-from fleetstar.plans.loads import build_dim_customer
 from fleetstar.plans.sql import LATEST_PAYMENT, LATEST_RENTAL, with_ctes
 from fleetstar.sources.schemas import REFERENCES
 from fleetstar.sources.tables import Sources
@@ -120,7 +119,7 @@ def data_quality_report(spark: SparkSession, source: str | Sources) -> DataFrame
 def scd2_integrity_check(spark: SparkSession, source: str | Sources, history: DataFrame | None = None) -> DataFrame:
     """Type-2 invariant violations of ``history`` (default: the history built from the sources)."""
     if history is None:
-        history = build_dim_customer(as_sources(spark, source))
+        history = model.customer_history(as_sources(spark, source))
     return history_violations(history, "customer_id").select("customer_id", "rule", F.col("rows").cast("bigint"))
 
 

@@ -1,5 +1,9 @@
 """The nightly warehouse run: land, load in dependency order, publish.
 
+Targets are written in dependency waves (dimensions, then bridges and facts,
+then aggregates and quality, then watermarks); the targets of one wave do not
+depend on each other and are submitted as concurrent Spark jobs.
+
 Layout under a warehouse folder ``root`` (all tables parquet):
 
 * ``runs/<run_id>/<target>-<attempt>``  one folder per written target attempt;
@@ -20,6 +24,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,25 +79,40 @@ class Interrupted(RuntimeError):
     """Raised by a run told to stop part-way (used to exercise restarts)."""
 
 
-def targets(spark: SparkSession) -> list[tuple[str, str, Callable[[Sources, dict[str, DataFrame]], DataFrame]]]:
-    """Targets in dependency order: (name, operation, builder of its rows)."""
+Builder = Callable[[Sources, Callable[[str], DataFrame]], DataFrame]
+
+
+def targets(spark: SparkSession) -> list[list[tuple[str, str, Builder]]]:
+    """Targets in dependency waves: (name, operation, builder of its rows).
+
+    A builder gets the sources and a reader of targets written in earlier
+    waves.  Dimensions come first; the rental fact resolves customer versions
+    against the written customer dimension; watermarks are written last.
+    Targets of one wave are independent and are written concurrently.
+    """
     return [
-        ("dim_date", "REBUILD", lambda src, done: loads.build_dim_date(spark)),
-        ("dim_eq", "UPSERT", lambda src, done: loads.build_dim_equipment(src)),
-        ("dim_store", "UPSERT", lambda src, done: loads.build_dim_store(src)),
-        ("dim_staff", "UPSERT", lambda src, done: loads.build_dim_staff(src)),
-        ("dim_car", "UPSERT", lambda src, done: loads.build_dim_car(src)),
-        ("dim_customer", "SCD2", lambda src, done: loads.build_dim_customer(src)),
-        ("bridge_staff_hierarchy", "REBUILD", lambda src, done: staff_closure(src)),
-        ("dim_eq_group", "REBUILD", lambda src, done: loads.build_equipment_groups(src)),
-        ("bridge_eq_group", "REBUILD", lambda src, done: loads.build_car_group_bridge(src)),
-        ("bridge_car_equipment", "REBUILD", lambda src, done: loads.build_car_equipment_bridge(src)),
-        ("fact_rental", "INSERT", lambda src, done: loads.build_fact_rental(src)),
-        ("fact_service", "INSERT", lambda src, done: loads.build_fact_service(src)),
-        ("dim_payment", "INSERT", lambda src, done: loads.build_dim_payment(src)),
-        ("car_profit", "REBUILD", lambda src, done: loads.build_car_profit(src)),
-        ("dq_report", "REBUILD", lambda src, done: quality.quality_rules(src)),
-        ("etl_watermarks", "UPSERT", lambda src, done: control.watermarks(src, control.EPOCH)),
+        [
+            ("dim_date", "REBUILD", lambda src, table: loads.build_dim_date(spark)),
+            ("dim_eq", "UPSERT", lambda src, table: loads.build_dim_equipment(src)),
+            ("dim_store", "UPSERT", lambda src, table: loads.build_dim_store(src)),
+            ("dim_staff", "UPSERT", lambda src, table: loads.build_dim_staff(src)),
+            ("dim_car", "UPSERT", lambda src, table: loads.build_dim_car(src)),
+            ("dim_customer", "SCD2", lambda src, table: loads.build_dim_customer(src)),
+        ],
+        [
+            ("bridge_staff_hierarchy", "REBUILD", lambda src, table: staff_closure(src)),
+            ("dim_eq_group", "REBUILD", lambda src, table: loads.build_equipment_groups(src)),
+            ("bridge_eq_group", "REBUILD", lambda src, table: loads.build_car_group_bridge(src)),
+            ("bridge_car_equipment", "REBUILD", lambda src, table: loads.build_car_equipment_bridge(src)),
+            ("fact_rental", "INSERT", lambda src, table: loads.build_fact_rental(src, table("dim_customer"))),
+            ("fact_service", "INSERT", lambda src, table: loads.build_fact_service(src)),
+            ("dim_payment", "INSERT", lambda src, table: loads.build_dim_payment(src)),
+        ],
+        [
+            ("car_profit", "REBUILD", lambda src, table: loads.build_car_profit(src)),
+            ("dq_report", "REBUILD", lambda src, table: quality.quality_rules(src)),
+        ],
+        [("etl_watermarks", "UPSERT", lambda src, table: control.watermarks(src, control.EPOCH))],
     ]
 
 
@@ -188,27 +208,39 @@ def run_nightly(
         )
         done["landing"] = (landing, accepted)
     src = Sources(spark, f"{done['landing'][0]}/accepted")
-    built: dict[str, DataFrame] = {}
-    for i, (name, operation, build) in enumerate(targets(spark)):
-        if name in done:
-            continue
-        if stop_after is not None and i >= stop_after:
-            if stop_inside_write:
-                partial = build(src, built).limit(1)
-                partial.write.parquet(f"{root}/runs/{run_id}/{name}-{attempt}-partial")
-            wh.append_audit(
-                [(run_id, attempt, name, operation, None, 0, 0, 0, 0, _now(), _now(), 0.0, "FAILED", "interrupted")]
-            )
-            raise Interrupted(f"run {run_id} stopped before {name}")
+
+    def table(name: str) -> DataFrame:
+        return spark.read.parquet(done[name][0])
+
+    def write(name: str, operation: str, build: Builder) -> tuple:
         t0 = _now()
         path = f"{root}/runs/{run_id}/{name}-{attempt}"
-        build(src, built).write.mode("errorifexists").parquet(path)
+        build(src, table).write.mode("errorifexists").parquet(path)
         rows = spark.read.parquet(path).count()
         t1 = _now()
-        wh.append_audit(
-            [(run_id, attempt, name, operation, path, rows, 0, 0, 0, t0, t1, (t1 - t0).total_seconds(), "SUCCESS", None)]
-        )
-        done[name] = (path, rows)
+        return (run_id, attempt, name, operation, path, rows, 0, 0, 0, t0, t1, (t1 - t0).total_seconds(), "SUCCESS", None)
+
+    written = 0
+    for wave in targets(spark):
+        todo = [t for t in wave if t[0] not in done]
+        if stop_after is not None and written + len(todo) > stop_after:
+            # Interrupt inside this wave: write the allowed targets, leave one partial folder.
+            allowed, rest = todo[: max(stop_after - written, 0)], todo[max(stop_after - written, 0):]
+            rows = [write(*t) for t in allowed]
+            if stop_inside_write and rest:
+                name, _, build = rest[0]
+                build(src, table).limit(1).write.parquet(f"{root}/runs/{run_id}/{name}-{attempt}-partial")
+            failed = [(run_id, attempt, t[0], t[1], None, 0, 0, 0, 0, _now(), _now(), 0.0, "FAILED", "interrupted")
+                      for t in rest]
+            wh.append_audit(rows + failed)
+            raise Interrupted(f"run {run_id} stopped after {stop_after} targets")
+        with ThreadPoolExecutor(max_workers=max(len(todo), 1)) as pool:
+            rows = list(pool.map(lambda t: write(*t), todo))
+        if rows:
+            wh.append_audit(rows)
+        for r in rows:
+            done[r[2]] = (r[4], r[5])
+        written += len(todo)
     spark.createDataFrame([(run_id, _now(), True)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
         wh.commits_path
     )
