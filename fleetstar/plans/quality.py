@@ -17,7 +17,7 @@ from fleetstar.operators.latest import latest_payments
 from fleetstar.operators.scd2 import history_violations
 from fleetstar.plans import model
 from fleetstar.plans.common import as_sources
-from fleetstar.plans.sql import LATEST_PAYMENT, LATEST_RENTAL, with_ctes
+from fleetstar.plans.sql import HISTORY, LATEST_PAYMENT, LATEST_RENTAL, PLACE, with_ctes
 from fleetstar.sources.schemas import REFERENCES
 from fleetstar.sources.tables import Sources
 
@@ -134,8 +134,26 @@ FROM {child} c"""
     for child, column, parent, pcol in REFERENCES
 )
 
-# The history built from the sources satisfies every Type-2 rule: no rows.
-SCD2_INTEGRITY_CHECK_SQL = "SELECT NULL::BIGINT AS customer_id, NULL AS rule, NULL::BIGINT AS rows WHERE false"
+SCD2_INTEGRITY_CHECK_SQL = with_ctes(PLACE, HISTORY) + """
+, o AS (SELECT *, lead(effective_date) OVER w AS next_eff,
+               row_number() OVER w = count(*) OVER (PARTITION BY customer_id) AS is_last
+        FROM hist WINDOW w AS (PARTITION BY customer_id ORDER BY effective_date NULLS FIRST, version))
+, per AS (SELECT customer_id, count(*) FILTER (WHERE is_current) AS cur, count(*) AS n,
+                 count(*) FILTER (WHERE end_date <= effective_date) AS bad_interval,
+                 count(*) FILTER (WHERE end_date <> next_eff) AS gap,
+                 count(*) FILTER (WHERE next_eff < end_date) AS overlap,
+                 count(*) FILTER (WHERE end_date IS NULL AND NOT is_last) AS open_not_last,
+                 count(*) FILTER (WHERE is_current AND end_date IS NOT NULL) AS current_closed
+          FROM o GROUP BY 1)
+SELECT customer_id, rule, rows FROM (
+  SELECT customer_id, 'no_current' AS rule, CASE WHEN cur = 0 THEN n ELSE 0 END AS rows FROM per
+  UNION ALL SELECT customer_id, 'many_current', CASE WHEN cur > 1 THEN cur ELSE 0 END FROM per
+  UNION ALL SELECT customer_id, 'bad_interval', bad_interval FROM per
+  UNION ALL SELECT customer_id, 'gap', gap FROM per
+  UNION ALL SELECT customer_id, 'overlap', overlap FROM per
+  UNION ALL SELECT customer_id, 'open_not_last', open_not_last FROM per
+  UNION ALL SELECT customer_id, 'current_closed', current_closed FROM per)
+WHERE rows > 0"""
 
 DATA_QUALITY_REPORT_SQL = with_ctes(LATEST_RENTAL, LATEST_PAYMENT) + """
 , e AS (SELECT staff_id AS child, manager_id AS parent FROM staff WHERE manager_id IN (SELECT staff_id FROM staff))
