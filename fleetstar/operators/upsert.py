@@ -30,12 +30,16 @@ def upsert_type1(
     stamp: str,
     *,
     kept: Sequence[str] = (),
+    newer_only: bool = True,
 ) -> DataFrame:
     """Next version of a Type-1 dimension keyed by ``key``.
 
     ``incoming`` holds one row per key with the dimension's columns except
     ``surrogate``; ``stored`` is the current dimension (or ``None`` when
-    empty).  Column order of the result: ``surrogate`` then ``incoming``'s.
+    empty).  With ``newer_only=False`` every incoming row replaces its stored
+    row (for rows re-derived because a looked-up row changed while their own
+    stamp did not).  Column order of the result: ``surrogate`` then
+    ``incoming``'s.
     """
     cols = incoming.columns
     if stored is None:
@@ -45,6 +49,7 @@ def upsert_type1(
     joined = s.join(i, F.col(f"s.{key}") == F.col(f"i.{key}"), "full_outer")
     newer = F.col(f"i.{key}").isNotNull() & (
         F.col(f"s.{key}").isNull()
+        | F.lit(not newer_only)
         | (F.col(f"i.{stamp}") > F.col(f"s.{stamp}"))
         | (F.col(f"s.{stamp}").isNull() & F.col(f"i.{stamp}").isNotNull())
     )

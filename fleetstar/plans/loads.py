@@ -120,10 +120,11 @@ def resolve_managers(dim: DataFrame) -> DataFrame:
     )
 
 
-def build_dim_staff(src: Sources, stored: DataFrame | None = None) -> DataFrame:
+def build_dim_staff(src: Sources, stored: DataFrame | None = None, *, newer_only: bool = True) -> DataFrame:
     """Type-1 staff dimension with manager key and name."""
     base = None if stored is None else stored.drop("manager_staff_key", "manager_name")
-    return resolve_managers(upsert_type1(base, staff_rows(src), "staff_id", "staff_key", "last_update"))
+    rows = staff_rows(src)
+    return resolve_managers(upsert_type1(base, rows, "staff_id", "staff_key", "last_update", newer_only=newer_only))
 
 
 def car_rows(src: Sources) -> DataFrame:

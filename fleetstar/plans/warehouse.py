@@ -372,14 +372,20 @@ def batch_sources(src: Sources, watermark: dt.datetime) -> Sources:
     """
     wm = ts_literal(watermark)
     cut = {}
-    for table, cols in CHANGE_COLUMNS.items():
-        if table == "rental":
-            cut[table] = src[table].where((F.col("create_date") <= wm) & (F.col("technical_timestamp") <= wm))
-        else:
-            cut[table] = src[table].where(F.col(cols[0]) <= wm)
+    for table in CHANGE_COLUMNS:
+        cut[table] = src[table].where(row_stamp(src[table]) <= wm)
     return src.with_tables(**cut)
 
 
+def row_stamp(df: DataFrame) -> F.Column:
+    """When a row last changed: the latest of its change stamps, nulls ignored.
+
+    A row without ``last_update`` (never edited) counts from its ``create_date``.
+    """
+    stamps = [c for c in ("create_date", "technical_timestamp", "last_update") if c in df.columns]
+    return F.greatest(*stamps) if len(stamps) > 1 else F.col(stamps[0])
+
+
 def incremental_fact(src: Sources, watermark: dt.datetime) -> DataFrame:
     """The rental fact after a load at ``watermark`` followed by a load of the later rows."""
     first = batch_sources(src, watermark)
@@ -421,8 +427,9 @@ def full_reload_equivalence(spark: SparkSession, source: str | Sources, watermar
 
     Type-1 dimensions: upsert of the later rows into the first load's
     dimension; surrogate keys are ignored (a later batch numbers its new rows
-    after the existing ones, a full reload in id order).  The customer
-    history is rebuilt for the customers touched after the watermark.  The
+    after the existing ones, a full reload in id order).  Staff rows are
+    re-derived when they or their address changed; the customer history is
+    rebuilt for the customers whose rows or addresses changed.  The
     rental fact appends new rentals and fills late returns and payments only
     where the first load had none, so rentals whose loaded values changed
     later differ from a full reload by design; the report counts them.
@@ -438,18 +445,29 @@ def full_reload_equivalence(spark: SparkSession, source: str | Sources, watermar
     ]
     for name, build, rows, key in dims:
         stored = build(first)
-        later = rows(src).where(F.col("last_update") > wm)
+        incoming = rows(src)
+        later = incoming.where(row_stamp(incoming) > wm)
         key_col = {"dim_eq": "equipment_id", "dim_store": "store_id", "dim_car": "inventory_id"}[name]
         kept = ("create_date",) if name in ("dim_eq", "dim_car") else ()
         from fleetstar.operators.upsert import upsert_type1
 
         inc = upsert_type1(stored, later, key_col, key, "last_update", kept=kept)
         parts.append(_difference(name, build(src), inc, ignore=(key,)))
+    # Staff and customers carry city and country of their address: an address edited after the
+    # watermark re-derives their rows even when their own stamp is older.
+    moved = src["address"].where(row_stamp(src["address"]) > wm).select("address_id")
+    staff = src["staff"]
+    staff_later = staff.where(row_stamp(staff) > wm).unionByName(staff.join(moved, "address_id", "left_semi")).distinct()
     staff1 = loads.build_dim_staff(first)
-    staff_inc = loads.build_dim_staff(src.with_tables(staff=src["staff"].where(F.col("last_update") > wm)), staff1)
+    staff_inc = loads.build_dim_staff(src.with_tables(staff=staff_later), staff1, newer_only=False)
     parts.append(_difference("dim_staff", loads.build_dim_staff(src), staff_inc, ignore=("staff_key", "manager_staff_key")))
     hist1 = loads.build_dim_customer(first).drop("customer_key")
-    touched = src["renter"].where(F.col("last_update") > wm).select("customer_id").distinct()
+    renter = src["renter"]
+    touched = (
+        renter.where(row_stamp(renter) > wm).select("customer_id")
+        .unionByName(renter.join(moved, "address_id", "left_semi").select("customer_id"))
+        .distinct()
+    )
     rebuilt = loads.build_dim_customer(src.with_tables(renter=src["renter"].join(touched, "customer_id", "left_semi")))
     hist_inc = hist1.join(touched, "customer_id", "left_anti").unionByName(rebuilt.drop("customer_key"))
     parts.append(_difference("dim_customer", loads.build_dim_customer(src), hist_inc, ignore=("customer_key",)))
