@@ -66,11 +66,16 @@ def equipment_combinations(spark: SparkSession, source: str | Sources) -> DataFr
 def cars_with_equipment(spark: SparkSession, source: str | Sources, equipment_id: int = 1) -> DataFrame:
     """Cars of the fleet fitted with ``equipment_id`` and their number on every row."""
     src = as_sources(spark, source)
-    fitted = src["inventory_equipment"].where(F.col("equipment_id") == F.lit(equipment_id)).select("inventory_id")
-    cars = src["inventory"].select("inventory_id", "car_id", "store_id").join(fitted, "inventory_id", "left_semi")
-    # The total is one row; it meets the cars through a constant key (a one-row broadcast hash join).
-    total = cars.agg(F.count(F.lit(1)).alias("cars_total")).withColumn("_k", F.lit(1))
-    out = cars.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k")
+    fitted = (
+        src["inventory_equipment"]
+        .where(F.col("equipment_id") == F.lit(equipment_id))
+        .select("inventory_id", "equipment_id")
+        .distinct()
+    )
+    cars = src["inventory"].select("inventory_id", "car_id", "store_id").join(fitted, "inventory_id", "inner")
+    # The total is one row per item; it meets the cars on the item id (a one-row broadcast hash join).
+    total = cars.groupBy("equipment_id").agg(F.count(F.lit(1)).alias("cars_total"))
+    out = cars.join(F.broadcast(total), "equipment_id")
     return out.select("inventory_id", "car_id", "store_id", "cars_total")
 
 
