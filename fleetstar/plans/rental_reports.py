@@ -20,9 +20,12 @@ from fleetstar.functions.columns import (
     days_between,
     norm_text,
 )
+from fleetstar.operators.keys import assign_keys
 from fleetstar.plans import model
+from fleetstar.plans.loads import build_car_profit
 from fleetstar.plans.common import as_sources, one_row, zero_if_null
 from fleetstar.plans.sql import CAR_STORE, LATEST_RENTAL, PLACE, norm, with_ctes
+from fleetstar.plans.storage import spread, workspace
 from fleetstar.sources.tables import Sources
 
 REVENUE = "decimal(22,2)"
@@ -336,9 +339,13 @@ def daily_car_status_snapshot(spark: SparkSession, source: str | Sources, as_of:
 
 
 def write_daily_car_status_snapshot(snapshot: DataFrame, path: str) -> None:
-    """Write the snapshot partitioned by day, replacing only the days present."""
+    """Write the snapshot partitioned by day, replacing only the days present.
+
+    A day's rows are spread over several tasks when the shuffle partitions
+    allow it, so a large fleet's day is not written by one task.
+    """
     (
-        snapshot.repartition("snapshot_date")
+        spread(snapshot, "snapshot_date", "inventory_id", 365 * 8)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("snapshot_date")
@@ -416,8 +423,6 @@ def covid_customers(spark: SparkSession, source: str | Sources) -> DataFrame:
 
 def daily_car_status_snapshot_table(spark: SparkSession, source: str | Sources, as_of: dt.date = dt.date(2025, 12, 31)) -> DataFrame:
     """Write the daily snapshot partitioned by day in a fresh folder and read it back."""
-    from fleetstar.plans.storage import workspace
-
     path = workspace(spark, "daily_car_status")
     write_daily_car_status_snapshot(daily_car_status_snapshot(spark, source, as_of), path)
     out = spark.read.parquet(path)
@@ -430,9 +435,6 @@ def car_profit_ranking(spark: SparkSession, source: str | Sources) -> DataFrame:
     The numbering is distributed (range partitioning plus per-partition
     offsets), so the whole fleet is never pulled into one task.
     """
-    from fleetstar.operators.keys import assign_keys
-    from fleetstar.plans.loads import build_car_profit
-
     src = as_sources(spark, source)
     profit = build_car_profit(src).where(F.col("net_profit").isNotNull()).select("inventory_id", "net_profit")
     profit = profit.withColumn("_neg", -F.col("net_profit"))
@@ -444,8 +446,6 @@ def car_profit_ranking(spark: SparkSession, source: str | Sources) -> DataFrame:
 
 def revenue_reconcile(spark: SparkSession, source: str | Sources) -> DataFrame:
     """Total revenue from the rental detail against the per-car pre-aggregate."""
-    from fleetstar.plans.loads import build_car_profit
-
     src = as_sources(spark, source)
     rent = model.rentals(src).select("rental_id", "inventory_id", "rental_rate")
     known = src["inventory"].select(F.col("inventory_id").alias("_ki"))

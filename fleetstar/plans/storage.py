@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetstar.operators.lineage import checkpoint_dir
 
@@ -26,3 +27,18 @@ def shared_root(spark: SparkSession) -> str:
 def workspace(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared root for one run of job ``name``."""
     return f"{shared_root(spark)}/fleetstar/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def spread(df: DataFrame, partition_col: str, by: str, values: int) -> DataFrame:
+    """Repartition ``df`` for a write partitioned by ``partition_col``.
+
+    Rows of one partition value are spread over several tasks (hash of
+    ``by``), as many as the shuffle partitions allow for ``values`` expected
+    partition values, so a large year or day is not written by one task.
+    """
+    shuffle = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(1, shuffle // max(values, 1))
+    if buckets == 1:
+        return df.repartition(partition_col)
+    salt = F.pmod(F.xxhash64(by), F.lit(buckets))
+    return df.repartition(shuffle, F.col(partition_col), salt)

@@ -41,9 +41,10 @@ from pyspark.sql.types import (
 
 from fleetstar.functions.columns import ts_literal
 from fleetstar.plans import control, loads, quality
-from fleetstar.plans.common import as_sources
+from fleetstar.operators.upsert import upsert_type1
+from fleetstar.plans.common import as_sources, one_row
 from fleetstar.plans.staff_reports import staff_closure
-from fleetstar.plans.storage import workspace
+from fleetstar.plans.storage import spread, workspace
 from fleetstar.sources.schemas import CHANGE_COLUMNS, SOURCE_TABLES
 from fleetstar.sources.tables import Sources
 
@@ -326,9 +327,8 @@ def data_quality_report(spark: SparkSession, source: str) -> DataFrame:
 
 def write_fact_by_year(fact: DataFrame, path: str) -> None:
     """Write the fact partitioned by rental year (null dates in their own partition)."""
-    fact.withColumn("rental_year", F.year("rental_date")).repartition("rental_year").write.mode(
-        "errorifexists"
-    ).partitionBy("rental_year").parquet(path)
+    by_year = spread(fact.withColumn("rental_year", F.year("rental_date")), "rental_year", "rental_id", 16)
+    by_year.write.mode("errorifexists").partitionBy("rental_year").parquet(path)
 
 
 def update_fact_partitions(spark: SparkSession, path: str, changed: Callable[[DataFrame], DataFrame], years: DataFrame, staging: str) -> None:
@@ -403,8 +403,6 @@ def _difference(name: str, full: DataFrame, incremental: DataFrame, ignore: tupl
     a, b = full.select(*cols), incremental.select(*cols)
     only_full = a.exceptAll(b).agg(F.count(F.lit(1)).alias("only_in_full"))
     only_inc = b.exceptAll(a).agg(F.count(F.lit(1)).alias("only_in_incremental"))
-    from fleetstar.plans.common import one_row
-
     sizes = one_row(
         a.agg(F.count(F.lit(1)).alias("full_rows")),
         b.agg(F.count(F.lit(1)).alias("incremental_rows")),
@@ -449,8 +447,6 @@ def full_reload_equivalence(spark: SparkSession, source: str | Sources, watermar
         later = incoming.where(row_stamp(incoming) > wm)
         key_col = {"dim_eq": "equipment_id", "dim_store": "store_id", "dim_car": "inventory_id"}[name]
         kept = ("create_date",) if name in ("dim_eq", "dim_car") else ()
-        from fleetstar.operators.upsert import upsert_type1
-
         inc = upsert_type1(stored, later, key_col, key, "last_update", kept=kept)
         parts.append(_difference(name, build(src), inc, ignore=(key,)))
     # Staff and customers carry city and country of their address: an address edited after the
