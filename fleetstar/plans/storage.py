@@ -38,7 +38,9 @@ def spread(df: DataFrame, partition_col: str, by: str, values: int) -> DataFrame
     """
     shuffle = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(1, shuffle // max(values, 1))
+    # A fixed count: adaptive execution would otherwise merge the write
+    # tasks down to a handful, each opening files in thousands of folders.
     if buckets == 1:
-        return df.repartition(partition_col)
+        return df.repartition(shuffle, partition_col)
     salt = F.pmod(F.xxhash64(by), F.lit(buckets))
     return df.repartition(shuffle, F.col(partition_col), salt)
