@@ -1,9 +1,12 @@
 """Trees given as parent pointers: closure tables and cycle detection.
 
-``closure`` walks the tree breadth first.  Each round joins the current
-frontier (pairs first reached in the previous round) with the edge table and
-drops pairs already known, so every pair is produced once, at its smallest
-depth, and cycles end naturally.  Rounds are bounded by ``max_depth``; each
+``closure`` doubles path lengths: after round k it holds every pair
+(node, ancestor) joined by a path of at most 2^k steps, with the smallest
+such length.  A round joins the paths with themselves on the middle node and
+keeps the smallest depth per pair, so ``max_depth`` steps take about
+log2(max_depth) rounds.  Each node has one parent, so it has at most
+``max_depth`` + 1 ancestors in reach and a round's join emits at most that
+many rows squared per node, however wide or skewed the tree is.  Each
 round's result is checkpointed when a shared checkpoint folder is set.
 
 ``cycles`` finds nodes that lie on a cycle by pointer doubling: after k rounds
@@ -31,22 +34,36 @@ def edges_to_existing(nodes: DataFrame, node: str, parent: str) -> DataFrame:
 
 
 def closure(nodes: DataFrame, node: str, parent: str, *, max_depth: int = 10) -> DataFrame:
-    """Rows ``(node, ancestor, depth)`` for every ancestor reachable in 0..max_depth steps."""
-    edges = edges_to_existing(nodes, node, parent)
+    """Rows ``(node, ancestor, depth)`` for every ancestor reachable in 0..max_depth steps.
+
+    ``depth`` is the smallest number of steps; a node is its own ancestor
+    only at depth 0, also when it lies on a cycle.
+    """
+    edges = cut_lineage(edges_to_existing(nodes, node, parent))
     base = nodes.select(F.col(node).alias("node")).where(F.col("node").isNotNull()).distinct()
-    frontier = cut_lineage(base.select("node", F.col("node").alias("ancestor"), F.lit(0).alias("depth")))
-    # ``known`` is a union of cut rounds, so its plan stays flat however many rounds run.
-    known = frontier
-    for depth in range(1, max_depth + 1):
-        step = frontier.join(edges, frontier["ancestor"] == edges["child"]).select(
-            frontier["node"], edges["parent"].alias("ancestor"), F.lit(depth).alias("depth")
+    paths = cut_lineage(
+        edges.select(F.col("child").alias("node"), F.col("parent").alias("ancestor"), F.lit(1).alias("depth"))
+    )
+    size, reach = paths.count(), 1
+    while reach < max_depth and size > 0:
+        tail = paths.select(F.col("node").alias("_mid"), F.col("ancestor").alias("_anc"), F.col("depth").alias("_d"))
+        longer = (
+            paths.join(tail, paths["ancestor"] == tail["_mid"])
+            .where(F.col("depth") + F.col("_d") <= max_depth)
+            .select("node", F.col("_anc").alias("ancestor"), (F.col("depth") + F.col("_d")).alias("depth"))
+        )
+        paths = cut_lineage(
+            paths.unionByName(longer).groupBy("node", "ancestor").agg(F.min("depth").alias("depth"))
         )
-        step = cut_lineage(step.join(known, ["node", "ancestor"], "left_anti").distinct())
-        if step.isEmpty():
+        reach *= 2
+        grown = paths.count()
+        # No pair at a new distance means no longer walk exists either: each
+        # node has one parent, so a farther ancestor passes every nearer one.
+        if grown == size:
             break
-        known = known.unionByName(step)
-        frontier = step
-    return known
+        size = grown
+    self_rows = base.select("node", F.col("node").alias("ancestor"), F.lit(0).alias("depth"))
+    return self_rows.unionByName(paths.where(F.col("node") != F.col("ancestor")))
 
 
 def cycles(nodes: DataFrame, node: str, parent: str) -> DataFrame:

@@ -78,6 +78,25 @@ def test_closure_stops_at_ten_levels(spark):
     assert c.where((F.col("node") == 12) & (F.col("ancestor") == 2)).first()["depth"] == 10
 
 
+def test_closure_matches_walking_each_chain(spark):
+    # A random forest of 60 people with a few cycles, missing managers and self-managers.
+    rnd = random.Random(11)
+    parent = {i: rnd.choice([None, 999] + list(range(60))) for i in range(60)}
+    for i in range(0, 60, 7):
+        parent[i] = i  # manages itself
+    staff = spark.createDataFrame(list(parent.items()), "staff_id long, manager_id long")
+    want = []
+    for start in parent:
+        seen = {start: 0}
+        cur, d = start, 0
+        while d < 10 and parent[cur] in parent:
+            cur, d = parent[cur], d + 1
+            seen.setdefault(cur, d)
+        want += [(start, a, dd) for a, dd in seen.items()]
+    got = rows(closure(staff, "staff_id", "manager_id"), "node", "ancestor", "depth")
+    assert got == sorted(want)
+
+
 def test_cycles_with_tails(spark):
     # 1 -> 2 -> 3 -> 1 is a cycle; 4 -> 1 leads into it; 5 -> 5 manages itself; 6 -> 7 ends.
     edges = [(1, 2), (2, 3), (3, 1), (4, 1), (5, 5), (6, 7), (7, None)]
