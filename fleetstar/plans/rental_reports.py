@@ -338,19 +338,22 @@ def daily_car_status_snapshot(spark: SparkSession, source: str | Sources, as_of:
     return per.join(inv, "inventory_id", "left").select("snapshot_date", "inventory_id", "active_rentals", "store_id")
 
 
-def write_daily_car_status_snapshot(snapshot: DataFrame, path: str) -> None:
-    """Write the snapshot partitioned by day, replacing only the days present.
-
-    A day's rows are spread over several tasks when the shuffle partitions
-    allow it, so a large fleet's day is not written by one task.
+def write_daily_car_status_snapshot(snapshot: DataFrame, path: str, replace_days: bool = True) -> None:
+    """Write the snapshot partitioned by day.
+
+    With ``replace_days`` the write refreshes an existing snapshot, replacing
+    only the days present; without it the target must not exist yet and the
+    days are written in place, skipping the per-day staging and renames of a
+    dynamic overwrite.  A day's rows are spread over several tasks when the
+    shuffle partitions allow it, so a large fleet's day is not written by one
+    task.
     """
-    (
-        spread(snapshot, "snapshot_date", "inventory_id", 365 * 8)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("snapshot_date")
-        .parquet(path)
-    )
+    writer = spread(snapshot, "snapshot_date", "inventory_id", 365 * 8).write.partitionBy("snapshot_date")
+    if replace_days:
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    else:
+        writer = writer.mode("errorifexists")
+    writer.parquet(path)
 
 
 def out_of_range_dates(spark: SparkSession, source: str | Sources) -> DataFrame:
@@ -424,7 +427,7 @@ def covid_customers(spark: SparkSession, source: str | Sources) -> DataFrame:
 def daily_car_status_snapshot_table(spark: SparkSession, source: str | Sources, as_of: dt.date = dt.date(2025, 12, 31)) -> DataFrame:
     """Write the daily snapshot partitioned by day in a fresh folder and read it back."""
     path = workspace(spark, "daily_car_status")
-    write_daily_car_status_snapshot(daily_car_status_snapshot(spark, source, as_of), path)
+    write_daily_car_status_snapshot(daily_car_status_snapshot(spark, source, as_of), path, replace_days=False)
     out = spark.read.parquet(path)
     return out.select("snapshot_date", "inventory_id", "active_rentals", "store_id")
 

@@ -202,3 +202,20 @@ def test_incremental_dimensions_equal_full_reload(spark, sf0001):
     for name in ("dim_eq", "dim_store", "dim_car", "dim_staff", "dim_customer"):
         assert report[name]["equal"], name
     assert report["fact_rental"]["full_rows"] == report["fact_rental"]["incremental_rows"]
+
+
+def test_daily_snapshot_refresh_replaces_only_its_days(spark):
+    path = os.path.join(fresh_folder(), "snapshot")
+    cols = "snapshot_date date, inventory_id int, active_rentals long, store_id int"
+    first = spark.createDataFrame(
+        [(dt.date(2024, 1, 1), 1, 1, 10), (dt.date(2024, 1, 1), 2, 2, 10), (dt.date(2024, 1, 2), 1, 1, 10)], cols
+    )
+    rental_reports.write_daily_car_status_snapshot(first, path, replace_days=False)
+    kept = sorted(os.listdir(os.path.join(path, "snapshot_date=2024-01-01")))
+    refresh = spark.createDataFrame([(dt.date(2024, 1, 2), 3, 1, 20)], cols)
+    rental_reports.write_daily_car_status_snapshot(refresh, path)
+    assert sorted(os.listdir(os.path.join(path, "snapshot_date=2024-01-01"))) == kept
+    rows = {tuple(r) for r in spark.read.parquet(path).select("snapshot_date", "inventory_id", "active_rentals").collect()}
+    assert rows == {(dt.date(2024, 1, 1), 1, 1), (dt.date(2024, 1, 1), 2, 2), (dt.date(2024, 1, 2), 3, 1)}
+    with pytest.raises(Exception):
+        rental_reports.write_daily_car_status_snapshot(first, path, replace_days=False)
