@@ -88,6 +88,8 @@ def cycles(nodes: DataFrame, node: str, parent: str) -> DataFrame:
         ptr = cut_lineage(ptr)
         steps *= 2
         alive = ptr.count()
+        if alive == 0:
+            break
         # Walks that end die out round by round; once the survivors stop shrinking they
         # all lie on or lead into cycles, and only their number bounds the steps still needed.
         if alive == previous:

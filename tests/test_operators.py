@@ -113,6 +113,13 @@ def test_cycles_on_a_long_ring_match_brute_force(spark):
     assert got == [(i, 0, n) for i in range(n)]
 
 
+def test_cycles_on_a_tree_are_empty(spark):
+    # A chain of ten managers with two reports under each level, and one dangling manager id.
+    edges = [(i, i - 1 if i > 0 else None) for i in range(10)] + [(10 + i, i) for i in range(10)] + [(50, 999)]
+    df = spark.createDataFrame(edges, "staff_id long, manager_id long")
+    assert rows(cycles(df, "staff_id", "manager_id"), "node", "cycle_id", "cycle_length") == []
+
+
 def test_equipment_sets_group_by_exact_set(spark):
     pairs = spark.createDataFrame(
         [(1, 3), (1, 2), (1, 1), (2, 1), (2, 2), (2, 3), (2, 3), (3, 1), (3, 4), (4, 1)], "inv long, eq long"
