@@ -194,7 +194,7 @@ def fit_toxicity(
     known = known.orderBy(F.xxhash64("id"), "id").limit(sample_rows)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.left(text_col, F.lit(60)).alias("start")).dropna()
     # The sample's size is bounded, so it can go to every task.
-    rows = stored(texts.join(F.broadcast(known), "id").repartition("start"), "labelled-sample")
+    rows = stored(texts.join(F.broadcast(known), "id").repartition("id"), "labelled-sample")
     voters = list(dict.fromkeys([*((w, 0) for w in LEXICON), *mine_voters(rows)]))
     panel = Panel(voters)
 
