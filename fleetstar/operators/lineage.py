@@ -3,9 +3,9 @@
 Iterative plans (closure rounds, pointer jumping, key assignment) are cut with
 a reliable ``checkpoint`` into the shared folder the cluster names in
 ``spark.checkpoint.dir``, so a lost executor re-reads the checkpoint instead
-of replaying every round.  When the session names no such folder the plan is
-returned unchanged: every iterative job here is bounded (at most a few dozen
-rounds), so its lineage stays small, and recomputation is deterministic.
+of replaying every round.  Without such a folder these jobs refuse to run:
+key assignment reads its range partitions twice, and a recomputed plan may cut
+the ranges elsewhere, which would give two rows the same key.
 """
 
 from __future__ import annotations
@@ -22,11 +22,11 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint of ``df`` when a shared checkpoint folder is set."""
+    """Reliable checkpoint of ``df``; raises when the session names no shared folder."""
     spark = df.sparkSession
     folder = checkpoint_dir(spark)
     if not folder:
-        return df
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(folder)
     return df.checkpoint(eager=True)

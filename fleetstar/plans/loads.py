@@ -96,7 +96,7 @@ def build_dim_store(src: Sources, stored: DataFrame | None = None) -> DataFrame:
 def staff_rows(src: Sources) -> DataFrame:
     staff = src["staff"]
     addr = model.addresses_of(src, staff).select("address_id", "city", "country")
-    return staff.join(F.broadcast(addr), "address_id", "left").select(
+    return staff.join(addr, "address_id", "left").select(
         "staff_id", "first_name", "last_name", "email", "hired_date", "store_id", "address_id",
         "city", "country", "manager_id", "last_update",
     )
@@ -349,7 +349,8 @@ def late_payments(rental: DataFrame, payment: DataFrame, watermark: dt.datetime
     loaded = rental.where(F.col("technical_timestamp") <= wm).select("rental_id").distinct()
     paid_before = payment.where((F.col("last_update") <= wm) & F.col("payment_date").isNotNull()).select("rental_id")
     unpaid = loaded.join(paid_before, "rental_id", "left_anti")
-    later = latest_payments(payment.where(F.col("last_update") > wm)).where(F.col("payment_date").isNotNull())
+    # An undated correction doesn't hide the dated payment before it.
+    later = latest_payments(payment.where((F.col("last_update") > wm) & F.col("payment_date").isNotNull()))
     agg = later.groupBy("rental_id").agg(
         F.max("payment_date").alias("payment_date"), F.sum("amount").cast("decimal(22,2)").alias("payment_amount")
     )
@@ -552,7 +553,7 @@ WITH loaded AS (SELECT DISTINCT rental_id FROM rental WHERE technical_timestamp
       AND rental_id IS NOT NULL))
 , lp AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY payment_id ORDER BY last_update DESC,
            customer_id DESC NULLS LAST, rental_id DESC NULLS LAST, amount DESC NULLS LAST, payment_date DESC NULLS LAST) AS rn
-         FROM payment WHERE last_update > TIMESTAMP '2022-07-01 00:00:00') WHERE rn = 1 AND payment_date IS NOT NULL)
+         FROM payment WHERE last_update > TIMESTAMP '2022-07-01 00:00:00' AND payment_date IS NOT NULL) WHERE rn = 1)
 SELECT lp.rental_id, max(payment_date) AS payment_date, CAST(sum(amount) AS DECIMAL(22,2)) AS payment_amount,
        {_key('max(payment_date)')} AS payment_date_key
 FROM lp JOIN unpaid u ON lp.rental_id = u.rental_id GROUP BY 1"""

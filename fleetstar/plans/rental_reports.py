@@ -286,29 +286,19 @@ def customer_segments(spark: SparkSession, source: str | Sources) -> DataFrame:
     return out.withColumn("segment", segment)
 
 
-def approx_distinct_renters_by_month(
-    spark: SparkSession, source: str | Sources, rsd: float = 0.01, exact_below: int = 200
-) -> DataFrame:
-    """Distinct renting customers per month by HyperLogLog++, exact for small months.
+def approx_distinct_renters_by_month(spark: SparkSession, source: str | Sources, log_entries: int = 14) -> DataFrame:
+    """Distinct renting customers per month by theta sketch, with the exact number of rentals.
 
-    Months whose sketch estimate is below ``exact_below`` are recounted exactly;
-    their rows are few by definition, so the recount is cheap.
+    A sketch of 2**``log_entries`` entries is exact up to that many customers and
+    about 1% off beyond.  Rentals without a customer count as rentals; months
+    without any customer are left out.
     """
-    src = as_sources(spark, source)
-    rent = model.rentals(src).where(F.col("rental_date").isNotNull() & F.col("customer_id").isNotNull())
-    rent = rent.select(F.year("rental_date").alias("year"), F.month("rental_date").alias("month"), "customer_id")
-    approx = rent.groupBy("year", "month").agg(
-        F.approx_count_distinct("customer_id", rsd).alias("approx"), F.count(F.lit(1)).alias("rentals")
-    )
-    small = approx.where(F.col("approx") < exact_below).select("year", "month")
-    # Bounded by the number of calendar months present.
-    exact = (
-        rent.join(F.broadcast(small), ["year", "month"], "left_semi")
-        .groupBy("year", "month")
-        .agg(F.count_distinct("customer_id").alias("exact"))
+    rent = model.rentals(as_sources(spark, source)).where(F.col("rental_date").isNotNull())
+    months = rent.groupBy(F.year("rental_date").alias("year"), F.month("rental_date").alias("month")).agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg("customer_id", log_entries)).cast("bigint").alias("customers"),
+        F.count(F.lit(1)).alias("rentals"),
     )
-    out = approx.join(exact, ["year", "month"], "left")
-    return out.select("year", "month", F.coalesce("exact", "approx").cast("bigint").alias("customers"), "rentals")
+    return months.where(F.col("customers") > 0)
 
 
 def approx_rental_duration_quantiles(spark: SparkSession, source: str | Sources, accuracy: int = 10000) -> DataFrame:
@@ -427,8 +417,9 @@ def covid_customers(spark: SparkSession, source: str | Sources) -> DataFrame:
 def daily_car_status_snapshot_table(spark: SparkSession, source: str | Sources, as_of: dt.date = dt.date(2025, 12, 31)) -> DataFrame:
     """Write the daily snapshot partitioned by day in a fresh folder and read it back."""
     path = workspace(spark, "daily_car_status")
-    write_daily_car_status_snapshot(daily_car_status_snapshot(spark, source, as_of), path, replace_days=False)
-    out = spark.read.parquet(path)
+    days = daily_car_status_snapshot(spark, source, as_of)
+    write_daily_car_status_snapshot(days, path, replace_days=False)
+    out = spark.read.schema(days.schema).parquet(path)
     return out.select("snapshot_date", "inventory_id", "active_rentals", "store_id")
 
 

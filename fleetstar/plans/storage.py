@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetstar.operators.lineage import checkpoint_dir
 
@@ -29,6 +31,16 @@ def workspace(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/fleetstar/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The table at ``path``, or no rows if nothing was written there yet; other errors are raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def spread(df: DataFrame, partition_col: str, by: str, values: int) -> DataFrame:
     """Repartition ``df`` for a write partitioned by ``partition_col``.
 

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
     DoubleType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -44,7 +45,7 @@ from fleetstar.plans import control, loads, quality
 from fleetstar.operators.upsert import upsert_type1
 from fleetstar.plans.common import as_sources, one_row
 from fleetstar.plans.staff_reports import staff_closure
-from fleetstar.plans.storage import spread, workspace
+from fleetstar.plans.storage import read_or_empty, spread, workspace
 from fleetstar.sources.schemas import CHANGE_COLUMNS, SOURCE_TABLES
 from fleetstar.sources.tables import Sources
 
@@ -138,17 +139,11 @@ class Warehouse:
     def commits_path(self) -> str:
         return f"{self.root}/commits"
 
-    def _read_or_empty(self, path: str, schema: StructType) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(path)
-        except Exception:
-            return self.spark.createDataFrame([], schema)
-
     def audit(self) -> DataFrame:
-        return self._read_or_empty(self.audit_path, AUDIT_SCHEMA)
+        return read_or_empty(self.spark, self.audit_path, AUDIT_SCHEMA)
 
     def commits(self) -> DataFrame:
-        return self._read_or_empty(self.commits_path, COMMIT_SCHEMA)
+        return read_or_empty(self.spark, self.commits_path, COMMIT_SCHEMA)
 
     def append_audit(self, rows: list[tuple]) -> None:
         self.spark.createDataFrame(rows, AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.audit_path)
@@ -334,16 +329,18 @@ def write_fact_by_year(fact: DataFrame, path: str) -> None:
 def update_fact_partitions(spark: SparkSession, path: str, changed: Callable[[DataFrame], DataFrame], years: DataFrame, staging: str) -> None:
     """Rewrite only the year partitions listed in ``years`` with ``changed`` applied.
 
-    The affected partitions are read (partition pruning keeps the others
+    A null year names the partition of rentals without a date.  The affected partitions are read (partition pruning keeps the others
     unread), transformed into a staging folder and then swapped in with
     dynamic partition overwrite, so untouched years keep their files.
     """
     fact = spark.read.parquet(path)
-    affected = fact.join(F.broadcast(years.select("rental_year").distinct()), "rental_year", "left_semi")
+    # Bounded by the calendar years present.
+    listed = F.broadcast(years.select(F.col("rental_year").alias("_year")).distinct())
+    affected = fact.join(listed, F.col("rental_year").eqNullSafe(F.col("_year")), "left_semi")
     changed(affected.drop("rental_year")).withColumn("rental_year", F.year("rental_date")).write.mode(
         "errorifexists"
     ).partitionBy("rental_year").parquet(staging)
-    staged = spark.read.parquet(staging)
+    staged = spark.read.schema(fact.schema).parquet(staging)
     staged.select(*fact.columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "rental_year"
     ).parquet(path)
@@ -353,8 +350,9 @@ def partition_fact_by_year(spark: SparkSession, source: str) -> DataFrame:
     """Write the rental fact by year and report rentals and revenue per partition."""
     src = as_sources(spark, source)
     path = workspace(spark, "fact_by_year")
-    write_fact_by_year(loads.build_fact_rental(src), path)
-    fact = spark.read.parquet(path)
+    rows = loads.build_fact_rental(src)
+    write_fact_by_year(rows, path)
+    fact = spark.read.schema(StructType([*rows.schema, StructField("rental_year", IntegerType())])).parquet(path)
     return fact.groupBy(F.col("rental_year").cast("int").alias("rental_year")).agg(
         F.count(F.lit(1)).alias("rentals"), F.sum("rental_rate").cast("decimal(22,2)").alias("revenue")
     )

@@ -29,11 +29,11 @@ def fresh_folder():
 
 def test_approx_distinct_renters_within_five_percent(spark, sf001):
     got = {(r["year"], r["month"]): r for r in rental_reports.approx_distinct_renters_by_month(spark, sf001).collect()}
-    rent = model.rentals(as_sources(spark, sf001)).where(F.col("rental_date").isNotNull() & F.col("customer_id").isNotNull())
+    rent = model.rentals(as_sources(spark, sf001)).where(F.col("rental_date").isNotNull())
     exact = rent.groupBy(F.year("rental_date").alias("y"), F.month("rental_date").alias("m")).agg(
         F.count_distinct("customer_id").alias("c"), F.count(F.lit(1)).alias("n")
     )
-    want = {(r["y"], r["m"]): (r["c"], r["n"]) for r in exact.collect()}
+    want = {(r["y"], r["m"]): (r["c"], r["n"]) for r in exact.collect() if r["c"]}
     assert set(got) == set(want)
     for k, (c, n) in want.items():
         assert got[k]["rentals"] == n
@@ -121,7 +121,7 @@ def test_late_updates_rewrite_only_their_year_partitions(spark, sf0001):
             assert after[d] == files, d
     fact = spark.read.parquet(path)
     filled = fact.join(returns.select("rental_id", F.col("return_date").alias("r")), "rental_id")
-    assert filled.where(F.col("return_date") != F.col("r")).count() == 0
+    assert filled.where(~F.col("return_date").eqNullSafe(F.col("r"))).count() == 0
     assert fact.count() == fact1.count()
 
 
