@@ -191,7 +191,9 @@ def embedding_groups(
             "root": np.concatenate([left, right]),
         })
 
-    found = stored(both.groupBy("label", "list", "part", "turn").applyInArrow(compare, "id long, links long, root long"), "vector-links")
+    # Dealt anew by all four, or else the joins above would leave every part of a long list to one task.
+    blocks = both.repartition("label", "list", "part", "turn").groupBy("label", "list", "part", "turn")
+    found = stored(blocks.applyInArrow(compare, "id long, links long, root long"), "vector-links")
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
     groups = components(found, "id", "root").withColumnRenamed("node", "id")
     classes = known.join(counts, "id", "left").join(groups, "id", "left").select(
