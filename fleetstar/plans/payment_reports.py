@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetstar.functions.columns import age_at
@@ -17,6 +17,7 @@ from fleetstar.operators.latest import paid_payments
 from fleetstar.plans import model
 from fleetstar.plans.common import as_sources, one_row
 from fleetstar.plans.sql import CAR_STORE, HISTORY, LATEST_PAYMENT, LATEST_RENTAL, PLACE, RENTAL_VERSION, with_ctes
+from fleetstar.plans.storage import workspace
 from fleetstar.sources.tables import Sources
 
 AS_OF = dt.date(2025, 12, 31)
@@ -113,6 +114,28 @@ def payment_per_rental(spark: SparkSession, source: str | Sources) -> DataFrame:
     )
 
 
+def load_fact_payment_installments(spark: SparkSession, source: str | Sources) -> DataFrame:
+    """Write the instalment fact and read it back: each dated payment of a known rental in sequence.
+
+    ``paid_so_far`` adds up to this instalment; ``remaining`` is what the rental's
+    rate leaves then, negative when overpaid.
+    """
+    src = as_sources(spark, source)
+    rent = model.rentals(src).select("rental_id", "rental_rate")
+    order = Window.partitionBy("rental_id").orderBy("payment_date", "payment_id")
+    paid = F.coalesce(F.sum("amount").over(order.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0)).cast("decimal(22,2)")
+    rows = _paid_of_rentals(src, rent).join(rent, "rental_id").select(
+        "payment_id", "rental_id",
+        F.row_number().over(order).alias("installment_no"),
+        F.count(F.lit(1)).over(Window.partitionBy("rental_id")).cast("int").alias("installments"),
+        "payment_date", "amount", paid.alias("paid_so_far"),
+        (F.col("rental_rate") - paid).cast("decimal(23,2)").alias("remaining"),
+    )
+    path = f"{workspace(spark, 'fact_payment_installments')}/fact"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def payment_balance(spark: SparkSession, source: str | Sources, as_of: dt.date = AS_OF) -> DataFrame:
     """Totals of rental amounts and payments: outstanding, unpaid, overdue and overpaid rentals."""
     src = as_sources(spark, source)
@@ -182,3 +205,13 @@ SELECT CAST(sum(rental_rate) AS DECIMAL(22,2)) AS rental_total, CAST(sum(paid) A
        count(*) FILTER (WHERE NOT any_paid AND payment_deadline < DATE '2025-12-31') AS overdue_unpaid,
        count(*) FILTER (WHERE paid > rental_rate) AS overpaid_rentals
 FROM j"""
+
+LOAD_FACT_PAYMENT_INSTALLMENTS_SQL = with_ctes(LATEST_RENTAL, LATEST_PAYMENT) + """
+, p AS (SELECT lp.*, lr.rental_rate,
+          coalesce(sum(amount) OVER (PARTITION BY lp.rental_id ORDER BY lp.payment_date, lp.payment_id ROWS UNBOUNDED PRECEDING), 0) AS paid
+        FROM lp JOIN lr ON lp.rental_id = lr.rental_id WHERE lp.payment_date IS NOT NULL)
+SELECT payment_id, rental_id,
+       CAST(row_number() OVER (PARTITION BY rental_id ORDER BY payment_date, payment_id) AS INTEGER) AS installment_no,
+       CAST(count(*) OVER (PARTITION BY rental_id) AS INTEGER) AS installments, payment_date, amount,
+       CAST(paid AS DECIMAL(22,2)) AS paid_so_far, CAST(rental_rate - paid AS DECIMAL(23,2)) AS remaining
+FROM p"""

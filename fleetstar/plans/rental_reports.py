@@ -286,6 +286,34 @@ def customer_segments(spark: SparkSession, source: str | Sources) -> DataFrame:
     return out.withColumn("segment", segment)
 
 
+def double_bookings(spark: SparkSession, source: str | Sources) -> DataFrame:
+    """Rentals that began while the same car was still out, or its return was never recorded.
+
+    ``clashes`` counts the earlier rentals of the car that were not back by the
+    pick-up: those begun before, less those returned by that day.  Both counts
+    run along the car's calendar, so no rental is paired with another.
+    ``free_from`` is when the last of them came back, null while one is open.
+    """
+    rent = model.rentals(as_sources(spark, source)).select("rental_id", "inventory_id", "rental_date", "return_date")
+    rent = rent.where("rental_date IS NOT NULL AND inventory_id IS NOT NULL AND (return_date IS NULL OR return_date >= rental_date)")
+    car = Window.partitionBy("inventory_id")
+    begun = car.orderBy("rental_date", "rental_id").rowsBetween(Window.unboundedPreceding, -1)
+    # A rental back on its own day is returned by then, but only those of smaller id came earlier.
+    same_day = Window.partitionBy("inventory_id", "rental_date").orderBy(F.desc("rental_id")).rowsBetween(Window.unboundedPreceding, 0)
+    starts = rent.select(
+        "*", F.count(F.lit(1)).over(begun).alias("earlier"), F.max("return_date").over(begun).alias("last_return"),
+        F.count(F.when(F.col("return_date").isNull(), 1)).over(begun).alias("open"),
+        F.count(F.when(F.col("return_date") == F.col("rental_date"), 1)).over(same_day).alias("not_earlier"),
+        F.col("rental_date").alias("day"), F.lit(1).alias("starts"),
+    )
+    ends = rent.where("return_date IS NOT NULL").select("inventory_id", F.col("return_date").alias("day"), F.lit(0).alias("starts"))
+    returned = F.count(F.when(F.col("starts") == 0, 1)).over(car.orderBy("day", "starts"))
+    rows = starts.unionByName(ends, allowMissingColumns=True).withColumn("returned", returned).where("starts = 1")
+    clashes = F.col("earlier") - (F.col("returned") - F.col("not_earlier"))
+    free_from = F.when(F.col("open") == 0, F.col("last_return"))
+    return rows.select("rental_id", "inventory_id", "rental_date", clashes.alias("clashes"), free_from.alias("free_from")).where("clashes > 0")
+
+
 def approx_distinct_renters_by_month(spark: SparkSession, source: str | Sources, log_entries: int = 14) -> DataFrame:
     """Distinct renting customers per month by theta sketch, with the exact number of rentals.
 
@@ -629,3 +657,11 @@ REVENUE_RECONCILE_SQL = _LR + """
 , p AS (SELECT CAST(sum(rental_rate) AS DECIMAL(22,2)) AS preaggregate_revenue FROM lr WHERE inventory_id IN (SELECT inventory_id FROM inventory))
 SELECT detail_revenue, preaggregate_revenue, CAST(detail_revenue - preaggregate_revenue AS DECIMAL(23,2)) AS difference,
        detail_revenue - preaggregate_revenue = 0 AS agree, unmatched_rentals FROM d, p"""
+
+DOUBLE_BOOKINGS_SQL = with_ctes(LATEST_RENTAL) + """
+, r AS (SELECT * FROM lr WHERE rental_date IS NOT NULL AND inventory_id IS NOT NULL AND (return_date IS NULL OR return_date >= rental_date))
+SELECT r.rental_id, r.inventory_id, r.rental_date, count(*) AS clashes,
+       CASE WHEN count(e.return_date) = count(*) THEN max(e.return_date) END AS free_from
+FROM r JOIN r e ON e.inventory_id = r.inventory_id AND (e.rental_date, e.rental_id) < (r.rental_date, r.rental_id)
+  AND (e.return_date IS NULL OR e.return_date > r.rental_date)
+GROUP BY 1, 2, 3"""
