@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetstar.functions.columns import (
@@ -39,21 +39,31 @@ def _duration():
     return days_between("return_date", "rental_date")
 
 
+def _per_car(src: Sources) -> DataFrame:
+    """Rentals and their rates per car, so that joins meet one row per car."""
+    return model.rentals(src).groupBy("inventory_id").agg(F.count(F.lit(1)).alias("rentals"), F.sum("rental_rate").alias("rental_rate"))
+
+
+def _totals() -> tuple[Column, Column]:
+    """Rentals and revenue of rows that hold these sums already."""
+    return F.sum("rentals").alias("rentals"), _revenue()
+
+
 def rentals_by_store_city(spark: SparkSession, source: str | Sources) -> DataFrame:
     """Rentals and revenue by the (normalised) city and country of the car's home store."""
     src = as_sources(spark, source)
-    rent = model.rental_store_city(src, model.rentals(src).select("rental_id", "inventory_id", "rental_rate"))
+    rent = model.rental_store_city(src, _per_car(src))
     return rent.groupBy(norm_text("city").alias("city"), norm_text("country").alias("country")).agg(
-        F.count(F.lit(1)).alias("rentals"), _revenue()
+        *_totals()
     )
 
 
 def rentals_by_producer(spark: SparkSession, source: str | Sources) -> DataFrame:
     """Rentals, revenue and distinct cars rented per normalised car producer."""
     src = as_sources(spark, source)
-    rent = model.rental_cars(src, model.rentals(src).select("rental_id", "inventory_id", "rental_rate"))
+    rent = model.rental_cars(src, _per_car(src))
     return rent.groupBy(norm_text("producer").alias("producer")).agg(
-        F.count(F.lit(1)).alias("rentals"), _revenue(), F.count_distinct("inventory_id").alias("cars")
+        *_totals(), F.count("inventory_id").alias("cars")
     )
 
 
@@ -123,9 +133,9 @@ def revenue_yoy(spark: SparkSession, source: str | Sources) -> DataFrame:
 def revenue_by_store(spark: SparkSession, source: str | Sources) -> DataFrame:
     """Rentals, revenue and distinct cars per home store (null when unknown)."""
     src = as_sources(spark, source)
-    rent = model.rental_stores(src, model.rentals(src).select("rental_id", "inventory_id", "rental_rate"))
+    rent = model.rental_stores(src, _per_car(src))
     return rent.groupBy("store_id").agg(
-        F.count(F.lit(1)).alias("rentals"), _revenue(), F.count_distinct("inventory_id").alias("cars")
+        *_totals(), F.count("inventory_id").alias("cars")
     )
 
 
@@ -147,14 +157,12 @@ def rental_trend(spark: SparkSession, source: str | Sources) -> DataFrame:
     """Rentals and revenue by month with quarter, year and grand-total subtotals."""
     src = as_sources(spark, source)
     rent = model.rentals(src).where(F.col("rental_date").isNotNull())
-    rent = rent.select(
-        F.year("rental_date").alias("year"),
-        F.quarter("rental_date").alias("quarter"),
-        F.month("rental_date").alias("month"),
-        "rental_rate",
-    )
-    out = rent.rollup("year", "quarter", "month").agg(
-        F.grouping_id().alias("_g"), F.count(F.lit(1)).alias("rentals"), _revenue()
+    # Subtotals are made of months, not of single rentals.
+    months = rent.groupBy(
+        F.year("rental_date").alias("year"), F.quarter("rental_date").alias("quarter"), F.month("rental_date").alias("month")
+    ).agg(F.count(F.lit(1)).alias("rentals"), F.sum("rental_rate").alias("rental_rate"))
+    out = months.rollup("year", "quarter", "month").agg(
+        F.grouping_id().alias("_g"), *_totals()
     )
     level = (
         F.when(F.col("_g") == 0, "month").when(F.col("_g") == 1, "quarter").when(F.col("_g") == 3, "year").otherwise("total")
@@ -165,9 +173,9 @@ def rental_trend(spark: SparkSession, source: str | Sources) -> DataFrame:
 def geo_rollup(spark: SparkSession, source: str | Sources) -> DataFrame:
     """Rentals and revenue drilled country -> city -> home store, with subtotals."""
     src = as_sources(spark, source)
-    rent = model.rental_store_city(src, model.rentals(src).select("rental_id", "inventory_id", "rental_rate"))
+    rent = model.rental_store_city(src, _per_car(src))
     out = rent.rollup("country", "city", "store_id").agg(
-        F.grouping_id().alias("_g"), F.count(F.lit(1)).alias("rentals"), _revenue()
+        F.grouping_id().alias("_g"), *_totals()
     )
     level = (
         F.when(F.col("_g") == 0, "store").when(F.col("_g") == 1, "city").when(F.col("_g") == 3, "country").otherwise("total")
