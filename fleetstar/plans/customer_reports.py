@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetstar.functions.columns import age_at, covid_period, norm_text
+from fleetstar.operators.latest import latest_renters
 from fleetstar.plans import model
 from fleetstar.plans.common import as_sources
 from fleetstar.plans.sql import HISTORY, LATEST_RENTAL, LATEST_RENTER, PLACE, RENTAL_VERSION, norm, with_ctes
@@ -19,8 +20,7 @@ AS_OF = dt.date(2025, 12, 31)
 
 def customer_age(spark: SparkSession, source: str | Sources, as_of: dt.date = AS_OF) -> DataFrame:
     """Customers per age (current row of each customer; null age kept)."""
-    src = as_sources(spark, source)
-    cur = model.current_customers(src)
+    cur = latest_renters(as_sources(spark, source)["renter"])
     return cur.groupBy(age_at("birth_date", as_of).alias("age")).agg(F.count(F.lit(1)).alias("customers"))
 
 

@@ -403,10 +403,17 @@ def _with_period(df: DataFrame) -> DataFrame:
     return df.withColumn("period", covid_period("rental_date"))
 
 
-def _period_counts():
-    return [
-        F.count(F.when(F.col("period") == p, 1)).alias(f"{p}_rentals") for p in ("pre_covid", "covid", "post_covid")
-    ]
+PERIOD_COUNTS = {p: f"{p}_rentals" for p in ("pre_covid", "covid", "post_covid")}
+
+
+def _periods_per_car(src: Sources) -> DataFrame:
+    """Rentals of each car in each pandemic period, so that joins meet one row per car."""
+    rent = _with_period(model.rentals(src).select("rental_id", "inventory_id", "rental_date")).where(F.col("period").isNotNull())
+    return rent.groupBy("inventory_id").agg(*[F.count(F.when(F.col("period") == p, 1)).alias(c) for p, c in PERIOD_COUNTS.items()])
+
+
+def _period_sums() -> list[Column]:
+    return [F.sum(c).alias(c) for c in PERIOD_COUNTS.values()]
 
 
 def covid_rentals(spark: SparkSession, source: str | Sources) -> DataFrame:
@@ -430,17 +437,17 @@ def covid_rentals(spark: SparkSession, source: str | Sources) -> DataFrame:
 def covid_by_producer(spark: SparkSession, source: str | Sources) -> DataFrame:
     """Rentals per normalised producer in each pandemic period."""
     src = as_sources(spark, source)
-    rent = _with_period(model.rentals(src).select("rental_id", "inventory_id", "rental_date")).where(F.col("period").isNotNull())
+    rent = _periods_per_car(src)
     rent = model.rental_cars(src, rent)
-    return rent.groupBy(norm_text("producer").alias("producer")).agg(*_period_counts())
+    return rent.groupBy(norm_text("producer").alias("producer")).agg(*_period_sums())
 
 
 def covid_by_city(spark: SparkSession, source: str | Sources) -> DataFrame:
     """Rentals per normalised home-store city and country in each pandemic period."""
     src = as_sources(spark, source)
-    rent = _with_period(model.rentals(src).select("rental_id", "inventory_id", "rental_date")).where(F.col("period").isNotNull())
+    rent = _periods_per_car(src)
     rent = model.rental_store_city(src, rent)
-    return rent.groupBy(norm_text("city").alias("city"), norm_text("country").alias("country")).agg(*_period_counts())
+    return rent.groupBy(norm_text("city").alias("city"), norm_text("country").alias("country")).agg(*_period_sums())
 
 
 def covid_customers(spark: SparkSession, source: str | Sources) -> DataFrame:
