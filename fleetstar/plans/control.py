@@ -9,9 +9,11 @@ predicate and every row is judged against the same value.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetstar.functions.columns import ts_literal
@@ -41,25 +43,27 @@ WATERMARK_PAIRS: tuple[tuple[str, str], ...] = (
 )
 
 
-def change_stamp(table: str) -> F.Column:
-    """The change timestamp a source row is judged by."""
-    if table == "rental":
-        return F.greatest("create_date", "technical_timestamp")
-    return F.col("last_update")
+def change_stamp(df: DataFrame) -> Column:
+    """When a row last changed: the latest of its change stamps, nulls ignored.
+
+    A row without ``last_update`` (never edited) counts from its ``create_date``.
+    """
+    stamps = [c for c in ("create_date", "technical_timestamp", "last_update") if c in df.columns]
+    return F.greatest(*stamps) if len(stamps) > 1 else F.col(stamps[0])
 
 
-def changed_since(df: DataFrame, table: str, watermark: dt.datetime) -> DataFrame:
-    """Rows of ``table`` changed strictly after ``watermark``."""
+def changed_since(df: DataFrame, watermark: dt.datetime) -> DataFrame:
+    """Rows of ``df`` with a change stamp strictly after ``watermark``."""
     wm = ts_literal(watermark)
-    if table == "rental":
-        return df.where((F.col("create_date") > wm) | (F.col("technical_timestamp") > wm))
-    return df.where(F.col("last_update") > wm)
+    later = [F.col(c) > wm for c in ("create_date", "technical_timestamp", "last_update") if c in df.columns]
+    # Plain comparisons joined by OR reach the scan.
+    return df.where(reduce(Column.__or__, later))
 
 
 def incremental_scan(spark: SparkSession, source: str | Sources, watermark: dt.datetime = WATERMARK) -> DataFrame:
     """Rental extract rows created or re-extracted after ``watermark``."""
     src = as_sources(spark, source)
-    return changed_since(src["rental"], "rental", watermark)
+    return changed_since(src["rental"], watermark)
 
 
 def latest_rentals(spark: SparkSession, source: str | Sources) -> DataFrame:
@@ -95,14 +99,15 @@ def surrogate_keys(spark: SparkSession, source: str | Sources, watermark: dt.dat
     return batch1.unionByName(batch2).select("customer_id", "customer_key", F.col("batch").cast("int"))
 
 
-def watermarks(src: Sources, previous: dt.datetime = WATERMARK) -> DataFrame:
-    """Next high-water mark per (target, source) after reading rows newer than ``previous``."""
+def watermarks(src: Sources, previous: dt.datetime | Mapping[tuple[str, str], dt.datetime] = WATERMARK) -> DataFrame:
+    """Next high-water mark per (target, source) after reading the rows newer than its previous one."""
     parts = []
     for target, table in WATERMARK_PAIRS:
-        df = changed_since(src[table], table, previous)
+        mark = previous[target, table] if isinstance(previous, Mapping) else previous
+        df = changed_since(src[table], mark)
         first = SCHEMAS[table].fieldNames()[0]
         agg = df.agg(
-            F.max(change_stamp(table)).alias("_ts"),
+            F.max(change_stamp(df)).alias("_ts"),
             F.max(first).cast("bigint").alias("last_id"),
             F.count(F.lit(1)).alias("records_processed"),
         )
@@ -110,16 +115,13 @@ def watermarks(src: Sources, previous: dt.datetime = WATERMARK) -> DataFrame:
             agg.select(
                 F.lit(target).alias("target_table"),
                 F.lit(table).alias("source_table"),
-                F.coalesce(F.col("_ts"), ts_literal(previous)).alias("last_timestamp"),
+                F.coalesce(F.col("_ts"), ts_literal(mark)).alias("last_timestamp"),
                 "last_id",
                 "records_processed",
                 F.lit("SUCCESS").alias("status"),
             )
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
 def merge_watermarks(stored: DataFrame | None, fresh: DataFrame) -> DataFrame:
@@ -134,7 +136,7 @@ def update_watermarks(spark: SparkSession, source: str | Sources, previous: dt.d
     return watermarks(as_sources(spark, source), previous)
 
 
-def accepted_condition(table: str) -> F.Column:
+def accepted_condition(table: str) -> Column:
     cond = F.lit(True)
     for c in FILLED[table]:
         cond = cond & F.col(c).isNotNull()
@@ -196,11 +198,13 @@ WITH f AS (SELECT customer_id, CASE WHEN min(create_date) <= TIMESTAMP '2022-07-
            FROM renter WHERE customer_id IS NOT NULL GROUP BY 1)
 SELECT customer_id, row_number() OVER (ORDER BY batch, customer_id) AS customer_key, batch::INT AS batch FROM f"""
 
-UPDATE_WATERMARKS_SQL = " UNION ALL ".join(
-    f"""SELECT '{target}' AS target_table, '{table}' AS source_table,
-       coalesce(max({'greatest(create_date, technical_timestamp)' if table == 'rental' else 'last_update'}),
-                TIMESTAMP '2022-07-01 00:00:00') AS last_timestamp,
-       max({SCHEMAS[table].fieldNames()[0]}) AS last_id, count(*) AS records_processed, 'SUCCESS' AS status
-FROM {table} WHERE {'create_date > TIMESTAMP ' + "'2022-07-01 00:00:00' OR technical_timestamp > TIMESTAMP '2022-07-01 00:00:00'" if table == 'rental' else "last_update > TIMESTAMP '2022-07-01 00:00:00'"}"""
-    for target, table in WATERMARK_PAIRS
-)
+
+
+def _mark_sql(target: str, table: str) -> str:
+    stamps = [c for c in ("create_date", "technical_timestamp", "last_update") if c in SCHEMAS[table].fieldNames()]
+    return f"""SELECT '{target}' AS target_table, '{table}' AS source_table, coalesce(max(ts), TIMESTAMP '2022-07-01 00:00:00') AS last_timestamp,
+       max(id) AS last_id, count(*) AS records_processed, 'SUCCESS' AS status
+FROM (SELECT {SCHEMAS[table].fieldNames()[0]} AS id, greatest({', '.join(stamps)}) AS ts FROM {table}) WHERE ts > TIMESTAMP '2022-07-01 00:00:00'"""
+
+
+UPDATE_WATERMARKS_SQL = " UNION ALL ".join(_mark_sql(*pair) for pair in WATERMARK_PAIRS)

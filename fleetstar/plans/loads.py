@@ -88,9 +88,9 @@ def store_rows(src: Sources) -> DataFrame:
     )
 
 
-def build_dim_store(src: Sources, stored: DataFrame | None = None) -> DataFrame:
+def build_dim_store(src: Sources, stored: DataFrame | None = None, *, newer_only: bool = True) -> DataFrame:
     """Type-1 store dimension denormalised with address, city and country."""
-    return upsert_type1(stored, store_rows(src), "store_id", "store_key", "last_update")
+    return upsert_type1(stored, store_rows(src), "store_id", "store_key", "last_update", newer_only=newer_only)
 
 
 def staff_rows(src: Sources) -> DataFrame:
@@ -139,9 +139,9 @@ def car_rows(src: Sources) -> DataFrame:
     )
 
 
-def build_dim_car(src: Sources, stored: DataFrame | None = None) -> DataFrame:
+def build_dim_car(src: Sources, stored: DataFrame | None = None, *, newer_only: bool = True) -> DataFrame:
     """Type-1 car dimension: physical cars with their catalogue model."""
-    return upsert_type1(stored, car_rows(src), "inventory_id", "car_key", "last_update", kept=("create_date",))
+    return upsert_type1(stored, car_rows(src), "inventory_id", "car_key", "last_update", newer_only=newer_only)
 
 
 CUSTOMER_COLUMNS = (
@@ -156,21 +156,21 @@ def build_dim_customer(src: Sources) -> DataFrame:
     return assign_keys(hist, ["customer_id", "version"], "customer_key").select(*CUSTOMER_COLUMNS)
 
 
-def build_dim_payment(src: Sources) -> DataFrame:
-    """Every current payment of a known rental with its deadline and lateness."""
+def payment_rows(src: Sources) -> DataFrame:
     pay = latest_payments(src["payment"]).select("payment_id", "rental_id", "customer_id", "amount", "payment_date")
     deadline = model.rentals(src).select("rental_id", F.col("payment_deadline"))
     out = pay.join(deadline, "rental_id", "inner")
     overdue = days_between("payment_date", "payment_deadline")
-    out = out.select(
+    return out.select(
         "payment_id", "rental_id", "customer_id", "amount", "payment_date", "payment_deadline",
         F.coalesce(overdue > 0, F.lit(False)).alias("is_late_payment"),
         overdue.alias("days_overdue"),
     )
-    return assign_keys(out, ["payment_id"], "payment_key").select(
-        "payment_key", "payment_id", "rental_id", "customer_id", "amount", "payment_date", "payment_deadline",
-        "is_late_payment", "days_overdue",
-    )
+
+
+def build_dim_payment(src: Sources, stored: DataFrame | None = None) -> DataFrame:
+    """Every current payment of a known rental with its deadline and lateness."""
+    return upsert_type1(stored, payment_rows(src), "payment_id", "payment_key", "payment_date", newer_only=False)
 
 
 # ---------------------------------------------------------------- bridges and groups
@@ -331,11 +331,15 @@ def late_returns(rental: DataFrame, watermark: dt.datetime = WATERMARK) -> DataF
     later = rental.where(
         (F.col("technical_timestamp") > ts_literal(watermark)) & F.col("return_date").isNotNull()
     )
-    pick = later.groupBy("rental_id").agg(
+    return return_updates(later).join(open_at, "rental_id", "left_semi")
+
+
+def return_updates(rental: DataFrame) -> DataFrame:
+    """Per rental the return date that its latest returned row in ``rental`` brings."""
+    pick = rental.where(F.col("return_date").isNotNull()).groupBy("rental_id").agg(
         F.max(F.struct("technical_timestamp", "return_date", "rental_date")).alias("_r")
     )
-    out = pick.join(open_at, "rental_id", "left_semi")
-    return out.select(
+    return pick.select(
         "rental_id",
         F.col("_r.return_date").alias("return_date"),
         date_key("_r.return_date").alias("return_date_key"),
@@ -350,11 +354,15 @@ def late_payments(rental: DataFrame, payment: DataFrame, watermark: dt.datetime
     paid_before = payment.where((F.col("last_update") <= wm) & F.col("payment_date").isNotNull()).select("rental_id")
     unpaid = loaded.join(paid_before, "rental_id", "left_anti")
     # An undated correction doesn't hide the dated payment before it.
-    later = latest_payments(payment.where((F.col("last_update") > wm) & F.col("payment_date").isNotNull()))
-    agg = later.groupBy("rental_id").agg(
+    return payment_updates(payment.where(F.col("last_update") > wm)).join(unpaid, "rental_id", "left_semi")
+
+
+def payment_updates(payment: DataFrame) -> DataFrame:
+    """Per rental the last date and the sum of the dated payments in ``payment``."""
+    dated = latest_payments(payment.where(F.col("payment_date").isNotNull())).where(F.col("rental_id").isNotNull())
+    out = dated.groupBy("rental_id").agg(
         F.max("payment_date").alias("payment_date"), F.sum("amount").cast("decimal(22,2)").alias("payment_amount")
     )
-    out = agg.join(unpaid, "rental_id", "left_semi")
     return out.select("rental_id", "payment_date", "payment_amount", date_key("payment_date").alias("payment_date_key"))
 
 

@@ -17,6 +17,10 @@ most unreferenced folders, and starting it again with the same ``run_id``
 reuses every target written before the stop, rewrites the rest into fresh
 attempt folders and publishes all targets together with one commit row.
 Nothing is deleted: stale attempts are simply never referenced.
+
+An audit row lists all folders a target consists of.  A later run names the
+folders it leaves as they are again, so the rental fact, kept in one folder
+per rental year, is rewritten only in the years that change.
 """
 
 from __future__ import annotations
@@ -30,6 +34,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DoubleType,
     IntegerType,
@@ -55,7 +60,7 @@ AUDIT_SCHEMA = StructType(
         StructField("attempt", StringType()),
         StructField("target_table", StringType()),
         StructField("operation", StringType()),
-        StructField("path", StringType()),
+        StructField("paths", ArrayType(StringType())),
         StructField("rows_inserted", LongType()),
         StructField("rows_updated", LongType()),
         StructField("rows_deleted", LongType()),
@@ -77,14 +82,25 @@ COMMIT_SCHEMA = StructType(
 )
 
 
-class Interrupted(RuntimeError):
-    """Raised by a run told to stop part-way (used to exercise restarts)."""
+Builder = Callable[[Sources, Callable[[str], DataFrame]], DataFrame]
+Waves = list[list[tuple[str, str, Builder]]]
+
 
+@dataclass(frozen=True)
+class Outcome:
+    """What writing a target came to: its folders and the rows it gained, changed and refused."""
 
-Builder = Callable[[Sources, Callable[[str], DataFrame]], DataFrame]
+    paths: list[str]
+    inserted: int = 0
+    updated: int = 0
+    failed: int = 0
 
 
-def targets(spark: SparkSession) -> list[list[tuple[str, str, Builder]]]:
+#: (target, operation, action): the action writes below the folder it is given.
+Step = tuple[str, str, Callable[[str], Outcome]]
+
+
+def targets(spark: SparkSession) -> Waves:
     """Targets in dependency waves: (name, operation, builder of its rows).
 
     A builder gets the sources and a reader of targets written in earlier
@@ -148,103 +164,126 @@ class Warehouse:
     def append_audit(self, rows: list[tuple]) -> None:
         self.spark.createDataFrame(rows, AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.audit_path)
 
-    def written(self, run_id: str) -> dict[str, tuple[str, int]]:
-        """Targets of ``run_id`` already written: name -> (path, rows)."""
+    def written(self, run_id: str) -> dict[str, tuple[list[str], int]]:
+        """Targets of ``run_id`` already written: name -> (folders, rows inserted)."""
         done = (
             self.audit()
             .where((F.col("run_id") == run_id) & (F.col("status") == "SUCCESS"))
             .groupBy("target_table")
-            .agg(F.max(F.struct("end_time", "path", "rows_inserted")).alias("_last"))
+            .agg(F.max(F.struct("end_time", "paths", "rows_inserted")).alias("_last"))
             .collect()
         )
-        return {r["target_table"]: (r["_last"]["path"], r["_last"]["rows_inserted"]) for r in done}
+        return {r["target_table"]: (r["_last"]["paths"], r["_last"]["rows_inserted"]) for r in done}
 
     def is_committed(self, run_id: str) -> bool:
         return self.commits().where(F.col("run_id") == run_id).limit(1).count() > 0
 
-    def table(self, run_id: str, name: str) -> DataFrame:
-        path, _ = self.written(run_id)[name]
-        return self.spark.read.parquet(path)
+    def last_run(self) -> str:
+        """The run committed last; raises when none is."""
+        last = self.commits().agg(F.max(F.struct("committed_at", "run_id")).alias("_last")).first()["_last"]
+        if last is None:
+            raise LookupError(f"no run is committed in {self.root}")
+        return last["run_id"]
+
+    def commit(self, run_id: str) -> None:
+        """Publish all targets of ``run_id`` at once."""
+        row = self.spark.createDataFrame([(run_id, _now(), True)], COMMIT_SCHEMA)
+        row.coalesce(1).write.mode("append").parquet(self.commits_path)
+
+    def table(self, name: str, run_id: str | None = None) -> DataFrame:
+        """Target ``name`` as committed by ``run_id``, by default by the last run."""
+        run_id = run_id or self.last_run()
+        if not self.is_committed(run_id):
+            raise LookupError(f"run {run_id} is not committed")
+        return self.spark.read.parquet(*self.written(run_id)[name][0])
+
+    def load_wave(self, run_id: str, attempt: str, steps: list[Step], done: dict[str, tuple[list[str], int]]) -> None:
+        """Write the targets of one wave side by side, leaving out those in ``done``, and add them to it.
+
+        Every target gets an audit row, failed ones with their error, before
+        the first error is raised.
+        """
+
+        def load(step: Step) -> tuple[tuple, Exception | None]:
+            name, operation, action = step
+            start, result, error = _now(), Outcome([]), None
+            try:
+                result = action(f"{self.root}/runs/{run_id}/{name}-{attempt}")
+            except Exception as failure:
+                error = failure
+            end = _now()
+            status = "SUCCESS" if error is None else "FAILED"
+            return (run_id, attempt, name, operation, result.paths, result.inserted, result.updated, 0, result.failed,
+                    start, end, (end - start).total_seconds(), status, error and str(error)[:1000]), error
+
+        todo = [step for step in steps if step[0] not in done]
+        if not todo:
+            return
+        with ThreadPoolExecutor(max_workers=len(todo)) as pool:
+            loaded = list(pool.map(load, todo))
+        self.append_audit([row for row, _ in loaded])
+        for _, error in loaded:
+            if error is not None:
+                raise error
+        done.update({row[2]: (row[4], row[5]) for row, _ in loaded})
 
 
 def _now() -> dt.datetime:
-    return dt.datetime.now().replace(microsecond=0)
-
-
-def run_nightly(
-    spark: SparkSession,
-    source: str,
-    root: str,
-    run_id: str,
-    *,
-    stop_after: int | None = None,
-    stop_inside_write: bool = False,
-) -> DataFrame:
-    """Run (or resume) the nightly load ``run_id`` over the sources in ``source``.
-
-    ``stop_after`` interrupts the run after that many targets, optionally in
-    the middle of the next write (a partial folder that no audit row names).
-    Returns one row per published target with its row count.
+    return dt.datetime.now()
+
+
+def store(name: str, rows: DataFrame, path: str) -> list[str]:
+    """Write a target's rows below ``path`` and return its folders: one a year for the rental fact."""
+    if name != "fact_rental":
+        rows.write.mode("errorifexists").parquet(path)
+        return [path]
+    write_fact_by_year(rows, path)
+    schema = StructType([*rows.schema, StructField("rental_year", IntegerType())])
+    years = rows.sparkSession.read.schema(schema).parquet(path).select("rental_year").distinct().collect()
+    if not years:
+        # A file without rows still tells readers the columns.
+        rows.limit(0).write.parquet(f"{path}/empty")
+        return [f"{path}/empty"]
+    return [f"{path}/rental_year={'__HIVE_DEFAULT_PARTITION__' if y is None else y}" for (y,) in years]
+
+
+def run_nightly(spark: SparkSession, source: str, root: str, run_id: str, waves: Waves | None = None) -> DataFrame:
+    """Run (or resume) the full load ``run_id`` over the sources in ``source``.
+
+    ``waves`` are the targets to load, by default all.  Returns one row per
+    published target with its row count.
     """
     wh = Warehouse(spark, root)
     if wh.is_committed(run_id):
         return run_targets(wh, run_id)
     attempt = uuid.uuid4().hex[:8]
     done = wh.written(run_id)
-    start = _now()
-    if "landing" not in done:
-        landing = f"{root}/runs/{run_id}/landing-{attempt}"
-        counts = control.land_sources(spark, source, landing).collect()
-        failed = sum(r["rows_quarantined"] for r in counts)
-        accepted = sum(r["rows_accepted"] for r in counts)
-        end = _now()
-        wh.append_audit(
-            [(run_id, attempt, "landing", "LAND", landing, accepted, 0, 0, failed, start, end,
-              (end - start).total_seconds(), "SUCCESS", None)]
-        )
-        done["landing"] = (landing, accepted)
-    src = Sources(spark, f"{done['landing'][0]}/accepted")
+
+    def land(path: str) -> Outcome:
+        counts = control.land_sources(spark, source, path).collect()
+        return Outcome([path], sum(r["rows_accepted"] for r in counts), 0, sum(r["rows_quarantined"] for r in counts))
+
+    wh.load_wave(run_id, attempt, [("landing", "LAND", land)], done)
+    src = Sources(spark, f"{done['landing'][0][0]}/accepted")
 
     def table(name: str) -> DataFrame:
-        return spark.read.parquet(done[name][0])
-
-    def write(name: str, operation: str, build: Builder) -> tuple:
-        t0 = _now()
-        path = f"{root}/runs/{run_id}/{name}-{attempt}"
-        build(src, table).write.mode("errorifexists").parquet(path)
-        rows = spark.read.parquet(path).count()
-        t1 = _now()
-        return (run_id, attempt, name, operation, path, rows, 0, 0, 0, t0, t1, (t1 - t0).total_seconds(), "SUCCESS", None)
-
-    written = 0
-    for wave in targets(spark):
-        todo = [t for t in wave if t[0] not in done]
-        if stop_after is not None and written + len(todo) > stop_after:
-            # Interrupt inside this wave: write the allowed targets, leave one partial folder.
-            allowed, rest = todo[: max(stop_after - written, 0)], todo[max(stop_after - written, 0):]
-            rows = [write(*t) for t in allowed]
-            if stop_inside_write and rest:
-                name, _, build = rest[0]
-                build(src, table).limit(1).write.parquet(f"{root}/runs/{run_id}/{name}-{attempt}-partial")
-            failed = [(run_id, attempt, t[0], t[1], None, 0, 0, 0, 0, _now(), _now(), 0.0, "FAILED", "interrupted")
-                      for t in rest]
-            wh.append_audit(rows + failed)
-            raise Interrupted(f"run {run_id} stopped after {stop_after} targets")
-        with ThreadPoolExecutor(max_workers=max(len(todo), 1)) as pool:
-            rows = list(pool.map(lambda t: write(*t), todo))
-        if rows:
-            wh.append_audit(rows)
-        for r in rows:
-            done[r[2]] = (r[4], r[5])
-        written += len(todo)
-    spark.createDataFrame([(run_id, _now(), True)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
-        wh.commits_path
-    )
+        return spark.read.parquet(*done[name][0])
+
+    def step(name: str, operation: str, build: Builder) -> Step:
+        def write(path: str) -> Outcome:
+            paths = store(name, build(src, table), path)
+            return Outcome(paths, spark.read.parquet(*paths).count())
+
+        return name, operation, write
+
+    for wave in waves or targets(spark):
+        wh.load_wave(run_id, attempt, [step(*target) for target in wave], done)
+    wh.commit(run_id)
     return run_targets(wh, run_id)
 
 
 def run_targets(wh: Warehouse, run_id: str) -> DataFrame:
-    """(target_table, rows) of the published targets of a run, from its audit rows."""
+    """(target_table, rows) of the published targets of a full load, from its audit rows."""
     done = wh.written(run_id)
     rows = [(name, int(done[name][1])) for name in PUBLISHED if name in done]
     return wh.spark.createDataFrame(rows, "target_table string, rows bigint")
@@ -255,24 +294,29 @@ def nightly_warehouse_load(spark: SparkSession, source: str) -> DataFrame:
     return run_nightly(spark, source, workspace(spark, "warehouse"), "run-1")
 
 
-def resume_interrupted_load(spark: SparkSession, source: str, stop_after: int = 8) -> DataFrame:
-    """Stop a nightly run inside a write, start it again, and report the final targets."""
-    root = workspace(spark, "warehouse")
+def _run_with_a_stop(spark: SparkSession, source: str, root: str) -> DataFrame:
+    """A nightly run that loses its rental fact on the first attempt and is started again."""
+
+    def stop(src: Sources, table: Callable[[str], DataFrame]) -> DataFrame:
+        raise InterruptedError("stopped while loading the rental fact")
+
+    waves = [[(name, op, stop if name == "fact_rental" else build) for name, op, build in wave] for wave in targets(spark)]
     try:
-        run_nightly(spark, source, root, "run-1", stop_after=stop_after, stop_inside_write=True)
-    except Interrupted:
+        run_nightly(spark, source, root, "run-1", waves)
+    except InterruptedError:
         pass
     return run_nightly(spark, source, root, "run-1")
 
 
+def resume_interrupted_load(spark: SparkSession, source: str) -> DataFrame:
+    """Stop a nightly run part-way, start it again, and report the final targets."""
+    return _run_with_a_stop(spark, source, workspace(spark, "warehouse"))
+
+
 def write_audit_log(spark: SparkSession, source: str) -> DataFrame:
     """The audit rows of an interrupted and resumed nightly run."""
     root = workspace(spark, "warehouse")
-    try:
-        run_nightly(spark, source, root, "run-1", stop_after=8)
-    except Interrupted:
-        pass
-    run_nightly(spark, source, root, "run-1")
+    _run_with_a_stop(spark, source, root)
     return Warehouse(spark, root).audit()
 
 
@@ -371,24 +415,15 @@ def batch_sources(src: Sources, watermark: dt.datetime) -> Sources:
     wm = ts_literal(watermark)
     cut = {}
     for table in CHANGE_COLUMNS:
-        cut[table] = src[table].where(row_stamp(src[table]) <= wm)
+        cut[table] = src[table].where(control.change_stamp(src[table]) <= wm)
     return src.with_tables(**cut)
 
 
-def row_stamp(df: DataFrame) -> F.Column:
-    """When a row last changed: the latest of its change stamps, nulls ignored.
-
-    A row without ``last_update`` (never edited) counts from its ``create_date``.
-    """
-    stamps = [c for c in ("create_date", "technical_timestamp", "last_update") if c in df.columns]
-    return F.greatest(*stamps) if len(stamps) > 1 else F.col(stamps[0])
-
-
 def incremental_fact(src: Sources, watermark: dt.datetime) -> DataFrame:
     """The rental fact after a load at ``watermark`` followed by a load of the later rows."""
     first = batch_sources(src, watermark)
     fact1 = loads.fact_rows(src, loads.loaded_at(src["rental"], watermark), first["payment"])
-    later = control.changed_since(src["rental"], "rental", watermark)
+    later = control.changed_since(src["rental"], watermark)
     fresh_ids = later.select("rental_id").distinct().join(fact1.select("rental_id"), "rental_id", "left_anti")
     fresh = loads.fact_rows(src, loads.latest_rentals(src["rental"].join(fresh_ids, "rental_id", "left_semi")), src["payment"])
     fact = loads.apply_late_returns(fact1, loads.late_returns(src["rental"], watermark))
@@ -442,23 +477,23 @@ def full_reload_equivalence(spark: SparkSession, source: str | Sources, watermar
     for name, build, rows, key in dims:
         stored = build(first)
         incoming = rows(src)
-        later = incoming.where(row_stamp(incoming) > wm)
+        later = incoming.where(control.change_stamp(incoming) > wm)
         key_col = {"dim_eq": "equipment_id", "dim_store": "store_id", "dim_car": "inventory_id"}[name]
-        kept = ("create_date",) if name in ("dim_eq", "dim_car") else ()
+        kept = ("create_date",) if name == "dim_eq" else ()
         inc = upsert_type1(stored, later, key_col, key, "last_update", kept=kept)
         parts.append(_difference(name, build(src), inc, ignore=(key,)))
     # Staff and customers carry city and country of their address: an address edited after the
     # watermark re-derives their rows even when their own stamp is older.
-    moved = src["address"].where(row_stamp(src["address"]) > wm).select("address_id")
+    moved = src["address"].where(control.change_stamp(src["address"]) > wm).select("address_id")
     staff = src["staff"]
-    staff_later = staff.where(row_stamp(staff) > wm).unionByName(staff.join(moved, "address_id", "left_semi")).distinct()
+    staff_later = staff.where(control.change_stamp(staff) > wm).unionByName(staff.join(moved, "address_id", "left_semi")).distinct()
     staff1 = loads.build_dim_staff(first)
     staff_inc = loads.build_dim_staff(src.with_tables(staff=staff_later), staff1, newer_only=False)
     parts.append(_difference("dim_staff", loads.build_dim_staff(src), staff_inc, ignore=("staff_key", "manager_staff_key")))
     hist1 = loads.build_dim_customer(first).drop("customer_key")
     renter = src["renter"]
     touched = (
-        renter.where(row_stamp(renter) > wm).select("customer_id")
+        renter.where(control.change_stamp(renter) > wm).select("customer_id")
         .unionByName(renter.join(moved, "address_id", "left_semi").select("customer_id"))
         .distinct()
     )
@@ -473,7 +508,6 @@ def full_reload_equivalence(spark: SparkSession, source: str | Sources, watermar
 
 
 __all__ = [
-    "Interrupted",
     "Warehouse",
     "run_nightly",
     "nightly_warehouse_load",
