@@ -6,20 +6,23 @@ A job ``name`` has reference SQL when its module defines ``<NAME>_SQL``.
 from __future__ import annotations
 
 from fleetstar.plans import (
+    calendar_reports,
     control,
     customer_reports,
     equipment_reports,
+    fleet_reports,
     loads,
     payment_reports,
     quality,
     rental_reports,
     service_reports,
+    serving,
     staff_reports,
 )
 
 MODULES = (
-    control, customer_reports, equipment_reports, loads, payment_reports, quality, rental_reports,
-    service_reports, staff_reports,
+    calendar_reports, control, customer_reports, equipment_reports, fleet_reports, loads, payment_reports, quality,
+    rental_reports, service_reports, serving, staff_reports,
 )
 
 

@@ -45,20 +45,25 @@ def read_source(
     *,
     validate: bool = False,
     jdbc: dict[str, str] | None = None,
+    conditions: list[str] | None = None,
 ) -> DataFrame:
     """Read source table ``name`` with its declared schema.
 
     With ``jdbc`` (url, user, password, ... and optionally partitionColumn,
     lowerBound, upperBound, numPartitions) the table is read from the
     operational database in parallel slices; zoneless datetimes stay
-    ``timestamp_ntz``.  Otherwise ``base`` is a folder of ``<name>.parquet``.
+    ``timestamp_ntz``.  ``conditions`` (one per slice, see
+    ``fleetstar.plans.slices``) give every slice a reader of its own.  Otherwise ``base`` is a folder of ``<name>.parquet``.
     With ``validate`` the file footer is checked against the declaration first.
     """
     schema = SCHEMAS[name]
     if jdbc is not None:
-        reader = spark.read.format("jdbc").options(**jdbc).option("dbtable", name)
-        reader = reader.option("preferTimestampNTZ", "true")
-        df = reader.load()
+        options = jdbc | {"preferTimestampNTZ": "true"}
+        if conditions:
+            url = options.pop("url")
+            df = spark.read.jdbc(url, name, predicates=conditions, properties=options)
+        else:
+            df = spark.read.format("jdbc").options(**options).option("dbtable", name).load()
         validate_schema(df.schema, schema, name)
         return df.select(*schema.fieldNames())
     path = table_path(base, name)
