@@ -73,10 +73,15 @@ def test_nightly_run_resume_and_rerun(spark, sf0001):
     src = as_sources(spark, sf0001)
     assert full["fact_rental"] == latest_rentals(src["rental"]).count()
     assert full["dim_customer"] == loads.build_dim_customer(src).count()
-    # Interrupt a second warehouse inside a write, then start again.
+    # A second warehouse loses its rental fact on the first attempt, then starts again.
     other = fresh_folder()
-    with pytest.raises(warehouse.Interrupted):
-        warehouse.run_nightly(spark, sf0001, other, "a", stop_after=9, stop_inside_write=True)
+
+    def stop(src, table):
+        raise InterruptedError
+
+    waves = [[(n, op, stop if n == "fact_rental" else build) for n, op, build in wave] for wave in warehouse.targets(spark)]
+    with pytest.raises(InterruptedError):
+        warehouse.run_nightly(spark, sf0001, other, "a", waves)
     wh = warehouse.Warehouse(spark, other)
     assert not wh.is_committed("a")
     resumed = {r["target_table"]: r["rows"] for r in warehouse.run_nightly(spark, sf0001, other, "a").collect()}
@@ -88,8 +93,8 @@ def test_nightly_run_resume_and_rerun(spark, sf0001):
     assert per.where(F.col("count") != 1).count() == 0
     # Same content in both warehouses, and a run already committed changes nothing.
     for name in ("fact_rental", "dim_customer", "bridge_staff_hierarchy"):
-        a = warehouse.Warehouse(spark, root).table("a", name)
-        b = wh.table("a", name)
+        a = warehouse.Warehouse(spark, root).table(name, "a")
+        b = wh.table(name, "a")
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     again = {r["target_table"]: r["rows"] for r in warehouse.run_nightly(spark, sf0001, other, "a").collect()}
     assert again == full
