@@ -102,7 +102,7 @@ def surrogate_keys(spark: SparkSession, source: str | Sources, watermark: dt.dat
 def watermarks(src: Sources, previous: dt.datetime | Mapping[tuple[str, str], dt.datetime] = WATERMARK) -> DataFrame:
     """Next high-water mark per (target, source) after reading the rows newer than its previous one."""
     parts = []
-    for target, table in WATERMARK_PAIRS:
+    for target, table in previous if isinstance(previous, Mapping) else WATERMARK_PAIRS:
         mark = previous[target, table] if isinstance(previous, Mapping) else previous
         df = changed_since(src[table], mark)
         first = SCHEMAS[table].fieldNames()[0]
@@ -132,10 +132,6 @@ def merge_watermarks(stored: DataFrame | None, fresh: DataFrame) -> DataFrame:
     return keep.unionByName(fresh)
 
 
-def update_watermarks(spark: SparkSession, source: str | Sources, previous: dt.datetime = WATERMARK) -> DataFrame:
-    return watermarks(as_sources(spark, source), previous)
-
-
 def accepted_condition(table: str) -> Column:
     cond = F.lit(True)
     for c in FILLED[table]:

@@ -26,7 +26,6 @@ from fleetstar.operators.latest import latest_payments, latest_rentals, paid_pay
 from fleetstar.operators.sets import member_sets, number_sets
 from fleetstar.operators.upsert import upsert_type1
 from fleetstar.plans import model
-from fleetstar.plans.common import as_sources
 from fleetstar.plans.sql import HISTORY, LATEST_PAYMENT, LATEST_RENTAL, PLACE, RENTAL_VERSION, with_ctes
 from fleetstar.sources.tables import Sources
 
@@ -398,66 +397,6 @@ def apply_late_payments(fact: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- query entry points
-
-
-def load_dim_equipment(spark: SparkSession, source: str | Sources) -> DataFrame:
-    return build_dim_equipment(as_sources(spark, source))
-
-
-def load_dim_store(spark: SparkSession, source: str | Sources) -> DataFrame:
-    return build_dim_store(as_sources(spark, source))
-
-
-def load_dim_staff(spark: SparkSession, source: str | Sources) -> DataFrame:
-    return build_dim_staff(as_sources(spark, source))
-
-
-def load_dim_car(spark: SparkSession, source: str | Sources) -> DataFrame:
-    return build_dim_car(as_sources(spark, source))
-
-
-def load_dim_customer_scd2(spark: SparkSession, source: str | Sources) -> DataFrame:
-    return build_dim_customer(as_sources(spark, source))
-
-
-def load_dim_payment(spark: SparkSession, source: str | Sources) -> DataFrame:
-    return build_dim_payment(as_sources(spark, source))
-
-
-def load_equipment_groups(spark: SparkSession, source: str | Sources) -> DataFrame:
-    return build_equipment_groups(as_sources(spark, source))
-
-
-def load_car_equipment_group_bridge(spark: SparkSession, source: str | Sources) -> DataFrame:
-    return build_car_group_bridge(as_sources(spark, source))
-
-
-def load_car_equipment_bridge(spark: SparkSession, source: str | Sources) -> DataFrame:
-    return build_car_equipment_bridge(as_sources(spark, source))
-
-
-def load_fact_rental(spark: SparkSession, source: str | Sources) -> DataFrame:
-    return build_fact_rental(as_sources(spark, source))
-
-
-def load_fact_service(spark: SparkSession, source: str | Sources) -> DataFrame:
-    return build_fact_service(as_sources(spark, source))
-
-
-def car_profit(spark: SparkSession, source: str | Sources) -> DataFrame:
-    return build_car_profit(as_sources(spark, source))
-
-
-def late_return_updates(spark: SparkSession, source: str | Sources) -> DataFrame:
-    return late_returns(as_sources(spark, source)["rental"])
-
-
-def late_payment_updates(spark: SparkSession, source: str | Sources) -> DataFrame:
-    src = as_sources(spark, source)
-    return late_payments(src["rental"], src["payment"])
-
-
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 LOAD_DIM_EQUIPMENT_SQL = """

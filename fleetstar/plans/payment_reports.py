@@ -17,7 +17,6 @@ from fleetstar.operators.latest import paid_payments
 from fleetstar.plans import model
 from fleetstar.plans.common import as_sources, one_row
 from fleetstar.plans.sql import CAR_STORE, HISTORY, LATEST_PAYMENT, LATEST_RENTAL, PLACE, RENTAL_VERSION, with_ctes
-from fleetstar.plans.storage import workspace
 from fleetstar.sources.tables import Sources
 
 AS_OF = dt.date(2025, 12, 31)
@@ -114,26 +113,22 @@ def payment_per_rental(spark: SparkSession, source: str | Sources) -> DataFrame:
     )
 
 
-def load_fact_payment_installments(spark: SparkSession, source: str | Sources) -> DataFrame:
-    """Write the instalment fact and read it back: each dated payment of a known rental in sequence.
+def payment_installments(src: Sources) -> DataFrame:
+    """The instalment fact: each dated payment of a known rental in sequence.
 
     ``paid_so_far`` adds up to this instalment; ``remaining`` is what the rental's
     rate leaves then, negative when overpaid.
     """
-    src = as_sources(spark, source)
     rent = model.rentals(src).select("rental_id", "rental_rate")
     order = Window.partitionBy("rental_id").orderBy("payment_date", "payment_id")
     paid = F.coalesce(F.sum("amount").over(order.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0)).cast("decimal(22,2)")
-    rows = _paid_of_rentals(src, rent).join(rent, "rental_id").select(
+    return _paid_of_rentals(src, rent).join(rent, "rental_id").select(
         "payment_id", "rental_id",
         F.row_number().over(order).alias("installment_no"),
         F.count(F.lit(1)).over(Window.partitionBy("rental_id")).cast("int").alias("installments"),
         "payment_date", "amount", paid.alias("paid_so_far"),
         (F.col("rental_rate") - paid).cast("decimal(23,2)").alias("remaining"),
     )
-    path = f"{workspace(spark, 'fact_payment_installments')}/fact"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
 
 
 def payment_balance(spark: SparkSession, source: str | Sources, as_of: dt.date = AS_OF) -> DataFrame:

@@ -30,10 +30,6 @@ def staff_closure(src: Sources) -> DataFrame:
     )
 
 
-def load_staff_hierarchy(spark: SparkSession, source: str | Sources) -> DataFrame:
-    return staff_closure(as_sources(spark, source))
-
-
 def staff_below(spark: SparkSession, source: str | Sources) -> DataFrame:
     """(manager_staff_id, staff_id, depth) for everyone below a manager."""
     c = staff_closure(as_sources(spark, source)).where(F.col("depth") > 0)

@@ -351,11 +351,6 @@ def _published(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def build_car_profit(spark: SparkSession, source: str) -> DataFrame:
-    """Write the per-car profit table and return it."""
-    return _published(spark, "car_profit", loads.build_car_profit(as_sources(spark, source)))
-
-
 def data_quality_report(spark: SparkSession, source: str) -> DataFrame:
     """Write the quality report table and return it."""
     return _published(spark, "dq_report", quality.quality_rules(as_sources(spark, source)))
