@@ -1,7 +1,7 @@
 """Collapse change extracts to the current row of each business key.
 
 Extracts are appended, so a key repeats once per captured version and whole
-rows may be re-extracted unchanged.  The current row is chosen by one hash
+rows may be re-extracted unchanged.  The current row is chosen by one
 aggregation on the key: ``max`` over a struct that orders the candidates
 (change timestamp first, then the tie-breakers, then every remaining column
 in table order, nulls lowest).  Because ``max`` is associative the choice does

@@ -115,7 +115,7 @@ def _apply_late(spark: SparkSession, src: Sources, watermark: dt.datetime, table
     pair = ("fact_rental", table)
     _run(
         wh, "loaded",
-        _insert("fact_rental", loads.fact_rows(src, loads.loaded_at(src["rental"], watermark), first["payment"])),
+        _insert("fact_rental", loads.fact_rows(first, loads.loaded_at(src["rental"], watermark), first["payment"])),
         _insert("etl_watermarks", control.watermarks(first, {pair: control.EPOCH})),
     )
     folders = wh.written("loaded")["fact_rental"][0]

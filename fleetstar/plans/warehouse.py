@@ -417,7 +417,7 @@ def batch_sources(src: Sources, watermark: dt.datetime) -> Sources:
 def incremental_fact(src: Sources, watermark: dt.datetime) -> DataFrame:
     """The rental fact after a load at ``watermark`` followed by a load of the later rows."""
     first = batch_sources(src, watermark)
-    fact1 = loads.fact_rows(src, loads.loaded_at(src["rental"], watermark), first["payment"])
+    fact1 = loads.fact_rows(first, loads.loaded_at(src["rental"], watermark), first["payment"])
     later = control.changed_since(src["rental"], watermark)
     fresh_ids = later.select("rental_id").distinct().join(fact1.select("rental_id"), "rental_id", "left_anti")
     fresh = loads.fact_rows(src, loads.latest_rentals(src["rental"].join(fresh_ids, "rental_id", "left_semi")), src["payment"])
