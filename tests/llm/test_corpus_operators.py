@@ -185,6 +185,20 @@ def test_likelihood_baseline_and_table_edges(spark, texts):
         assert math.isfinite(r["score"]) and r["score"] < 0
 
 
+def test_attention_model_learns_from_every_document_once(spark):
+    seen, total = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    def read(i):
+        seen.add(1)
+        total.add(i)
+        return f"word {i % 50}".encode()
+
+    rows = spark.range(12_000).select("id", ((F.xxhash64("id") / F.lit(2.0**64)) + 0.5).alias("draw"))
+    counts = likelihood.word_counts(rows.select(F.concat(F.lit("word "), F.col("id") % 50).cast("binary").alias("text")))
+    likelihood.fit_model(rows.select(F.udf(read, "binary")("id").alias("text"), "draw"), counts, subwords.vocabulary_file())
+    assert (seen.value, total.value) == (12_000, sum(range(12_000)))
+
+
 # The insults stand for toxic text; the documents are made up.
 def test_toxicity_learns_unseen_words(spark):
     draw = np.random.default_rng(3)
