@@ -70,10 +70,10 @@ class Panel:
 def mine_voters(labelled: DataFrame) -> list[Voter]:
     """Voters typical of toxic documents, from rows (text, toxic).
 
-    Texts that begin alike count once, so that copies don't make a pattern.
+    Equal texts count once, so that copies don't make a pattern.
     Candidates come from the toxic documents alone; the others then count them.
     """
-    rows = labelled.dropDuplicates(["toxic", "start"])
+    rows = labelled.dropDuplicates(["toxic", "digest"])
     toxic = rows.where("toxic = 1").count()
     least = max(MIN_DOCUMENTS, MIN_SHARE * toxic)
 
@@ -192,7 +192,7 @@ def fit_toxicity(
     """
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic")).dropna()
     known = known.orderBy(F.xxhash64("id"), "id").limit(sample_rows)
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.left(text_col, F.lit(60)).alias("start")).dropna()
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.md5(text_col).alias("digest")).dropna()
     # The sample's size is bounded, so it can go to every task.
     rows = stored(texts.join(F.broadcast(known), "id").repartition("id"), "labelled-sample")
     voters = list(dict.fromkeys([*((w, 0) for w in LEXICON), *mine_voters(rows)]))

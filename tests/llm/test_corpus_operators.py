@@ -217,6 +217,17 @@ def test_toxicity_learns_unseen_words(spark):
     assert len(toxicity.fit_toxicity(odd, table.select("doc_id", "toxic").limit(0)).score(odd).collect()) == 3
 
 
+# The documents are made up; the odd word stands for an insult.
+def test_toxicity_learns_from_texts_that_begin_alike(spark):
+    draw = np.random.default_rng(4)
+    plain = ["".join(draw.choice(list("aeioustrnl"), 6)) for _ in range(300)]
+    banner = "welcome to the message board where all members can write their posts "
+    rows = [(i, banner * (i % 3 == 0) + " ".join([*draw.choice(plain, 30), *["qumbrat"] * (i % 6 == 0)]), int(i % 6 == 0)) for i in range(300)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(table.drop("toxic"), table.select("doc_id", "toxic"))
+    assert any("qumbrat".startswith(term) for term, _ in model.voters)
+
+
 # The keys and tokens are made up for the test.
 SECRET_TEXTS = [
     'api_key: "abcdef123" and secret:token:abcdefgh then PASSWORD = hunter22', "AKIA" + "B7" * 9 + " " + "0f" * 15 + "é 漢 token=ab",
