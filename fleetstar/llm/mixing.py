@@ -70,12 +70,23 @@ def mix_sources(
     depends on ids, sizes and ``seed`` alone, so a rerun gives the same mix.
     Other columns are ignored.
     """
-    rows = stored(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size")), "sizes")
+    queued = _queued(docs, id_col, text_col, source_col, weights, max_repeats, seed)
+    mixed = queued.select(F.col("id").alias(id_col), "size", "source_size", "target", "taken", "finish")
+    return mixed.repartitionByRange("finish", id_col).sortWithinPartitions("finish", id_col)
+
+
+def _queued(
+    docs: DataFrame, id_col: str, text_col: str, source_col: str, weights: Sequence[int], max_repeats: int, seed: int = 1, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The shares of ``mix_sources`` in no order, with the columns ``keep`` of each document."""
+    # Without id, the text tells documents apart in the shuffle; hashes skip nulls.
+    unnamed = F.when(F.col(id_col).isNull(), F.xxhash64(text_col)).alias("unnamed")
+    rows = stored(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"), unnamed, *keep), "sizes")
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = stored(source_targets(sizes, weights, max_repeats), "source-targets").withColumnRenamed("source", "of")
     # Hash values are spread evenly, so equal ranges of them hold equally many documents.
     parts = max(LEAST_BUCKETS, rows.count() // BUCKET_ROWS)
-    queued = rows.withColumn("shuffle", F.xxhash64("id", "size", F.lit(seed)))
+    queued = rows.withColumn("shuffle", F.xxhash64("id", "size", F.lit(seed), "unnamed"))
     bucket = F.floor((F.col("shuffle") / F.lit(2.0**64) + 0.5) * parts)
     queued = running_total(queued, F.col("size"), "sent", bucket=bucket, order=["shuffle", "id"], by=["source"])
     queued = queued.join(targets, F.col("source").eqNullSafe(F.col("of")))
@@ -84,24 +95,25 @@ def mix_sources(
         left = F.round("target").cast("long") - repeat * F.col("source_size") - F.col("sent")
         taken = taken + F.greatest(F.lit(0), F.least(F.col("size"), left))
     finish = F.try_divide(F.col("sent") + F.col("size"), F.col("target"))
-    mixed = queued.select(F.col("id").alias(id_col), "size", "source_size", "target", taken.alias("taken"), finish.alias("finish"))
-    return mixed.repartitionByRange("finish", id_col).sortWithinPartitions("finish", id_col)
+    return queued.withColumn("taken", taken).withColumn("finish", finish)
 
 
 def draw_mix(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", weights: Sequence[int] = (5, 2, 1), max_repeats: int = 3) -> DataFrame:
     """The mix itself: the rows of ``docs``, all columns, as often as they are taken, in order of finish time.
 
-    A document taken in part comes if at least half of it is taken.  Rows that
-    share an id come as often as the one taken most; rows without id are left out.
+    A document taken in part comes if at least half of it is taken.  Every row is
+    drawn by itself, also if it shares its id or has none.
     """
-    shares = mix_sources(docs, id_col=id_col, text_col=text_col, source_col=source_col, weights=weights, max_repeats=max_repeats)
+    # Written once, so that both sides of the join see the same row numbers.
+    docs = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    shares = _queued(docs, id_col, text_col, source_col, weights, max_repeats, keep=["_row"])
     times = F.round(F.col("taken") / F.col("size")).cast("int")
     round_ = F.col("source_size") / F.col("target")
-    shares = shares.where("size > 0").groupBy(F.col(id_col).alias("_id")).agg(F.max(times).alias("_times"), F.min("finish").alias("_finish"), F.max(round_).alias("_round"))
-    drawn = docs.join(shares.where("_times > 0"), F.col(id_col) == F.col("_id"))
+    shares = shares.where("size > 0").select("_row", times.alias("_times"), F.col("finish").alias("_finish"), round_.alias("_round"))
+    drawn = docs.join(shares.where("_times > 0"), "_row")
     copies = drawn.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col("_times") - 1)))
     ordered = copies.withColumn("_finish", F.col("_finish") + F.col("_copy") * F.col("_round"))
-    return ordered.repartitionByRange("_finish", "_id").sortWithinPartitions("_finish", "_id").select(*docs.columns)
+    return ordered.repartitionByRange("_finish", id_col).sortWithinPartitions("_finish", id_col).drop("_row", "_times", "_finish", "_round", "_copy")
 
 
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -171,6 +171,19 @@ def test_mix_meets_targets(spark, texts):
     assert sorted(rows) == sorted(mixing.mix_sources(docs.repartition(5)).collect())
 
 
+def test_mix_draws_rows_without_id(spark):
+    rows = [(None if i % 2 else i // 4, f"text {i} " + "word " * (i % 7), "ab"[i % 3 == 0]) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    drawn = mixing.draw_mix(docs, weights=(1,)).collect()
+    words, sizes, taken = lambda r: len(r[1].split()), Counter(), Counter()
+    for r in rows:
+        sizes[r[2]] += words(r)
+    for r in drawn:
+        taken[r["source"]] += words(r)
+    assert all(abs(taken[s] - sum(sizes.values()) / 2) < 10 for s in "ab")
+    assert {tuple(r) for r in drawn if r["source"] == "b"} == {r for r in rows if r[2] == "b"}
+
+
 def test_likelihood_baseline_and_table_edges(spark, texts):
     words = [(t or "").encode().lower().split() + [None] for t in texts]
     learnt = [zlib.crc32(str(i).encode()) % 7 != 2 for i in range(len(texts))]
