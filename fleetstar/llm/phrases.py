@@ -7,13 +7,17 @@ out frequent means that the sample missed something, so a further pass counts
 what becomes possible through it, until a pass finds nothing new.  The sample
 decides only how much is counted in which pass, never the result.
 
-The proposed phrases travel as a bitmap of fixed size.  Phrases that share a bit
-with a proposed one are counted too, which costs time but changes nothing.
+These passes count 64-bit codes, as most phrases of the border are rare and need
+not be spelled.  A last pass spells and counts the few whose code is frequent, so
+phrases that share a code are told apart.  The proposed and the frequent phrases
+travel as bitmaps of fixed size; a phrase that shares a bit with one of them is
+counted too, which costs time but changes nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +31,7 @@ from fleetstar.llm.tables import documents, stored
 #: Bits of the bitmap of proposed phrases: 16 MB at any size of the corpus.
 BITS = 1 << 27
 #: Bytes of text whose phrases are counted together before they are sent on.
-CHUNK = 16 << 20
+CHUNK = 8 << 20
 #: Tasks among which the phrases that share a part are dealt.
 SPREAD = 16
 
@@ -35,70 +39,98 @@ STOP = b"."
 #: Lower-cases A-Z and turns everything that ends a piece into the stop.
 LETTERS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz" + STOP * 10)
 
-#: Rows of one part's counts; the phrase of no words stands for all words of a language.
-COUNTS = "lang string, words int, phrase string, code long, times long"
-
 
 def _proposed(bitmap: np.ndarray, codes: np.ndarray) -> np.ndarray:
     slots = codes & np.uint64(BITS - 1)
     return (bitmap[(slots >> np.uint64(3)).astype(np.intp)] >> (slots & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def _phrases(text: bytes, salt: int, max_words: int, known: np.ndarray, before: np.ndarray | None) -> Iterator[tuple]:
-    """Counts of the phrases in ``text`` whose parts are all ``known``, but were not all so ``before``.
+class _Words:
+    """The words of a text as places in its vocabulary, which also holds the stop between two pieces."""
+
+    def __init__(self, text: bytes, lang: str):
+        spaced = text.translate(LETTERS).replace(STOP, b" " + STOP + b" ").strip()
+        words = pc.ascii_split_whitespace(pa.array([spaced], pa.large_string())).flatten().dictionary_encode()
+        self.ids, self.vocabulary = words.indices.to_numpy(), words.dictionary.cast(pa.large_binary())
+        salt = xxhash.xxh32_intdigest(lang)
+        hashes = (0 if w == STOP else max(1, xxhash.xxh64_intdigest(w, salt)) for w in self.vocabulary.to_pylist())
+        #: A number for each word of the text that differs from language to language; 0 is the stop.
+        self.codes = np.fromiter(hashes, np.uint64, len(self.vocabulary))[self.ids]
+
+    def spelled(self, at: np.ndarray, n: int) -> tuple[pa.Array, np.ndarray]:
+        """The phrases of ``n`` words that begin at the given places, and how often each does."""
+        keys = self.ids[at].astype(np.int64)
+        for k in range(1, n):
+            keys = pa.array(keys * len(self.vocabulary) + self.ids[at + k]).dictionary_encode().indices.to_numpy().astype(np.int64)
+        times = np.bincount(keys)
+        some = np.zeros(len(times), np.int64)
+        some[keys] = at
+        some, times = some[times > 0], times[times > 0]
+        words = [self.vocabulary.take(pa.array(self.ids[some + k])) for k in range(n)]
+        return pc.binary_join_element_wise(*words, pa.scalar(b" ", pa.large_binary())), times
+
+
+def _possible(words: np.ndarray, max_words: int, known: np.ndarray, before: np.ndarray | None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each length, where phrases begin whose parts are all ``known`` but were not all so ``before``, and their codes.
 
-    Yields for each length the phrases, their codes in the bitmap and how often
-    each occurs.  Without ``before`` all single words count too, after their total.
+    Without ``before`` this begins with all single words.
     """
-    spaced = text.translate(LETTERS).replace(STOP, b" " + STOP + b" ").strip()
-    words = pc.ascii_split_whitespace(pa.array([spaced], pa.large_string())).flatten().dictionary_encode()
-    ids, vocabulary = words.indices.to_numpy(), words.dictionary.cast(pa.large_binary())
-    is_word = np.array([w != STOP for w in vocabulary.to_pylist()], bool)
-    hashes = np.fromiter((xxhash.xxh64_intdigest(w, salt) for w in vocabulary.to_pylist()), np.uint64, len(vocabulary))
+    is_word = words != 0
     if before is None:
-        times = np.bincount(ids, minlength=len(hashes))
-        yield 0, pa.array([b""], pa.large_binary()), np.zeros(1, np.uint64), times[is_word].sum(keepdims=True)
-        yield 1, vocabulary.filter(pa.array(is_word)), hashes[is_word], times[is_word]
-    grams, codes = ids.astype(np.int64), hashes[ids]
-    within = (is_word & _proposed(known, hashes))[ids]
-    earlier = np.zeros(len(ids), bool) if before is None else (is_word & _proposed(before, hashes))[ids]
+        yield 1, np.flatnonzero(is_word), words[is_word]
+    codes, within = words, is_word & _proposed(known, words)
+    earlier = None if before is None else is_word & _proposed(before, words)
     for n in range(2, max_words + 1):
-        # A phrase is possible where both phrases that lack its first or its last word are known.
+        # Both phrases that lack the first or the last word must be known.
         at = np.flatnonzero(within[:-1] & within[1:])
-        counted = (earlier[:-1] & earlier[1:])[at]
-        last = ids[at + n - 1]
-        code = (codes[at] ^ codes[at] >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15) + hashes[last]
-        _, first, gram, times = np.unique(grams[at] * len(hashes) + last, return_index=True, return_inverse=True, return_counts=True)
-        fresh = ~counted[first]
-        start = at[first[fresh]]
-        parts = [vocabulary.take(pa.array(ids[start + k])) for k in range(n)]
-        yield n, pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.large_binary())), code[first[fresh]], times[fresh]
+        code = (codes[at] ^ codes[at] >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15) + words[at + n - 1]
+        counted = np.zeros(len(at), bool) if earlier is None else (earlier[:-1] & earlier[1:])[at]
+        yield n, at[~counted], code[~counted]
         size = max(len(within) - 1, 0)
-        within, earlier, grams, codes = np.zeros(size, bool), np.zeros(size, bool), np.zeros(size, np.int64), np.zeros(size, np.uint64)
-        within[at], grams[at], codes[at] = _proposed(known, code), gram, code
-        if before is not None:
+        within, codes = np.zeros(size, bool), np.zeros(size, np.uint64)
+        within[at], codes[at] = _proposed(known, code), code
+        if earlier is not None:
+            earlier = np.zeros(size, bool)
             earlier[at] = counted & _proposed(before, code)
 
 
-def _counted(texts: DataFrame, max_words: int, known: np.ndarray, before: np.ndarray | None) -> DataFrame:
-    """One pass over the texts: exact counts of all phrases that ``known`` makes possible and ``before`` did not."""
-    shared = texts.sparkSession.sparkContext.broadcast((known, before))
+def _chunks(batch: pa.RecordBatch) -> Iterator[tuple[str, _Words]]:
+    """The words of each language in a batch, a few megabytes of text at a time."""
+    for lang in pc.unique(batch["lang"]).to_pylist():
+        rows = batch["text"].filter(pc.equal(batch["lang"], lang))
+        ends = np.cumsum(pc.binary_length(rows).to_numpy(zero_copy_only=False), dtype=np.int64) // CHUNK
+        for chunk in np.split(np.arange(len(rows)), np.flatnonzero(np.diff(ends)) + 1):
+            # The line break between two texts ends a piece.
+            yield lang, _Words(b"\n".join(rows[int(chunk[0]) : int(chunk[-1]) + 1].to_pylist()), lang)
+
+
+def _encoded(texts: DataFrame, sample: float) -> DataFrame:
+    """All texts as word codes, written once; the share ``sample`` of the documents is kept apart as ``sampled``."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        draw = np.random.default_rng(1)
+        for batch in batches:
+            chosen = draw.random(len(batch)) < sample
+            for sampled in (True, False):
+                for _, words in _chunks(batch.filter(pa.array(chosen == sampled))):
+                    yield pa.RecordBatch.from_arrays([pa.array([sampled]), pa.array([words.codes.tobytes()])], ["sampled", "codes"])
+
+    return stored(texts.mapInArrow(encode, "sampled boolean, codes binary"), "word-codes", "zstd")
+
+
+def _frequent_codes(encoded: DataFrame, max_words: int, min_count: int, known: np.ndarray, before: np.ndarray | None) -> DataFrame:
+    """One pass: the codes of frequent phrases among those that ``known`` makes possible and ``before`` did not."""
+    shared = encoded.sparkSession.sparkContext.broadcast((known, before))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lang in pc.unique(batch["lang"]).to_pylist():
-                rows = batch["text"].filter(pc.equal(batch["lang"], lang))
-                ends = np.cumsum(pc.binary_length(rows).to_numpy(zero_copy_only=False), dtype=np.int64) // CHUNK
-                for chunk in np.split(np.arange(len(rows)), np.flatnonzero(np.diff(ends)) + 1):
-                    # The line break between two texts ends a piece.
-                    text = b"\n".join(rows[int(chunk[0]) : int(chunk[-1]) + 1].to_pylist())
-                    for n, phrases, codes, times in _phrases(text, xxhash.xxh32_intdigest(lang), max_words, *shared.value):
-                        size = len(codes)
-                        columns = [pa.repeat(lang, size), pa.repeat(pa.scalar(n, pa.int32()), size), phrases.cast(pa.string()), pa.array(codes.view(np.int64)), pa.array(times, pa.int64())]
-                        yield pa.RecordBatch.from_arrays(columns, ["lang", "words", "phrase", "code", "times"])
+            for words in batch["codes"]:
+                for n, _, codes in _possible(np.frombuffer(words.as_buffer(), np.uint64), max_words, *shared.value):
+                    counts = pc.value_counts(pa.array(codes.view(np.int64)))
+                    yield pa.RecordBatch.from_arrays([pa.repeat(pa.scalar(n, pa.int32()), len(counts)), *counts.flatten()], ["words", "code", "times"])
 
-    rows = texts.mapInArrow(count, COUNTS)
-    return rows.groupBy("lang", "words", "phrase").agg(F.first("code").alias("code"), F.sum("times").alias("times"))
+    rows = encoded.select("codes").mapInArrow(count, "words int, code long, times long")
+    return rows.groupBy("words", "code").agg(F.sum("times").alias("times")).where(F.col("times") >= min_count).select("words", "code")
 
 
 def _with_phrases(bitmap: np.ndarray, found: DataFrame) -> np.ndarray:
@@ -111,20 +143,34 @@ def _with_phrases(bitmap: np.ndarray, found: DataFrame) -> np.ndarray:
     return bitmap
 
 
-def _mined(texts: DataFrame, max_words: int, min_count: int, known: np.ndarray) -> DataFrame:
-    """Exact counts of all phrases that occur ``min_count`` times, whatever phrases are ``known`` beforehand."""
-    before, passes = None, []
+def _mined(encoded: DataFrame, max_words: int, min_count: int, known: np.ndarray) -> np.ndarray:
+    """A bitmap that holds all phrases that occur ``min_count`` times, whatever phrases are ``known`` beforehand."""
+    before, found = None, known
     while True:
-        counts = _counted(texts, max_words, known, before).where((F.col("times") >= min_count) | (F.col("words") == 0))
-        passes.append(stored(counts, "phrase-counts"))
-        now = _with_phrases(known, passes[-1].where((F.col("words") > 0) & (F.col("words") < max_words)))
+        frequent = stored(_frequent_codes(encoded, max_words, min_count, known, before), "frequent-phrases")
+        found = _with_phrases(found, frequent)
+        now = _with_phrases(known, frequent.where(F.col("words") < max_words))
         if np.array_equal(now, known):
-            break
+            return found
         known, before = now, known
-    found = passes[0]
-    for more in passes[1:]:
-        found = found.union(more)
-    return found
+
+
+def _spelled(texts: DataFrame, max_words: int, min_count: int, frequent: np.ndarray) -> DataFrame:
+    """The last pass: phrases in the bitmap ``frequent``, spelled and counted, and all words of each language."""
+    shared = texts.sparkSession.sparkContext.broadcast(frequent)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, words in chain.from_iterable(map(_chunks, batches)):
+            counts = [(0, pa.array([""]), np.array([np.count_nonzero(words.codes)]))]
+            for n, at, codes in _possible(words.codes, max_words, shared.value, None):
+                counts.append((n, *words.spelled(at[_proposed(shared.value, codes)], n)))
+            for n, phrases, times in counts:
+                columns = [pa.repeat(lang, len(times)), pa.repeat(pa.scalar(n, pa.int32()), len(times)), phrases.cast(pa.string()), pa.array(times, pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, ["lang", "words", "phrase", "times"])
+
+    rows = texts.mapInArrow(count, "lang string, words int, phrase string, times long")
+    counts = rows.groupBy("lang", "words", "phrase").agg(F.sum("times").alias("times"))
+    return stored(counts.where((F.col("times") >= min_count) | (F.col("words") == 0)), "phrase-counts")
 
 
 def frequent_phrases(
@@ -146,8 +192,9 @@ def frequent_phrases(
     nothing = np.zeros(BITS // 8, np.uint8)
     # Support in the sample is lowered, so that few frequent phrases are missed.
     lowered = max(1, int(0.8 * sample * min_count))
-    proposed = _mined(stored(texts.sample(sample, seed=1), "phrase-sample"), max_words - 1, lowered, nothing)
-    return _mined(texts, max_words, min_count, _with_phrases(nothing, proposed.where("words > 0"))).drop("code")
+    encoded = _encoded(texts, sample)
+    proposed = _mined(encoded.where("sampled"), max_words - 1, lowered, nothing)
+    return _spelled(texts, max_words, min_count, _mined(encoded, max_words, min_count, proposed))
 
 
 def collocations(phrases: DataFrame, *, top: int = 2000, cover_percent: int = 50) -> DataFrame:
