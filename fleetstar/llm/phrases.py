@@ -28,8 +28,6 @@ from pyspark.sql import functions as F
 
 from fleetstar.llm.tables import documents, stored
 
-#: Bits of the bitmap of proposed phrases: 16 MB at any size of the corpus.
-BITS = 1 << 27
 #: Bytes of text whose phrases are counted together before they are sent on.
 CHUNK = 8 << 20
 #: Tasks among which the phrases that share a part are dealt.
@@ -41,7 +39,7 @@ LETTERS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\n\v\f\r", b"abcdefg
 
 
 def _proposed(bitmap: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    slots = codes & np.uint64(BITS - 1)
+    slots = codes & np.uint64(8 * len(bitmap) - 1)
     return (bitmap[(slots >> np.uint64(3)).astype(np.intp)] >> (slots & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
@@ -130,15 +128,18 @@ def _frequent_codes(encoded: DataFrame, max_words: int, min_count: int, known: n
                     yield pa.RecordBatch.from_arrays([pa.repeat(pa.scalar(n, pa.int32()), len(counts)), *counts.flatten()], ["words", "code", "times"])
 
     rows = encoded.select("codes").mapInArrow(count, "words int, code long, times long")
-    return rows.groupBy("words", "code").agg(F.sum("times").alias("times")).where(F.col("times") >= min_count).select("words", "code")
+    counts = rows.groupBy("words", "code").agg(F.sum("times").alias("times"))
+    found = stored(counts.where(F.col("times") >= min_count).select("words", "code"), "frequent-phrases")
+    shared.destroy()
+    return found
 
 
 def _with_phrases(bitmap: np.ndarray, found: DataFrame) -> np.ndarray:
     """The bitmap with the phrases of ``found`` added, gathered from pieces of 4 KB."""
-    slot = F.col("code").bitwiseAND(BITS - 1)
+    slot = F.col("code").bitwiseAND(8 * len(bitmap) - 1)
     pieces = found.groupBy(F.shiftright(slot, 15).alias("piece")).agg(F.bitmap_construct_agg(slot.bitwiseAND((1 << 15) - 1)).alias("bits"))
     bitmap = bitmap.copy()
-    for piece, bits in pieces.collect():  # At most BITS / 8 bytes in all.
+    for piece, bits in pieces.collect():  # As many bytes as the bitmap has, at most.
         bitmap[piece << 12 : (piece + 1) << 12] |= np.frombuffer(bits, np.uint8)
     return bitmap
 
@@ -147,7 +148,7 @@ def _mined(encoded: DataFrame, max_words: int, min_count: int, known: np.ndarray
     """A bitmap that holds all phrases that occur ``min_count`` times, whatever phrases are ``known`` beforehand."""
     before, found = None, known
     while True:
-        frequent = stored(_frequent_codes(encoded, max_words, min_count, known, before), "frequent-phrases")
+        frequent = _frequent_codes(encoded, max_words, min_count, known, before)
         found = _with_phrases(found, frequent)
         now = _with_phrases(known, frequent.where(F.col("words") < max_words))
         if np.array_equal(now, known):
@@ -170,11 +171,20 @@ def _spelled(texts: DataFrame, max_words: int, min_count: int, frequent: np.ndar
 
     rows = texts.mapInArrow(count, "lang string, words int, phrase string, times long")
     counts = rows.groupBy("lang", "words", "phrase").agg(F.sum("times").alias("times"))
-    return stored(counts.where((F.col("times") >= min_count) | (F.col("words") == 0)), "phrase-counts")
+    found = stored(counts.where((F.col("times") >= min_count) | (F.col("words") == 0)), "phrase-counts")
+    shared.destroy()
+    return found
 
 
 def frequent_phrases(
-    docs: DataFrame, *, text_col: str = "text", lang_col: str = "lang", max_words: int = 3, min_count: int = 10, sample: float = 0.25
+    docs: DataFrame,
+    *,
+    text_col: str = "text",
+    lang_col: str = "lang",
+    max_words: int = 3,
+    min_count: int = 10,
+    sample: float = 0.25,
+    bitmap_bits: int = 25,
 ) -> DataFrame:
     """All phrases of up to ``max_words`` words that occur ``min_count`` times in a language, with exact counts.
 
@@ -185,11 +195,13 @@ def frequent_phrases(
     documents.  A null text is empty and a null language ``und``.  Repeated rows
     count each time; other columns are ignored.
 
-    ``sample`` is the share of documents that proposes phrases.  It affects only
-    the time taken.
+    ``sample`` is the share of documents that proposes phrases, and the bitmaps of
+    phrases have two to the power of ``bitmap_bits`` bits: 4 MB, to be raised for
+    corpora with hundreds of millions of frequent phrases.  Both affect only the
+    time taken.
     """
     texts = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
-    nothing = np.zeros(BITS // 8, np.uint8)
+    nothing = np.zeros(1 << (bitmap_bits - 3), np.uint8)
     # Support in the sample is lowered, so that few frequent phrases are missed.
     lowered = max(1, int(0.8 * sample * min_count))
     encoded = _encoded(texts, sample)

@@ -52,7 +52,7 @@ def rows():
 @pytest.mark.parametrize("sample", [0.0, 0.3, 1.0])
 def test_collocations_equal_counting_everything_whatever_the_sample_holds(spark, rows, sample):
     docs = spark.createDataFrame([(t, lang, "x", 1) for t, lang in rows], "text string, lang string, phrase string, times int").repartition(3)
-    found = phrases.collocations(phrases.frequent_phrases(docs, sample=sample), top=40)
+    found = phrases.collocations(phrases.frequent_phrases(docs, sample=sample, bitmap_bits=18), top=40)
     assert sorted(tuple(r) for r in found.collect()) == best_phrases(rows, 10, 40)
 
 
