@@ -17,7 +17,7 @@ counted too, which costs time but changes nothing.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 
 from fleetstar.llm.tables import documents, stored
 
-#: Bytes of text whose phrases are counted together before they are sent on.
-CHUNK = 8 << 20
+#: Words whose phrases are counted together before they are sent on.
+CHUNK = 1 << 20
 #: Tasks among which the phrases that share a part are dealt.
 SPREAD = 16
 
@@ -44,11 +44,14 @@ def _proposed(bitmap: np.ndarray, codes: np.ndarray) -> np.ndarray:
 
 
 class _Words:
-    """The words of a text as places in its vocabulary, which also holds the stop between two pieces."""
-
-    def __init__(self, text: bytes, lang: str):
-        spaced = text.translate(LETTERS).replace(STOP, b" " + STOP + b" ").strip()
-        words = pc.ascii_split_whitespace(pa.array([spaced], pa.large_string())).flatten().dictionary_encode()
+    """The words of some texts as places in their vocabulary, which also holds the stop that ends a piece or a text."""
+
+    def __init__(self, texts: list[bytes], lang: str):
+        spaced = [(t.translate(LETTERS).replace(STOP, b" " + STOP + b" ") + b" " + STOP).lstrip() for t in texts]
+        split = pc.ascii_split_whitespace(pa.array(spaced, pa.large_string()))
+        #: Where each text begins among the words, and where the last ends.
+        self.starts = split.offsets.to_numpy()
+        words = split.flatten().dictionary_encode()
         self.ids, self.vocabulary = words.indices.to_numpy(), words.dictionary.cast(pa.large_binary())
         salt = xxhash.xxh32_intdigest(lang)
         hashes = (0 if w == STOP else max(1, xxhash.xxh64_intdigest(w, salt)) for w in self.vocabulary.to_pylist())
@@ -92,26 +95,29 @@ def _possible(words: np.ndarray, max_words: int, known: np.ndarray, before: np.n
             earlier[at] = counted & _proposed(before, code)
 
 
+def _parts(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+    """Cut rows of the given sizes into runs of about ``most`` in all."""
+    runs = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // most)) + 1
+    return pairwise([0, *runs.tolist(), len(sizes)]) if len(sizes) else iter(())
+
+
 def _chunks(batch: pa.RecordBatch) -> Iterator[tuple[str, _Words]]:
-    """The words of each language in a batch, a few megabytes of text at a time."""
+    """The words of each language in a batch, some texts at a time."""
     for lang in pc.unique(batch["lang"]).to_pylist():
         rows = batch["text"].filter(pc.equal(batch["lang"], lang))
-        ends = np.cumsum(pc.binary_length(rows).to_numpy(zero_copy_only=False), dtype=np.int64) // CHUNK
-        for chunk in np.split(np.arange(len(rows)), np.flatnonzero(np.diff(ends)) + 1):
-            # The line break between two texts ends a piece.
-            yield lang, _Words(b"\n".join(rows[int(chunk[0]) : int(chunk[-1]) + 1].to_pylist()), lang)
+        for start, end in _parts(pc.binary_length(rows).to_numpy(), 6 * CHUNK):
+            yield lang, _Words(rows[start:end].to_pylist(), lang)
 
 
 def _encoded(texts: DataFrame, sample: float) -> DataFrame:
-    """All texts as word codes, written once; the share ``sample`` of the documents is kept apart as ``sampled``."""
+    """All texts as word codes, written once; the share ``sample`` of them is marked as ``sampled``."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         draw = np.random.default_rng(1)
-        for batch in batches:
-            chosen = draw.random(len(batch)) < sample
-            for sampled in (True, False):
-                for _, words in _chunks(batch.filter(pa.array(chosen == sampled))):
-                    yield pa.RecordBatch.from_arrays([pa.array([sampled]), pa.array([words.codes.tobytes()])], ["sampled", "codes"])
+        for _, words in chain.from_iterable(map(_chunks, batches)):
+            size = len(words.starts) - 1
+            codes = pa.Array.from_buffers(pa.binary(), size, [None, pa.py_buffer((8 * words.starts).astype(np.int32)), pa.py_buffer(words.codes)])
+            yield pa.RecordBatch.from_arrays([pa.array(draw.random(size) < sample), codes], ["sampled", "codes"])
 
     return stored(texts.mapInArrow(encode, "sampled boolean, codes binary"), "word-codes", "zstd")
 
@@ -122,8 +128,10 @@ def _frequent_codes(encoded: DataFrame, max_words: int, min_count: int, known: n
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for words in batch["codes"]:
-                for n, _, codes in _possible(np.frombuffer(words.as_buffer(), np.uint64), max_words, *shared.value):
+            texts = batch["codes"]
+            for start, end in _parts(pc.binary_length(texts).to_numpy(), 8 * CHUNK):
+                words = np.frombuffer(b"".join(texts[start:end].to_pylist()), np.uint64)
+                for n, _, codes in _possible(words, max_words, *shared.value):
                     counts = pc.value_counts(pa.array(codes.view(np.int64)))
                     yield pa.RecordBatch.from_arrays([pa.repeat(pa.scalar(n, pa.int32()), len(counts)), *counts.flatten()], ["words", "code", "times"])
 
