@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from fleetstar.llm.tables import documents, stored
 
 #: Words whose phrases are counted together before they are sent on.
-CHUNK = 1 << 20
+CHUNK = 1 << 19
 #: Tasks among which the phrases that share a part are dealt.
 SPREAD = 16
 
@@ -39,7 +39,7 @@ LETTERS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\n\v\f\r", b"abcdefg
 
 
 def _proposed(bitmap: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    slots = codes & np.uint64(8 * len(bitmap) - 1)
+    slots = codes >> np.uint64(1) & np.uint64(8 * len(bitmap) - 1)
     return (bitmap[(slots >> np.uint64(3)).astype(np.intp)] >> (slots & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
@@ -123,7 +123,10 @@ def _encoded(texts: DataFrame, sample: float) -> DataFrame:
 
 
 def _frequent_codes(encoded: DataFrame, max_words: int, min_count: int, known: np.ndarray, before: np.ndarray | None) -> DataFrame:
-    """One pass: the codes of frequent phrases among those that ``known`` makes possible and ``before`` did not."""
+    """One pass: the codes of frequent phrases among those that ``known`` makes possible and ``before`` did not.
+
+    The last bit of a code is set if the phrase can be part of a longer one.
+    """
     shared = encoded.sparkSession.sparkContext.broadcast((known, before))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,19 +135,19 @@ def _frequent_codes(encoded: DataFrame, max_words: int, min_count: int, known: n
             for start, end in _parts(pc.binary_length(texts).to_numpy(), 8 * CHUNK):
                 words = np.frombuffer(b"".join(texts[start:end].to_pylist()), np.uint64)
                 for n, _, codes in _possible(words, max_words, *shared.value):
-                    counts = pc.value_counts(pa.array(codes.view(np.int64)))
-                    yield pa.RecordBatch.from_arrays([pa.repeat(pa.scalar(n, pa.int32()), len(counts)), *counts.flatten()], ["words", "code", "times"])
+                    marked = codes & np.uint64(2**64 - 2) | np.uint64(n < max_words)
+                    yield pa.RecordBatch.from_arrays(pc.value_counts(pa.array(marked.view(np.int64))).flatten(), ["code", "times"])
 
-    rows = encoded.select("codes").mapInArrow(count, "words int, code long, times long")
-    counts = rows.groupBy("words", "code").agg(F.sum("times").alias("times"))
-    found = stored(counts.where(F.col("times") >= min_count).select("words", "code"), "frequent-phrases")
+    # Most codes of the border occur once, so adding them up before the shuffle would only take memory.
+    rows = encoded.select("codes").mapInArrow(count, "code long, times long").repartition("code")
+    found = stored(rows.groupBy("code").agg(F.sum("times").alias("times")).where(F.col("times") >= min_count).select("code"), "frequent-phrases")
     shared.destroy()
     return found
 
 
 def _with_phrases(bitmap: np.ndarray, found: DataFrame) -> np.ndarray:
     """The bitmap with the phrases of ``found`` added, gathered from pieces of 4 KB."""
-    slot = F.col("code").bitwiseAND(8 * len(bitmap) - 1)
+    slot = F.shiftright("code", 1).bitwiseAND(8 * len(bitmap) - 1)
     pieces = found.groupBy(F.shiftright(slot, 15).alias("piece")).agg(F.bitmap_construct_agg(slot.bitwiseAND((1 << 15) - 1)).alias("bits"))
     bitmap = bitmap.copy()
     for piece, bits in pieces.collect():  # As many bytes as the bitmap has, at most.
@@ -158,7 +161,7 @@ def _mined(encoded: DataFrame, max_words: int, min_count: int, known: np.ndarray
     while True:
         frequent = _frequent_codes(encoded, max_words, min_count, known, before)
         found = _with_phrases(found, frequent)
-        now = _with_phrases(known, frequent.where(F.col("words") < max_words))
+        now = _with_phrases(known, frequent.where(F.col("code").bitwiseAND(1) == 1))
         if np.array_equal(now, known):
             return found
         known, before = now, known
