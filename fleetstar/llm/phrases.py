@@ -27,11 +27,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetstar.llm.tables import documents, stored
+from fleetstar.operators.skew import salted_join
 
 #: Words whose phrases are counted together before they are sent on.
 CHUNK = 1 << 19
-#: Tasks among which the phrases that share a part are dealt.
-SPREAD = 16
 
 STOP = b"."
 #: Lower-cases A-Z and turns everything that ends a piece into the stop.
@@ -243,11 +242,14 @@ def collocations(phrases: DataFrame, *, top: int = 2000, cover_percent: int = 50
     kept = whole.join(covers, ["lang", "phrase"], "left").where(F.col("longer").isNull() | (100 * F.col("longer") < cover_percent * F.col("a")))
     cuts = kept.withColumn("k", F.explode(F.sequence(F.lit(1), F.col("words") - 1)))
     cuts = cuts.select("lang", "phrase", "a", "k", part(1, F.col("k")).alias("left"), part(F.col("k") + 1, F.col("words") - F.col("k")).alias("right"))
-    # A frequent word begins a large share of all phrases; these are dealt among several tasks.
-    cuts = cuts.withColumn("deal", F.pmod(F.xxhash64("phrase"), F.lit(SPREAD)))
-    copies = phrases.where("words > 0").select("lang", "phrase", "times", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long"))).alias("deal"))
+
+    def of(phrase: str) -> Column:
+        return F.concat("lang", F.lit("\n"), F.col(phrase)).alias("of")
+
+    # A frequent word begins many phrases; these are dealt among several tasks.
     for side, name in (("left", "l"), ("right", "r")):
-        cuts = cuts.join(copies.select("lang", "deal", F.col("phrase").alias(side), F.col("times").alias(name)), ["lang", "deal", side])
+        times = phrases.where("words > 0").select(of("phrase"), F.col("times").alias(name))
+        cuts = salted_join(cuts.select("*", of(side)), times, "of", how="inner", salt_from="phrase").drop("of")
 
     def exact(name: str) -> Column:
         return F.col(name).cast("decimal(15,0)")
