@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from fleetstar.plans import (
     calendar_reports,
+    car_totals,
     control,
     customer_reports,
     equipment_reports,
@@ -21,7 +22,7 @@ from fleetstar.plans import (
 )
 
 MODULES = (
-    calendar_reports, control, customer_reports, equipment_reports, fleet_reports, loads, payment_reports, quality,
+    calendar_reports, car_totals, control, customer_reports, equipment_reports, fleet_reports, loads, payment_reports, quality,
     rental_reports, service_reports, serving, staff_reports,
 )
 

@@ -8,6 +8,8 @@ rental's car, store and their places.
 
 from __future__ import annotations
 
+from fleetstar.sources.schemas import SCHEMAS
+
 # Current rental: greatest technical_timestamp, then a returned row, then the
 # greatest remaining columns in table order (nulls lowest); repeats count once.
 LATEST_RENTAL = """
@@ -101,3 +103,28 @@ rvx AS (
   SELECT lr.*, rv.version AS customer_version, h.city, h.country, h.birth_date
   FROM lr LEFT JOIN rv ON lr.rental_id = rv.rental_id
   LEFT JOIN hist h ON h.customer_id = lr.customer_id AND h.version = rv.version)"""
+
+
+# The tables as of the second night: extracts appended, master tables with every
+# newer change applied (of equal stamps the stored row, then the earliest change).
+def _appended(table: str) -> str:
+    return f"""
+both_{table} AS (SELECT * FROM {table} UNION ALL SELECT * FROM next_{table})"""
+
+
+def _changed_master(table: str) -> str:
+    columns = SCHEMAS[table].fieldNames()
+    listed = ", ".join(columns)
+    return f"""
+both_{table} AS (
+  SELECT {listed} FROM (
+    SELECT {listed}, NULL AS change_id FROM {table} UNION ALL
+    SELECT {listed}, change_id FROM next_master WHERE source_table = '{table}')
+  WHERE {columns[0]} IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY {columns[0]} ORDER BY last_update DESC NULLS LAST, change_id NULLS FIRST) = 1)"""
+
+
+NIGHTS_RENTAL = _appended("rental")
+NIGHTS_INVENTORY = _changed_master("inventory")
+#: Every table that changes from one night to the next.
+NIGHTS = (*map(_appended, ("renter", "rental", "payment")), *map(_changed_master, ("equipment", "car", "store", "address", "staff", "inventory")))

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 TABLES = (
     "city", "car", "equipment", "store", "address", "renter", "staff", "inventory", "inventory_equipment",
-    "rental", "payment", "service",
+    "rental", "payment", "service", "next_master", "next_renter", "next_rental", "next_payment",
 )
 
 
