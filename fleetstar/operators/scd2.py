@@ -8,8 +8,8 @@ and closes the previous one with the same stamp, so intervals are half-open
 untracked attributes refresh the open version (latest wins).
 
 ``valid_on`` resolves, for a stream of events, the version valid on the
-event's date: an equi-join on the key plus a residual date range, so it runs
-as an ordinary hash or sort-merge join (no nested loop), with hot keys salted.
+event's date.  The versions of a key travel as one array, so each event meets
+one row of its key and searches the array in place; hot keys are salted.
 """
 
 from __future__ import annotations
@@ -81,29 +81,31 @@ def valid_on(
     columns: Sequence[str] = (),
     hot_threshold: int = 200_000,
     salt_from: str | None = None,
+    known: str | None = None,
 ) -> DataFrame:
-    """Left-join each event to the version of its key valid on ``event_date``.
+    """Add to each event the version of its key valid on ``event_date``.
 
     A version covers ``date(effective_date) <= d < date(end_date)``; the open
     version has no end and version 1 also covers every earlier date.  Versions
     are disjoint by construction, so each event matches at most one.  Adds
-    ``version`` and ``columns`` of the matched version (null when none).
+    ``version`` and ``columns`` of the matched version (null when none), and
+    under the name ``known`` whether the key has any version at all.
     """
-    slim = versions.select(
-        F.col(key),
-        F.col("version").alias("_v"),
-        F.to_date("effective_date").alias("_from"),
-        F.to_date("end_date").alias("_to"),
-        *[F.col(c).alias(f"_v_{c}") for c in columns],
+    version = F.struct(
+        F.col("version").alias("version"), F.to_date("effective_date").alias("_from"), F.to_date("end_date").alias("_to"), *columns
     )
+    of_key = versions.groupBy(key).agg(F.collect_list(version).alias("_versions"))
     d = F.col(event_date)
-    cond: Column = ((F.col("_v") == 1) | (d >= F.col("_from"))) & (F.col("_to").isNull() | (d < F.col("_to")))
-    cond = d.isNotNull() & cond
-    joined = salted_join(events, slim, key, how="left", condition=cond, salt_from=salt_from, threshold=hot_threshold)
-    return joined.select(
+
+    def covers(v: Column) -> Column:
+        return d.isNotNull() & ((v["version"] == 1) | (d >= v["_from"])) & (v["_to"].isNull() | (d < v["_to"]))
+
+    joined = salted_join(events, of_key, key, how="left", salt_from=salt_from, threshold=hot_threshold)
+    found = joined.withColumn("_valid", F.get(F.filter("_versions", covers), F.lit(0)))
+    return found.select(
         *events.columns,
-        F.col("_v").alias("version"),
-        *[F.col(f"_v_{c}").alias(c) for c in columns],
+        *[F.col(f"_valid.{c}").alias(c) for c in ("version", *columns)],
+        *([F.col("_versions").isNotNull().alias(known)] if known else []),
     )
 
 

@@ -237,21 +237,19 @@ def fact_rows(src: Sources, rent: DataFrame, payment: DataFrame, history: DataFr
     ``history`` is the customer dimension to resolve versions against (by
     default the history derived from the sources).
     """
-    rent = model.rentals_with_customer_version(src, rent, columns=(), history=history)
-    known_customer = src["renter"].select(F.col("customer_id").alias("_kc")).distinct()
+    rent = model.rentals_with_customer_version(src, rent, columns=(), history=history, known="_known")
     inv = src["inventory"].select(F.col("inventory_id").alias("_ki"), F.col("store_id").alias("_store"))
     staff = src["staff"].select(F.col("staff_id").alias("_ks"))
     out = (
-        rent.join(known_customer, rent["customer_id"] == known_customer["_kc"], "left")
-        .join(inv, rent["inventory_id"] == inv["_ki"], "left")
+        rent.join(inv, rent["inventory_id"] == inv["_ki"], "left")
         .join(staff, rent["staff_id"] == staff["_ks"], "left")
         .join(payment_totals(payment), "rental_id", "left")
     )
     minus_one = F.lit(-1).cast("bigint")
     return out.select(
         "rental_id",
-        F.when(F.col("_kc").isNull(), minus_one).otherwise(F.col("customer_id")).alias("customer_id"),
-        F.when(F.col("_kc").isNull(), F.lit(-1)).otherwise(F.col("version")).cast("int").alias("customer_version"),
+        F.when(~F.col("_known"), minus_one).otherwise(F.col("customer_id")).alias("customer_id"),
+        F.when(~F.col("_known"), F.lit(-1)).otherwise(F.col("version")).cast("int").alias("customer_version"),
         F.when(F.col("_ki").isNull(), minus_one).otherwise(F.col("inventory_id")).alias("inventory_id"),
         F.when(F.col("_ks").isNull(), minus_one).otherwise(F.col("staff_id")).alias("staff_id"),
         F.coalesce(F.col("_store"), minus_one).alias("store_id"),

@@ -110,15 +110,16 @@ def current_customers(src: Sources) -> DataFrame:
 
 
 def rentals_with_customer_version(
-    src: Sources, rent: DataFrame, columns=("city", "country", "birth_date"), history: DataFrame | None = None
+    src: Sources, rent: DataFrame, columns=("city", "country", "birth_date"), history: DataFrame | None = None, known: str | None = None
 ) -> DataFrame:
     """Adds the customer version valid on each rental's date (and its attributes).
 
     ``history`` is a built customer history (for example the written
-    dimension); by default it is derived from the sources.
+    dimension); by default it is derived from the sources.  ``known`` names a
+    column to add that tells whether the customer exists.
     """
     versions = customer_history(src) if history is None else history
-    return valid_on(rent, versions, "customer_id", "rental_date", columns=columns, salt_from="rental_id")
+    return valid_on(rent, versions, "customer_id", "rental_date", columns=columns, salt_from="rental_id", known=known)
 
 
 def payments_with_deadline(src: Sources, rent: DataFrame) -> DataFrame:

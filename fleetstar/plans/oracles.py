@@ -12,6 +12,7 @@ from fleetstar.plans import (
     customer_reports,
     equipment_reports,
     fleet_reports,
+    ledger,
     loads,
     payment_reports,
     quality,
@@ -19,11 +20,13 @@ from fleetstar.plans import (
     service_reports,
     serving,
     staff_reports,
+    trend_reports,
+    volume_alerts,
 )
 
 MODULES = (
-    calendar_reports, car_totals, control, customer_reports, equipment_reports, fleet_reports, loads, payment_reports, quality,
-    rental_reports, service_reports, serving, staff_reports,
+    calendar_reports, car_totals, control, customer_reports, equipment_reports, fleet_reports, ledger, loads, payment_reports, quality,
+    rental_reports, service_reports, serving, staff_reports, trend_reports, volume_alerts,
 )
 
 

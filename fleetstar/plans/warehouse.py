@@ -27,7 +27,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -70,6 +70,8 @@ AUDIT_SCHEMA = StructType(
         StructField("duration_seconds", DoubleType()),
         StructField("status", StringType()),
         StructField("message", StringType()),
+        StructField("watermark_before", TimestampNTZType()),
+        StructField("watermark_after", TimestampNTZType()),
     ]
 )
 
@@ -88,14 +90,18 @@ Waves = list[list[tuple[str, str, Builder]]]
 
 @dataclass(frozen=True)
 class Outcome:
-    """What writing a target came to: its folders and the rows it gained, changed and refused."""
+    """What writing a target came to: its folders and the rows it gained, changed, refused and lost."""
 
     paths: list[str]
     inserted: int = 0
     updated: int = 0
     failed: int = 0
+    deleted: int = 0
 
 
+#: Up to where a target's sources were read before a run and after it.
+Marks = tuple[dt.datetime | None, dt.datetime | None]
+
 #: (target, operation, action): the action writes below the folder it is given.
 Step = tuple[str, str, Callable[[str], Outcome]]
 
@@ -197,11 +203,14 @@ class Warehouse:
             raise LookupError(f"run {run_id} is not committed")
         return self.spark.read.parquet(*self.written(run_id)[name][0])
 
-    def load_wave(self, run_id: str, attempt: str, steps: list[Step], done: dict[str, tuple[list[str], int]]) -> None:
+    def load_wave(
+        self, run_id: str, attempt: str, steps: list[Step], done: dict[str, tuple[list[str], int]], marks: Mapping[str, Marks] | None = None
+    ) -> None:
         """Write the targets of one wave side by side, leaving out those in ``done``, and add them to it.
 
         Every target gets an audit row, failed ones with their error, before
-        the first error is raised.
+        the first error is raised.  ``marks`` gives the watermarks of targets
+        that read only newer rows.
         """
 
         def load(step: Step) -> tuple[tuple, Exception | None]:
@@ -213,8 +222,8 @@ class Warehouse:
                 error = failure
             end = _now()
             status = "SUCCESS" if error is None else "FAILED"
-            return (run_id, attempt, name, operation, result.paths, result.inserted, result.updated, 0, result.failed,
-                    start, end, (end - start).total_seconds(), status, error and str(error)[:1000]), error
+            return (run_id, attempt, name, operation, result.paths, result.inserted, result.updated, result.deleted, result.failed,
+                    start, end, (end - start).total_seconds(), status, error and str(error)[:1000], *(marks or {}).get(name, (None, None))), error
 
         todo = [step for step in steps if step[0] not in done]
         if not todo:

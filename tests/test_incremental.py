@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from compare import rows_of_duck, rows_of_spark
 from conftest import duck_over
-from fleetstar.plans import incremental, loads, warehouse
+from fleetstar.operators.changes import classify_changes
+from fleetstar.plans import incremental, loads, staff_reports, warehouse
 from fleetstar.plans.common import as_sources
 from fleetstar.sources.schemas import SCHEMAS
 
@@ -131,3 +132,45 @@ def test_a_failed_target_is_audited_and_nothing_is_published(spark, odd):
     whole = [[wave[0], ("dim_car", "UPSERT", lambda src, table: loads.build_dim_car(src))]]
     assert {r[0] for r in warehouse.run_nightly(spark, odd, root, "run", whole).collect()} == {"dim_eq", "dim_car"}
     assert wh.audit().where(F.col("target_table") == "dim_eq").count() == 1
+
+
+def keyed(rows, cols, keys):
+    return {":".join(str(r[cols.index(k)]) for k in keys): r for r in rows}
+
+
+@pytest.mark.parametrize("name", incremental.FOLLOWED)
+def test_published_changes_lead_from_one_night_to_the_next(nights, name):
+    wh, (report, _) = nights
+    keys = incremental.FOLLOWED[name]
+    cols = wh.table(name, "second").columns
+    old, new = (keyed(rows_of_spark(wh.table(name, run), cols), cols, keys) for run in ("first", "second"))
+    want = {k: "inserted" if k not in old else "deleted" if k not in new else "updated" for k in old.keys() | new.keys() if old.get(k) != new.get(k)}
+    got = wh.table("warehouse_changes", "second").where(F.col("target_table") == name).collect()
+    assert {r["row_key"]: r["change"] for r in got} == want and len(got) == len(want)
+    audit = wh.audit().where((F.col("run_id") == "second") & (F.col("target_table") == name)).first()
+    counts = [sum(c == change for c in want.values()) for change in ("inserted", "updated", "deleted")]
+    assert [audit["rows_inserted"], audit["rows_updated"], audit["rows_deleted"]] == counts
+    assert name not in report or list(report[name]) == counts[:2]
+
+
+def test_a_rerun_publishes_nothing_and_marks_advance_once(nights):
+    wh, _ = nights
+    assert wh.table("warehouse_changes", "again").isEmpty()
+    marks = {(r["run_id"], r["target_table"]): (r["watermark_before"], r["watermark_after"]) for r in wh.audit().collect()}
+    assert any(run == "second" and before is not None and before < after for (run, _), (before, after) in marks.items())
+    assert all(marks["again", target] == (after, after) for (run, target), (_, after) in marks.items() if run == "second")
+
+
+def test_payments_and_hierarchy_equal_a_load_over_both_nights(nights, merged):
+    wh, _ = nights
+    for name, sql in (("dim_payment", loads.LOAD_DIM_PAYMENT_SQL), ("bridge_staff_hierarchy", staff_reports.LOAD_STAFF_HIERARCHY_SQL)):
+        cols = [c for c in wh.table(name, "second").columns if c != "payment_key"]
+        assert rows_of_spark(wh.table(name, "second"), cols) == rows_of_duck(merged, sql, cols), name
+
+
+def test_changes_tell_nulls_apart(spark):
+    schema = "k int, a string, b string"
+    before = spark.createDataFrame([(1, None, "x"), (2, None, None), (3, "", "y"), (4, "a", "b")], schema)
+    after = spark.createDataFrame([(1, "x", None), (2, None, None), (3, None, "y"), (5, "a", "b")], schema)
+    found = {r["k"]: r["change"] for r in classify_changes(before, after, ["k"]).collect()}
+    assert found == {1: "updated", 3: "updated", 4: "deleted", 5: "inserted"}
