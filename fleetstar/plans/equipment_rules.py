@@ -30,7 +30,7 @@ def frequent_sets(sets: DataFrame, least: float) -> DataFrame:
     sets = cut_lineage(sets)
     found, held = [], sets.select("members", "baskets", F.array().cast("array<bigint>").alias("items"))
     while True:
-        later = F.filter("members", lambda m: (F.size("items") == 0) | (m > F.element_at("items", -1)))
+        later = F.filter("members", lambda m: F.coalesce(m > F.array_max("items"), F.lit(True)))
         grown = held.select("members", "baskets", "items", F.explode(later).alias("item")).withColumn("items", F.concat("items", F.array("item"))).drop("item")
         frequent = cut_lineage(grown.groupBy("items").agg(F.sum("baskets").alias("n")).where(F.col("n") >= least))
         if frequent.isEmpty():

@@ -12,6 +12,7 @@ from fleetstar.plans import (
     customer_reports,
     equipment_reports,
     fleet_reports,
+    late_members,
     ledger,
     loads,
     payment_reports,
@@ -25,7 +26,7 @@ from fleetstar.plans import (
 )
 
 MODULES = (
-    calendar_reports, car_totals, control, customer_reports, equipment_reports, fleet_reports, ledger, loads, payment_reports, quality,
+    calendar_reports, car_totals, control, customer_reports, equipment_reports, fleet_reports, late_members, ledger, loads, payment_reports, quality,
     rental_reports, service_reports, serving, staff_reports, trend_reports, volume_alerts,
 )
 
