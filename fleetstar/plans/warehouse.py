@@ -330,20 +330,30 @@ def write_audit_log(spark: SparkSession, source: str) -> DataFrame:
 
 
 def summarise(audit: DataFrame, threshold_seconds: float = 600.0) -> DataFrame:
-    """Per run and target: duration, rows and flags for empty loads and slow steps."""
-    ok = audit.where(F.col("status") == "SUCCESS")
-    return ok.groupBy("run_id", "target_table").agg(
+    """Per run and target: duration, rows written, and what needs a look.
+
+    ``rows`` counts inserted, updated and deleted rows of successful attempts.
+    ``zero_rows`` marks a first load that brought nothing; a later night may leave
+    a target as it is.  ``failed`` marks a target without a successful attempt.
+    """
+    done = F.col("status") == "SUCCESS"
+    rows = F.col("rows_inserted") + F.col("rows_updated") + F.col("rows_deleted")
+    # The first run that loaded a target had nothing to keep.
+    first = audit.where(done).groupBy("target_table").agg(F.min_by("run_id", "start_time").alias("_first"))
+    return audit.groupBy("run_id", "target_table").agg(
         F.sum("duration_seconds").alias("duration_seconds"),
-        F.sum("rows_inserted").alias("rows"),
-        F.sum("rows_failed").alias("rows_failed"),
-    ).select(
+        F.coalesce(F.sum(F.when(done, rows)), F.lit(0)).alias("rows"),
+        F.coalesce(F.sum(F.when(done, F.col("rows_failed"))), F.lit(0)).alias("rows_failed"),
+        (~F.max(done)).alias("failed"),
+    ).join(first, "target_table", "left").select(
         "run_id",
         "target_table",
         "duration_seconds",
         "rows",
         "rows_failed",
-        (F.col("rows") == 0).alias("zero_rows"),
+        ((F.col("rows") == 0) & ~F.col("failed") & (F.col("run_id") == F.col("_first"))).alias("zero_rows"),
         (F.col("duration_seconds") > F.lit(threshold_seconds)).alias("over_threshold"),
+        "failed",
     )
 
 

@@ -82,10 +82,10 @@ def test_a_payment_that_moves_during_a_stop_leaves_its_old_rental(spark, monkeyp
     arrive(20, 2)
     commit = changes.VersionedTable.commit
 
-    def stop(self, df, batch_id):
+    def stop(self, df, batch_id, buckets):
         if "summary" in self.root:
             raise OSError("stopped between both commits")
-        commit(self, df, batch_id)
+        commit(self, df, batch_id, buckets)
 
     monkeypatch.setattr(changes.VersionedTable, "commit", stop)
     with pytest.raises(Exception, match="stopped"):
