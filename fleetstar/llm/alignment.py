@@ -106,7 +106,7 @@ def _pieces(path: str) -> tuple[sentencepiece.SentencePieceProcessor, pa.Array]:
 def _bytes(path: str) -> pa.Array:
     """The bytes of each id of a byte-level vocabulary."""
     encoder = encoding(path)
-    return pa.array([encoder.decode_single_token_bytes(i) for i in range(encoder.n_vocab)], pa.large_binary())
+    return pa.array([encoder.decode_single_token_bytes(i) for i in range(encoder.max_token_value + 1)], pa.large_binary())
 
 
 @lru_cache(maxsize=2)

@@ -38,7 +38,7 @@ def token_queues(docs: DataFrame, id_col: str, text_col: str, source_col: str, v
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 some = batch.slice(start, 500)
-                ids = [np.append(i, np.uint16(END_ID)) for i in encode(vocabulary, some["text"].to_pylist())]
+                ids = [np.append(i, np.uint16(END_ID)) for i in encode(vocabulary, some["text"].to_pylist(), special=True)]
                 before = []
                 for source, i in zip(some["source"].to_pylist(), ids, strict=True):
                     before.append(sent.get(source, 0))

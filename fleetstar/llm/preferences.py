@@ -10,9 +10,9 @@ OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
 
 
 def render(role: Column, text: Column) -> Column:
-    """A turn in the chat template; markers inside its own text are broken up so that they cannot open a turn."""
-    clean = F.replace(F.coalesce(text, F.lit("")), F.lit("<|"), F.lit("< |"))
-    return F.concat(F.lit(OPEN), F.coalesce(role, F.lit("")), F.lit("\n"), clean, F.lit(f"{CLOSE}\n"))
+    """A turn in the chat template; markers inside its role or text are broken up so that they cannot open a turn."""
+    role, text = (F.replace(F.coalesce(part, F.lit("")), F.lit("<|"), F.lit("< |")) for part in (role, text))
+    return F.concat(F.lit(OPEN), role, F.lit("\n"), text, F.lit(f"{CLOSE}\n"))
 
 
 def format_preferences(

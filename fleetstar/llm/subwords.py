@@ -13,6 +13,8 @@ import tiktoken
 #: How the vocabulary cuts a text before it merges bytes.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
+#: The vocabulary's one special token.
+SPECIAL = {"<|endoftext|>": 50256}
 
 
 def vocabulary_file(folder: str | None = None) -> str:
@@ -25,10 +27,13 @@ def encoding(path: str) -> tiktoken.Encoding:
     """The vocabulary's encoder; each worker process reads the file once."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("bytes", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("bytes", pat_str=PIECES, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
-def encode(path: str, texts: Sequence[str | None]) -> list[np.ndarray]:
-    """Ids of each text as 16-bit numbers; a null text has none.  Special strings are ordinary text."""
-    encoder = encoding(path)
-    return [np.asarray(encoder.encode_to_numpy(text, disallowed_special=()) if text else (), np.uint16) for text in texts]
+def encode(path: str, texts: Sequence[str | None], special: bool = False) -> list[np.ndarray]:
+    """Ids of each text as 16-bit numbers; a null text has none.
+
+    The special token's string is ordinary text unless ``special`` asks for its id.
+    """
+    encoder, allowed = encoding(path), set(SPECIAL) if special else set()
+    return [np.asarray(encoder.encode_to_numpy(text, allowed_special=allowed, disallowed_special=()) if text else (), np.uint16) for text in texts]

@@ -98,10 +98,10 @@ def _partial_groups(links: np.ndarray, left: np.ndarray, right: np.ndarray) -> t
     """Smallest id reachable within a block of links, for its rows and its columns."""
     none = np.iinfo(np.int64).max
     while True:
-        seen = left.sum(dtype=np.float64), right.sum(dtype=np.float64)
+        seen = left, right
         left = np.minimum(left, np.where(links, right, none).min(axis=1))
         right = np.minimum(right, np.where(links, left[:, None], none).min(axis=0))
-        if seen == (left.sum(dtype=np.float64), right.sum(dtype=np.float64)):
+        if np.array_equal(seen[0], left) and np.array_equal(seen[1], right):
             return left, right
 
 
