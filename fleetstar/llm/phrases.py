@@ -7,7 +7,7 @@ out frequent means that the sample missed something, so a further pass counts
 what becomes possible through it, until a pass finds nothing new.  The sample
 decides only how much is counted in which pass, never the result.
 
-These passes count 64-bit codes, as most phrases of the border are rare and need
+These passes count 48-bit codes, as most phrases of the border are rare and need
 not be spelled.  A last pass spells and counts the few whose code is frequent, so
 phrases that share a code are told apart.  The proposed and the frequent phrases
 travel as bitmaps of fixed size; a phrase that shares a bit with one of them is
@@ -32,13 +32,16 @@ from fleetstar.operators.skew import salted_join
 #: Words whose phrases are counted together before they are sent on.
 CHUNK = 1 << 19
 
+#: A counted phrase travels as one number: 48 bits of its code, this mark, and its count up to the most that fits.
+PART, MOST = 1 << 15, (1 << 15) - 1
+
 STOP = b"."
 #: Lower-cases A-Z and turns everything that ends a piece into the stop.
 LETTERS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz" + STOP * 10)
 
 
 def _proposed(bitmap: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    slots = codes >> np.uint64(1) & np.uint64(8 * len(bitmap) - 1)
+    slots = codes >> np.uint64(16) & np.uint64(8 * len(bitmap) - 1)
     return (bitmap[(slots >> np.uint64(3)).astype(np.intp)] >> (slots & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
@@ -124,7 +127,7 @@ def _encoded(texts: DataFrame, sample: float) -> DataFrame:
 def _frequent_codes(encoded: DataFrame, max_words: int, min_count: int, known: np.ndarray, before: np.ndarray | None) -> DataFrame:
     """One pass: the codes of frequent phrases among those that ``known`` makes possible and ``before`` did not.
 
-    The last bit of a code is set if the phrase can be part of a longer one.
+    The bit ``PART`` of a code is set if the phrase can be part of a longer one.
     """
     shared = encoded.sparkSession.sparkContext.broadcast((known, before))
 
@@ -134,19 +137,25 @@ def _frequent_codes(encoded: DataFrame, max_words: int, min_count: int, known: n
             for start, end in _parts(pc.binary_length(texts).to_numpy(), 8 * CHUNK):
                 words = np.frombuffer(b"".join(texts[start:end].to_pylist()), np.uint64)
                 for n, _, codes in _possible(words, max_words, *shared.value):
-                    marked = codes & np.uint64(2**64 - 2) | np.uint64(n < max_words)
-                    yield pa.RecordBatch.from_arrays(pc.value_counts(pa.array(marked.view(np.int64))).flatten(), ["code", "times"])
+                    marked = codes & np.uint64(2**64 - 2**16) | np.uint64(PART * (n < max_words))
+                    found, times = (c.to_numpy() for c in pc.value_counts(pa.array(marked.view(np.int64))).flatten())
+                    # A count beyond what fits goes in several rows.
+                    rows = -(-times // MOST)
+                    left = np.repeat(times, rows) - MOST * (np.arange(rows.sum()) - np.repeat(np.cumsum(rows) - rows, rows))
+                    yield pa.RecordBatch.from_arrays([pa.array(np.repeat(found, rows) | np.minimum(left, MOST))], ["counted"])
 
     # Most codes of the border occur once, so adding them up before the shuffle would only take memory.
-    rows = encoded.select("codes").mapInArrow(count, "code long, times long").repartition("code")
-    found = stored(rows.groupBy("code").agg(F.sum("times").alias("times")).where(F.col("times") >= min_count).select("code"), "frequent-phrases")
+    code = F.col("counted").bitwiseAND(-1 - MOST)
+    rows = encoded.select("codes").mapInArrow(count, "counted long").repartition(code)
+    counts = rows.groupBy(code.alias("code")).agg(F.sum(F.col("counted").bitwiseAND(MOST)).alias("times"))
+    found = stored(counts.where(F.col("times") >= min_count).select("code"), "frequent-phrases")
     shared.destroy()
     return found
 
 
 def _with_phrases(bitmap: np.ndarray, found: DataFrame) -> np.ndarray:
     """The bitmap with the phrases of ``found`` added, gathered from pieces of 4 KB."""
-    slot = F.shiftright("code", 1).bitwiseAND(8 * len(bitmap) - 1)
+    slot = F.shiftright("code", 16).bitwiseAND(8 * len(bitmap) - 1)
     pieces = found.groupBy(F.shiftright(slot, 15).alias("piece")).agg(F.bitmap_construct_agg(slot.bitwiseAND((1 << 15) - 1)).alias("bits"))
     bitmap = bitmap.copy()
     for piece, bits in pieces.collect():  # As many bytes as the bitmap has, at most.
@@ -160,7 +169,7 @@ def _mined(encoded: DataFrame, max_words: int, min_count: int, known: np.ndarray
     while True:
         frequent = _frequent_codes(encoded, max_words, min_count, known, before)
         found = _with_phrases(found, frequent)
-        now = _with_phrases(known, frequent.where(F.col("code").bitwiseAND(1) == 1))
+        now = _with_phrases(known, frequent.where(F.col("code").bitwiseAND(PART) != 0))
         if np.array_equal(now, known):
             return found
         known, before = now, known

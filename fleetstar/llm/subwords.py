@@ -22,12 +22,12 @@ def vocabulary_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
-@lru_cache(maxsize=2)
-def encoding(path: str) -> tiktoken.Encoding:
+@lru_cache(maxsize=4)
+def encoding(path: str, special: bool = False) -> tiktoken.Encoding:
     """The vocabulary's encoder; each worker process reads the file once."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("bytes", pat_str=PIECES, mergeable_ranks=ranks, special_tokens=SPECIAL)
+    return tiktoken.Encoding("bytes", pat_str=PIECES, mergeable_ranks=ranks, special_tokens=SPECIAL if special else {})
 
 
 def encode(path: str, texts: Sequence[str | None], special: bool = False) -> list[np.ndarray]:
@@ -35,5 +35,5 @@ def encode(path: str, texts: Sequence[str | None], special: bool = False) -> lis
 
     The special token's string is ordinary text unless ``special`` asks for its id.
     """
-    encoder, allowed = encoding(path), set(SPECIAL) if special else set()
+    encoder, allowed = encoding(path, special), set(SPECIAL) if special else set()
     return [np.asarray(encoder.encode_to_numpy(text, allowed_special=allowed, disallowed_special=()) if text else (), np.uint16) for text in texts]

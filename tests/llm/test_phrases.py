@@ -62,6 +62,12 @@ def test_longer_phrases_are_counted_too(spark):
     assert found == {"a b c": 12, "b c d": 13, "c d e": 12, "a b c d": 12, "b c d e": 12, "a b c d e": 12}
 
 
+def test_counts_too_large_for_one_row_stay_exact(spark):
+    docs = spark.createDataFrame([("ab cd ef. " * 70_001, "en"), ("ab cd", "en")], "text string, lang string")
+    found = {r["phrase"]: r["times"] for r in phrases.frequent_phrases(docs, min_count=70_002).where("words > 0").collect()}
+    assert found == {"ab": 70_002, "cd": 70_002, "ab cd": 70_002}
+
+
 def test_scores_stay_exact_beyond_64_bits(spark):
     big = 3_000_000_019
     counts = [("en", 0, "", 9 * big), ("en", 1, "a", big + 2), ("en", 1, "b", big + 1), ("en", 2, "a b", big)]
