@@ -144,17 +144,19 @@ def redact_secrets(docs: DataFrame, *, text_col: str = "text", mark: str = "[sec
     """
     digest = F.md5(F.coalesce(F.col(text_col), F.lit("")))
     found = secret_spans(docs.select(digest.alias("digest"), F.col(text_col).alias("text")), id_col="digest")
-    found = stored(found.where(F.size("spans") > 0).dropDuplicates(["digest"]).select(F.col("digest").alias("_digest"), F.col("spans").alias("_spans")), "secret-texts")
-    text = F.col(text_col)
+    found = stored(found.where(F.size("spans") > 0).dropDuplicates(["digest"]), "secret-texts")
+    # The document stays one column until the end, so that its own columns may have any name.
+    rows = docs.select(F.struct("*").alias("doc"), digest.alias("digest"))
+    text = F.col("doc")[text_col]
 
     def cut(state: Column, span: Column) -> Column:
         apart = span["start"] >= state["at"]
         before = F.substring(text, (state["at"] + 1).cast("int"), F.greatest(span["start"] - state["at"], F.lit(0)).cast("int"))
         return F.struct(F.when(apart, F.concat(state["out"], before, F.lit(mark))).otherwise(state["out"]).alias("out"), F.greatest(state["at"], span["end"]).alias("at"))
 
-    rest = F.aggregate("_spans", F.struct(F.lit("").alias("out"), F.lit(0).cast("long").alias("at")), cut, lambda s: F.concat(s["out"], F.substring(text, (s["at"] + 1).cast("int"), F.length(text))))
-    joined = docs.join(found, digest == F.col("_digest"), "left")
-    return joined.withColumn(text_col, F.when(F.col("_spans").isNull(), text).otherwise(rest)).select(*docs.columns)
+    rest = F.aggregate("spans", F.struct(F.lit("").alias("out"), F.lit(0).cast("long").alias("at")), cut, lambda s: F.concat(s["out"], F.substring(text, (s["at"] + 1).cast("int"), F.length(text))))
+    clean = F.when(F.col("spans").isNull(), text).otherwise(rest)
+    return rows.join(found, "digest", "left").select(*[(clean if c == text_col else F.col("doc")[c]).alias(c) for c in docs.columns])
 
 
 def _listed(spans: Column) -> Column:

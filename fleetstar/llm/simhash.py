@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetstar.llm.components import components
-from fleetstar.llm.tables import documents, stored
+from fleetstar.llm.tables import columns_of, documents, stored
 
 BITS = 64
 SEED = 42
@@ -138,8 +138,8 @@ def without_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col
     kept = docs.join(losers.select(id_col), id_col, "left_anti")
     repeated = losers.where(F.col("first") == F.col(id_col)).select(id_col)
     if repeated.isEmpty():
-        return kept.select(*docs.columns)
-    return kept.select(*docs.columns).union(docs.join(repeated, id_col, "left_semi").dropDuplicates([id_col]).select(*docs.columns))
+        return kept.select(*columns_of(docs))
+    return kept.select(*columns_of(docs)).union(docs.join(repeated, id_col, "left_semi").dropDuplicates([id_col]).select(*columns_of(docs)))
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

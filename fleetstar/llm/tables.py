@@ -26,6 +26,11 @@ def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def columns_of(df: DataFrame) -> list[Column]:
+    """All columns in order, also those with a dot in their names."""
+    return [F.col(f"`{name.replace('`', '``')}`") for name in df.columns]
+
+
 def running_total(
     df: DataFrame, value: Column, name: str, *, bucket: Column, order: Sequence[Column], by: Sequence[str] = ()
 ) -> DataFrame:

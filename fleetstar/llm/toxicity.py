@@ -179,7 +179,9 @@ class ToxicityModel:
                 yield batch.filter(pa.array([intercept + sum(weights[i] for i in panel.fires(t.as_py())) < most for t in text], pa.bool_()))
 
         place = docs.columns.index(text_col)
-        return docs.mapInArrow(kept, docs.schema)
+        # Numbered columns, as names with a dot would not be found.
+        plain = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])
+        return plain.mapInArrow(kept, plain.schema).toDF(*docs.columns)
 
 
 def fit_toxicity(

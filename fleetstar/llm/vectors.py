@@ -121,9 +121,10 @@ def embedding_groups(
     directly), ``component_id`` (smallest id reachable by links, its own
     included) and ``kept`` (it is that smallest id).  Vectors that are null,
     empty or all zero, or hold a null or non-finite component, and rows without
-    label link with nothing, as do vectors of another width than most of the
-    sample.  Other columns are ignored.  The quantiser is fitted on
-    ``sample_rows`` vectors at most; every vector is indexed and compared.
+    label link with nothing.  Vectors of different widths never link; each width
+    has a quantiser of its own.  Other columns are ignored.  The quantisers are
+    fitted on ``sample_rows`` vectors together, but at least one of each width;
+    every vector is indexed and compared.
     Equal vectors are compared once and counted as often as they occur.
     """
     rows = vectors.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"), F.col(vector_col).alias("vector"))
@@ -131,45 +132,51 @@ def embedding_groups(
     usable = F.col("id").isNotNull() & F.col("label").isNotNull() & finite & F.exists("vector", lambda x: x != 0)
     known = rows.where(usable).groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     known = stored(known, "distinct-vectors")
-    drawn = known.orderBy(F.xxhash64("id"), "id").limit(sample_rows).select("vector").toPandas()["vector"]
-    if drawn.empty:
+    widths = [w for (w,) in known.select(F.size("vector")).distinct().collect()]
+    if not widths:
         return _labelled(rows, known.selectExpr("label", "vector", "0L links", "id component"), usable, id_col)
-    width = int(drawn.map(len).mode()[0])
-    quantiser = Quantiser.fit(unit(np.stack([v for v in drawn if len(v) == width])), lists)
+    quantisers = {}
+    for width in widths:
+        some = known.where(F.size("vector") == width).orderBy(F.xxhash64("id"), "id").limit(max(1, sample_rows // len(widths)))
+        quantisers[width] = Quantiser.fit(unit(np.stack(some.select("vector").toPandas()["vector"])), lists)
     radius = float(np.sqrt(2 - 2 * min_cosine))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            flat = batch["vector"].flatten().to_numpy(zero_copy_only=False).astype(np.float32)
-            own, near = quantiser.reach(unit(flat.reshape(-1, width)), radius)
-            # A pair in two lists is found from the lower list; later both ends count it.
-            near &= np.arange(near.shape[1]) >= own[:, None]
-            packed = [v.tobytes() for v in flat.reshape(-1, width)]
-            yield pa.RecordBatch.from_arrays(
-                [batch["id"], batch["label"], batch["copies"], pa.array(packed, pa.binary()), pa.array(own.astype(np.int32)), pa.array([np.flatnonzero(n).astype(np.int32) for n in near], pa.list_(pa.int32()))],
-                ["id", "label", "copies", "vector", "own", "near"],
-            )
+            sizes = batch["width"].to_numpy()
+            for width in np.unique(sizes):
+                some = batch.filter(pa.array(sizes == width))
+                flat = some["vector"].flatten().to_numpy(zero_copy_only=False).astype(np.float32).reshape(-1, width)
+                own, near = quantisers[width].reach(unit(flat), radius)
+                # A pair in two lists is found from the lower list; later both ends count it.
+                near &= np.arange(near.shape[1]) >= own[:, None]
+                packed = [v.tobytes() for v in flat]
+                yield pa.RecordBatch.from_arrays(
+                    [*(some[c] for c in ("id", "label", "width", "copies")), pa.array(packed, pa.binary()), pa.array(own.astype(np.int32)), pa.array([np.flatnonzero(n).astype(np.int32) for n in near], pa.list_(pa.int32()))],
+                    ["id", "label", "width", "copies", "vector", "own", "near"],
+                )
 
     kinds = {c: known.schema[c].dataType.simpleString() for c in ("id", "label")}
-    placed = known.where(F.size("vector") == width).mapInArrow(place, f"id {kinds['id']}, label {kinds['label']}, copies long, vector binary, own int, near array<int>")
+    sized = known.withColumn("width", F.size("vector"))
+    placed = sized.mapInArrow(place, f"id {kinds['id']}, label {kinds['label']}, width int, copies long, vector binary, own int, near array<int>")
     placed = stored(placed, "placed-vectors")
-    members = placed.groupBy("label", F.col("own").alias("list")).agg(F.count("*").alias("members"))
-    visits = placed.select("label", F.explode("near").alias("list")).groupBy("label", "list").agg(F.count("*").alias("visitors"))
-    parts = members.join(visits, ["label", "list"]).select("label", "list", F.ceil(F.col("members") / BLOCK).alias("m"), F.ceil(F.col("visitors") / BLOCK).alias("v"))
+    block = ["label", "width", "list"]
+    members = placed.groupBy("label", "width", F.col("own").alias("list")).agg(F.count("*").alias("members"))
+    visits = placed.select("label", "width", F.explode("near").alias("list")).groupBy(*block).agg(F.count("*").alias("visitors"))
+    parts = members.join(visits, block).select(*block, F.ceil(F.col("members") / BLOCK).alias("m"), F.ceil(F.col("visitors") / BLOCK).alias("v"))
     deal = F.xxhash64("id")
-    inside = placed.withColumn("list", F.col("own")).join(parts, ["label", "list"])
+    inside = placed.withColumn("list", F.col("own")).join(parts, block)
     inside = inside.withColumn("part", F.pmod(deal, "m")).withColumn("turn", F.explode(F.sequence(F.lit(0).cast("long"), F.col("v") - 1)))
-    asking = placed.withColumn("list", F.explode("near")).join(parts, ["label", "list"])
+    asking = placed.withColumn("list", F.explode("near")).join(parts, block)
     asking = asking.withColumn("turn", F.pmod(deal, "v")).withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("m") - 1)))
-    columns = ["label", "list", "part", "turn", "id", "copies", "vector", "own"]
+    columns = [*block, "part", "turn", "id", "copies", "vector", "own"]
     both = inside.select(*columns, F.lit(True).alias("member")).union(asking.select(*columns, F.lit(False).alias("member")))
 
     def compare(table: pa.Table) -> pa.Table:
         member = table["member"].to_numpy()
         ids, copies = table["id"].to_numpy().astype(np.int64), table["copies"].to_numpy()
-        exact, of_list = unit(_matrix(table["vector"], width)), table["list"][0].as_py()
+        width, of_list = table["width"][0].as_py(), table["list"][0].as_py()
+        exact, quantiser = unit(_matrix(table["vector"], width)), quantisers[width]
         x, y = np.flatnonzero(~member), np.flatnonzero(member)
         cross = table["own"].to_numpy()[x] != of_list
         codes, error = quantiser.encode(exact[y], of_list)
@@ -191,8 +198,8 @@ def embedding_groups(
             "root": np.concatenate([left, right]),
         })
 
-    # Dealt anew by all four, or else the joins above would leave every part of a long list to one task.
-    blocks = both.repartition("label", "list", "part", "turn").groupBy("label", "list", "part", "turn")
+    # Dealt anew by all five, or else the joins above would leave every part of a long list to one task.
+    blocks = both.repartition(*block, "part", "turn").groupBy(*block, "part", "turn")
     found = stored(blocks.applyInArrow(compare, "id long, links long, root long"), "vector-links")
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
     groups = components(found, "id", "root").withColumnRenamed("node", "id")
