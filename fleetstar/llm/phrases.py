@@ -124,12 +124,30 @@ def _encoded(texts: DataFrame, sample: float) -> DataFrame:
     return stored(texts.mapInArrow(encode, "sampled boolean, codes binary"), "word-codes", "zstd")
 
 
+def _in_ranges(counted: np.ndarray, bits: int) -> pa.RecordBatch:
+    """Counted phrases as one row for each range of codes, the first ``bits`` of which are equal.
+
+    ``heads`` has the first 16 bits of each code and its count, ``rests`` the
+    other 32 bits.  In order, heads repeat and take next to no room once compressed.
+    """
+    numbers = counted.view(np.uint64)
+    keys = numbers & np.uint64(0xFFFF << 48) | (numbers & np.uint64(0xFFFF)) << np.uint64(32) | numbers >> np.uint64(16) & np.uint64(0xFFFFFFFF)
+    keys.sort()
+    ranges = (keys >> np.uint64(64 - bits)).astype(np.int32)
+    first = np.flatnonzero(np.diff(ranges, prepend=-1))
+    cuts = pa.array(np.append(first, len(keys)).astype(np.int32))
+    halves = ((keys >> np.uint64(32)).astype(np.uint32), keys.astype(np.uint32))
+    return pa.RecordBatch.from_arrays([pa.array(ranges[first]), *(pa.ListArray.from_arrays(cuts, pa.array(h.view(np.int32))) for h in halves)], ["range", "heads", "rests"])
+
+
 def _frequent_codes(encoded: DataFrame, max_words: int, min_count: int, known: np.ndarray, before: np.ndarray | None) -> DataFrame:
     """One pass: the codes of frequent phrases among those that ``known`` makes possible and ``before`` did not.
 
     The bit ``PART`` of a code is set if the phrase can be part of a longer one.
     """
     shared = encoded.sparkSession.sparkContext.broadcast((known, before))
+    # A few ranges for each task of the shuffle.
+    bits = min(16, (4 * int(encoded.sparkSession.conf.get("spark.sql.shuffle.partitions"))).bit_length())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -142,12 +160,15 @@ def _frequent_codes(encoded: DataFrame, max_words: int, min_count: int, known: n
                     # A count beyond what fits goes in several rows.
                     rows = -(-times // MOST)
                     left = np.repeat(times, rows) - MOST * (np.arange(rows.sum()) - np.repeat(np.cumsum(rows) - rows, rows))
-                    yield pa.RecordBatch.from_arrays([pa.array(np.repeat(found, rows) | np.minimum(left, MOST))], ["counted"])
+                    yield _in_ranges(np.repeat(found, rows) | np.minimum(left, MOST), bits)
 
     # Most codes of the border occur once, so adding them up before the shuffle would only take memory.
-    code = F.col("counted").bitwiseAND(-1 - MOST)
-    rows = encoded.select("codes").mapInArrow(count, "counted long").repartition(code)
-    counts = rows.groupBy(code.alias("code")).agg(F.sum(F.col("counted").bitwiseAND(MOST)).alias("times"))
+    rows = encoded.select("codes").mapInArrow(count, "range int, heads array<int>, rests array<int>").repartition("range")
+    rows = rows.select("range", F.inline(F.arrays_zip("heads", "rests")).alias("head", "rest"))
+    start, rest = F.shiftleft(F.shiftright("head", 16).cast("long"), 48), F.shiftleft(F.col("rest").cast("long").bitwiseAND(0xFFFFFFFF), 16)
+    code = start.bitwiseOR(rest).bitwiseOR(F.col("head").bitwiseAND(PART).cast("long"))
+    # The range is part of the code; naming it keeps the rows where they are.
+    counts = rows.groupBy("range", code.alias("code")).agg(F.sum(F.col("head").bitwiseAND(MOST)).alias("times"))
     found = stored(counts.where(F.col("times") >= min_count).select("code"), "frequent-phrases")
     shared.destroy()
     return found
