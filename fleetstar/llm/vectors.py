@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +26,17 @@ from fleetstar.llm.tables import stored
 SUBSPACES = 8
 #: Vectors of one list that one task compares with as many others.
 BLOCK = 2048
+#: Distinct vectors to a list on average, the fewest and most lists, and sampled vectors a list is fitted on.
+LIST_SIZE, LISTS, FITTED_ON = 512, (32, 4096), 20
+#: Vectors whose distances to all centres are held at once.
+PLACED = 1024
 #: Rounding of single-precision tables, allowed for on top of the code's error.
 SLACK = 1e-3
 
 
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return (np.einsum("ij,ij->i", centres, centres) - 2 * points @ centres.T).argmin(axis=1)
+    squares, parts = np.einsum("ij,ij->i", centres, centres), range(0, len(points), PLACED)
+    return np.concatenate([(squares - 2 * points[start : start + PLACED] @ centres.T).argmin(axis=1) for start in parts])
 
 
 def _kmeans(points: np.ndarray, count: int, rounds: int = 8) -> np.ndarray:
@@ -82,12 +88,16 @@ class Quantiser:
             total += np.take(table, codes[:, s], axis=1)
         return np.sqrt(total)
 
+    @cached_property
+    def apart(self) -> np.ndarray:
+        """Distances between the centres of all lists."""
+        return np.stack([np.linalg.norm(self.centres - centre, axis=1) for centre in self.centres])
+
     def reach(self, vectors: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
         """Own list of each vector, and a matrix of the lists whose border is within ``radius``."""
         far = np.einsum("ij,ij->i", self.centres, self.centres) - 2 * vectors @ self.centres.T
         own = far.argmin(axis=1)
-        apart = np.linalg.norm(self.centres[own][:, None] - self.centres[None], axis=2)
-        return own, far - far[np.arange(len(far)), own][:, None] <= 2 * radius * apart + 1e-9
+        return own, far - far[np.arange(len(far)), own][:, None] <= 2 * radius * self.apart[own] + 1e-9
 
 
 def _matrix(column: pa.Array, width: int) -> np.ndarray:
@@ -112,7 +122,7 @@ def embedding_groups(
     vector_col: str = "embedding",
     label_col: str = "label",
     min_cosine: float = 0.98,
-    lists: int = 32,
+    lists: int | None = None,
     sample_rows: int = 20_000,
 ) -> DataFrame:
     """Link vectors of equal label whose cosine is at least ``min_cosine``.
@@ -122,9 +132,10 @@ def embedding_groups(
     included) and ``kept`` (it is that smallest id).  Vectors that are null,
     empty or all zero, or hold a null or non-finite component, and rows without
     label link with nothing.  Vectors of different widths never link; each width
-    has a quantiser of its own.  Other columns are ignored.  The quantisers are
-    fitted on ``sample_rows`` vectors together, but at least one of each width;
-    every vector is indexed and compared.
+    has a quantiser of its own.  Other columns are ignored.  The number of lists
+    grows with the vectors of a width, from 32 to 4,096, unless ``lists`` sets it.
+    The quantisers are fitted on ``sample_rows`` vectors together, or on 20 a list
+    where that is more; every vector is indexed and compared.
     Equal vectors are compared once and counted as often as they occur.
     """
     rows = vectors.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"), F.col(vector_col).alias("vector"))
@@ -132,20 +143,21 @@ def embedding_groups(
     usable = F.col("id").isNotNull() & F.col("label").isNotNull() & finite & F.exists("vector", lambda x: x != 0)
     known = rows.where(usable).groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     known = stored(known, "distinct-vectors")
-    widths = [w for (w,) in known.select(F.size("vector")).distinct().collect()]
-    if not widths:
+    sizes = {r["width"]: r["count"] for r in known.groupBy(F.size("vector").alias("width")).count().collect()}
+    if not sizes:
         return _labelled(rows, known.selectExpr("label", "vector", "0L links", "id component"), usable, id_col)
     quantisers = {}
-    for width in widths:
-        some = known.where(F.size("vector") == width).orderBy(F.xxhash64("id"), "id").limit(max(1, sample_rows // len(widths)))
-        quantisers[width] = Quantiser.fit(unit(np.stack(some.select("vector").toPandas()["vector"])), lists)
+    for width, size in sizes.items():
+        count = lists or int(np.clip(size // LIST_SIZE, *LISTS))
+        some = known.where(F.size("vector") == width).orderBy(F.xxhash64("id"), "id").limit(max(sample_rows // len(sizes), FITTED_ON * count))
+        quantisers[width] = Quantiser.fit(unit(np.stack(some.select("vector").toPandas()["vector"])), count)
     radius = float(np.sqrt(2 - 2 * min_cosine))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = batch["width"].to_numpy()
-            for width in np.unique(sizes):
-                some = batch.filter(pa.array(sizes == width))
+        for batch in (whole.slice(start, PLACED) for whole in batches for start in range(0, whole.num_rows, PLACED)):
+            of_width = batch["width"].to_numpy()
+            for width in np.unique(of_width):
+                some = batch.filter(pa.array(of_width == width))
                 flat = some["vector"].flatten().to_numpy(zero_copy_only=False).astype(np.float32).reshape(-1, width)
                 own, near = quantisers[width].reach(unit(flat), radius)
                 # A pair in two lists is found from the lower list; later both ends count it.

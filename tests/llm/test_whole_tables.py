@@ -99,3 +99,18 @@ def test_digests_of_documents_match_python(spark, tmp_path):
     pieces = {(r["doc_id"], r["start"]): r["ids"] for r in packing.pack_documents(docs).collect()}
     found = packing.packed_documents(spark, str(tmp_path)).collect()
     assert {(r["doc_id"], r["start"]): r["ids_crc32"] for r in found} == {k: zlib.crc32(v) for k, v in pieces.items()}
+
+
+def test_more_vectors_get_more_lists_and_keep_their_links(spark, monkeypatch):
+    draw = np.random.default_rng(5)
+    rows = draw.normal(size=(900, 8))
+    rows[600:] = rows[:300] + draw.normal(size=(300, 8)) * 0.05
+    fitted, fit = [], vectors.Quantiser.fit
+    monkeypatch.setattr(vectors, "LIST_SIZE", 10)
+    monkeypatch.setattr(vectors.Quantiser, "fit", lambda sample, lists: fitted.append(lists) or fit(sample, lists))
+    table = spark.createDataFrame([(i, row.tolist(), 0) for i, row in enumerate(rows)], "vec_id long, embedding array<float>, label int")
+    found = {r["vec_id"]: r["n_links"] for r in vectors.embedding_groups(table).collect()}
+    exact = vectors.unit(rows.astype(np.float32))
+    near = exact @ exact.T >= 0.98
+    assert fitted == [90]
+    assert found == {i: int(near[i].sum()) - 1 for i in range(len(rows))}
