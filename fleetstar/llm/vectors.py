@@ -26,7 +26,7 @@ from fleetstar.llm.tables import stored
 SUBSPACES = 8
 #: Vectors of one list that one task compares with as many others.
 BLOCK = 2048
-#: Distinct vectors to a list on average, the fewest and most lists, and sampled vectors a list is fitted on.
+#: Distinct vectors of the largest label to a list on average, the fewest and most lists, and sampled vectors a list is fitted on.
 LIST_SIZE, LISTS, FITTED_ON = 512, (32, 4096), 20
 #: Vectors whose distances to all centres are held at once.
 PLACED = 1024
@@ -80,13 +80,14 @@ class Quantiser:
         return codes, np.sqrt(error)
 
     def distances(self, queries: np.ndarray, codes: np.ndarray, of_list: int) -> np.ndarray:
-        """Distance of each query to each coded vector of a list, summed from lookup tables."""
+        """Squared distance of each query to each coded vector of a list, summed from lookup tables."""
         rest = queries - self.centres[of_list]
-        total = np.zeros((len(queries), len(codes)), np.float32)
+        total = np.zeros((len(codes), len(queries)), np.float32)
         for s, part in enumerate(np.array_split(rest, len(self.words), axis=1)):
-            table = ((part[:, None, :] - self.words[s][None]) ** 2).sum(axis=2).astype(np.float32)
-            total += np.take(table, codes[:, s], axis=1)
-        return np.sqrt(total)
+            words = self.words[s]
+            table = (words**2).sum(axis=1)[:, None] + (part**2).sum(axis=1) - 2 * words @ part.T
+            total += table.astype(np.float32)[codes[:, s]]
+        return total.T
 
     @cached_property
     def apart(self) -> np.ndarray:
@@ -133,7 +134,7 @@ def embedding_groups(
     empty or all zero, or hold a null or non-finite component, and rows without
     label link with nothing.  Vectors of different widths never link; each width
     has a quantiser of its own.  Other columns are ignored.  The number of lists
-    grows with the vectors of a width, from 32 to 4,096, unless ``lists`` sets it.
+    grows with the largest label of a width, from 32 to 4,096, unless ``lists`` sets it.
     The quantisers are fitted on ``sample_rows`` vectors together, or on 20 a list
     where that is more; every vector is indexed and compared.
     Equal vectors are compared once and counted as often as they occur.
@@ -143,7 +144,8 @@ def embedding_groups(
     usable = F.col("id").isNotNull() & F.col("label").isNotNull() & finite & F.exists("vector", lambda x: x != 0)
     known = rows.where(usable).groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     known = stored(known, "distinct-vectors")
-    sizes = {r["width"]: r["count"] for r in known.groupBy(F.size("vector").alias("width")).count().collect()}
+    largest = known.groupBy(F.size("vector").alias("width"), "label").count().groupBy("width").agg(F.max("count").alias("count"))
+    sizes = {r["width"]: r["count"] for r in largest.collect()}
     if not sizes:
         return _labelled(rows, known.selectExpr("label", "vector", "0L links", "id component"), usable, id_col)
     quantisers = {}
@@ -192,10 +194,11 @@ def embedding_groups(
         x, y = np.flatnonzero(~member), np.flatnonzero(member)
         cross = table["own"].to_numpy()[x] != of_list
         codes, error = quantiser.encode(exact[y], of_list)
+        within = (radius + error + SLACK) ** 2
         links = np.zeros((len(x), len(y)), bool)
         for start in range(0, len(x), 256):
             part = x[start : start + 256]
-            close = quantiser.distances(exact[part], codes, of_list) <= radius + error + SLACK
+            close = quantiser.distances(exact[part], codes, of_list) <= within
             if (asked := np.flatnonzero(close.any(axis=1))).size:
                 cosine = exact[part[asked]] @ exact[y].T
                 links[start + asked] = close[asked] & (cosine >= min_cosine) & (ids[part[asked]][:, None] != ids[y])
