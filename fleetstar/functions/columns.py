@@ -78,3 +78,9 @@ def covid_period(d: str | Column) -> Column:
 def null_safe_differs(a: Column, b: Column) -> Column:
     """True when the values differ, nulls comparing equal only to nulls."""
     return ~a.eqNullSafe(b)
+
+
+def array_median(values: Column) -> Column:
+    """The median of an array's numbers; of an even count the mean of the middle two."""
+    ordered, size = F.array_sort(values), F.size(values)
+    return (F.get(ordered, F.floor((size - 1) / 2).cast("int")) + F.get(ordered, F.floor(size / 2).cast("int"))) / 2

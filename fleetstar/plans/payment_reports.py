@@ -54,10 +54,12 @@ def late_by_store(spark: SparkSession, source: str | Sources) -> DataFrame:
     """Rentals, late rentals and late share per home store, with its city."""
     src = as_sources(spark, source)
     rent = model.rentals(src).select("rental_id", "inventory_id", "payment_deadline")
-    flagged = model.rental_stores(src, _rental_late(src, rent))
-    per = flagged.groupBy("store_id").agg(
+    per_car = _rental_late(src, rent).groupBy("inventory_id").agg(
         F.count(F.lit(1)).alias("rentals"), F.count(F.when(F.col("late"), 1)).alias("late_rentals")
     )
+    per = model.rental_stores(src, per_car).groupBy("store_id").agg(
+        F.sum("rentals").alias("rentals"), F.sum("late_rentals").alias("late_rentals")
+    )
     loc = F.broadcast(model.store_locations(src).select("store_id", "city", "country"))
     out = per.join(loc, "store_id", "left")
     return out.select(

@@ -195,18 +195,25 @@ def weekend_pattern(spark: SparkSession, source: str | Sources) -> DataFrame:
 def typical_rental(spark: SparkSession, source: str | Sources) -> DataFrame:
     """Total revenue, mean length and rate, and the most rented producer."""
     src = as_sources(spark, source)
-    rent = model.rental_cars(src, model.rentals(src).select("rental_id", "inventory_id", "rental_rate", "rental_date", "return_date"))
-    totals = rent.agg(
-        F.count(F.lit(1)).alias("rentals"),
-        F.sum("rental_rate").cast(REVENUE).alias("total_revenue"),
-        F.avg(F.col("rental_rate").cast("double")).alias("avg_rate"),
-        F.avg(_duration()).cast("double").alias("avg_duration"),
+    per_car = model.rentals(src).groupBy("inventory_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("rental_rate").cast(REVENUE).alias("revenue"),
+        F.count("rental_rate").alias("rated"),
+        F.sum(_duration()).alias("days"),
+        F.count(_duration()).alias("returned"),
+    )
+    totals = per_car.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("rentals"),
+        F.sum("revenue").cast(REVENUE).alias("total_revenue"),
+        F.try_divide(F.sum("revenue").cast("double"), F.sum("rated")).alias("avg_rate"),
+        F.try_divide(F.sum("days").cast("double"), F.sum("returned")).alias("avg_duration"),
     )
     per_producer = (
-        rent.select(norm_text("producer").alias("p"))
+        model.rental_cars(src, per_car.select("inventory_id", "n"))
+        .select(norm_text("producer").alias("p"), "n")
         .where(F.col("p").isNotNull())
         .groupBy("p")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.sum("n").alias("n"))
     )
     # Most rentals first; equal counts go to the alphabetically smallest producer.
     modal = per_producer.agg(F.min(F.struct((-F.col("n")).alias("k"), F.col("p").alias("p"))).alias("m")).select(
@@ -484,12 +491,11 @@ def car_profit_ranking(spark: SparkSession, source: str | Sources) -> DataFrame:
 def revenue_reconcile(spark: SparkSession, source: str | Sources) -> DataFrame:
     """Total revenue from the rental detail against the per-car pre-aggregate."""
     src = as_sources(spark, source)
-    rent = model.rentals(src).select("rental_id", "inventory_id", "rental_rate")
+    per_car = model.rentals(src).groupBy("inventory_id").agg(F.sum("rental_rate").alias("revenue"), F.count(F.lit(1)).alias("n"))
     known = src["inventory"].select(F.col("inventory_id").alias("_ki"))
-    j = rent.join(known, rent["inventory_id"] == known["_ki"], "left")
-    detail = j.agg(
-        F.sum("rental_rate").cast(REVENUE).alias("detail_revenue"),
-        F.count(F.when(F.col("_ki").isNull(), 1)).alias("unmatched_rentals"),
+    detail = per_car.join(known, F.col("inventory_id") == F.col("_ki"), "left").agg(
+        F.sum("revenue").cast(REVENUE).alias("detail_revenue"),
+        F.coalesce(F.sum(F.when(F.col("_ki").isNull(), F.col("n"))), F.lit(0)).alias("unmatched_rentals"),
     )
     pre = build_car_profit(src).agg(F.sum("total_revenue").cast(REVENUE).alias("preaggregate_revenue"))
     out = one_row(detail, pre)

@@ -112,10 +112,10 @@ def revenue_by_staff(spark: SparkSession, source: str | Sources) -> DataFrame:
     """Per salesperson and home store of the car: rentals and revenue, with names and city."""
     src = as_sources(spark, source)
     staff = src["staff"].select("staff_id", "first_name", "last_name", "manager_id")
-    rent = model.rentals(src).select("rental_id", "inventory_id", "staff_id", "rental_rate")
-    rent = rent.join(staff.select("staff_id"), "staff_id", "left_semi")
-    per = model.rental_stores(src, rent).groupBy("staff_id", "store_id").agg(
-        F.count(F.lit(1)).alias("rental_count"), F.sum("rental_rate").cast("decimal(22,2)").alias("total_revenue")
+    per_car = model.rentals(src).groupBy("staff_id", "inventory_id").agg(F.count(F.lit(1)).alias("n"), F.sum("rental_rate").alias("revenue"))
+    per_car = per_car.join(staff.select("staff_id"), "staff_id", "left_semi")
+    per = model.rental_stores(src, per_car).groupBy("staff_id", "store_id").agg(
+        F.sum("n").alias("rental_count"), F.sum("revenue").cast("decimal(22,2)").alias("total_revenue")
     )
     names = staff.select("staff_id", "manager_id", full_name("first_name", "last_name").alias("employee"))
     mgr = staff.select(F.col("staff_id").alias("_mid"), full_name("first_name", "last_name").alias("manager_name"))

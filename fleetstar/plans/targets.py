@@ -108,8 +108,8 @@ def update_watermarks(spark: SparkSession, source: str | Sources, previous: dt.d
     return wh.table("etl_watermarks")
 
 
-def _apply_late(spark: SparkSession, src: Sources, watermark: dt.datetime, table: str, returns: DataFrame, payments: DataFrame) -> None:
-    """Load the fact as of ``watermark``, fill the late updates into it, then advance the mark of ``table``."""
+def _apply_late(spark: SparkSession, src: Sources, watermark: dt.datetime, table: str, returns: DataFrame, payments: DataFrame) -> DataFrame:
+    """Load the fact as of ``watermark``, fill the late updates into it, then advance the mark of ``table``; returns the fact."""
     wh = Warehouse(spark, workspace(spark, "late"))
     first = batch_sources(src, watermark)
     pair = ("fact_rental", table)
@@ -126,19 +126,25 @@ def _apply_late(spark: SparkSession, src: Sources, watermark: dt.datetime, table
 
     marks = control.merge_watermarks(wh.table("etl_watermarks"), control.watermarks(src, {pair: watermark}))
     _run(wh, "late", ("fact_rental", "UPDATE", fill), _insert("etl_watermarks", marks))
+    return wh.table("fact_rental")
+
+
+def _as_filled(fact: DataFrame, updates: DataFrame) -> DataFrame:
+    """What ``fact`` holds of the rentals and columns in ``updates``."""
+    return fact.join(updates.select("rental_id"), "rental_id", "left_semi").select(*[F.col(f.name).cast(f.dataType) for f in updates.schema])
 
 
 def apply_late_returns(spark: SparkSession, source: str | Sources, watermark: dt.datetime = control.WATERMARK) -> DataFrame:
-    """Fill return dates that came after ``watermark`` into the fact loaded at it, and return them."""
+    """Fill return dates that came after ``watermark`` into the fact loaded at it, and read them back from it."""
     src = as_sources(spark, source)
     updates = loads.late_returns(src["rental"], watermark)
-    _apply_late(spark, src, watermark, "rental", updates, loads.payment_updates(src["payment"].where(F.lit(False))))
-    return updates
+    fact = _apply_late(spark, src, watermark, "rental", updates, loads.payment_updates(src["payment"].where(F.lit(False))))
+    return _as_filled(fact, updates)
 
 
 def apply_late_payments(spark: SparkSession, source: str | Sources, watermark: dt.datetime = control.WATERMARK) -> DataFrame:
-    """Fill payments that came after ``watermark`` into the still unpaid rentals of the fact loaded at it, and return them."""
+    """Fill payments that came after ``watermark`` into the still unpaid rentals of the fact loaded at it, and read them back from it."""
     src = as_sources(spark, source)
     updates = loads.late_payments(src["rental"], src["payment"], watermark)
-    _apply_late(spark, src, watermark, "payment", loads.return_updates(src["rental"].where(F.lit(False))), updates)
-    return updates
+    fact = _apply_late(spark, src, watermark, "payment", loads.return_updates(src["rental"].where(F.lit(False))), updates)
+    return _as_filled(fact, updates)

@@ -4,23 +4,18 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetstar.functions.columns import array_median
 from fleetstar.plans.common import as_sources
 from fleetstar.sources.tables import Sources
 
 ARRIVED = {"rental": "technical_timestamp", "payment": "last_update", "renter": "last_update"}
-#: Nights that tell what is usual (an even number), and how many spreads a night may lie away from it.
+#: Nights that tell what is usual, and how many spreads a night may lie away from it.
 NIGHTS, TOLERANCE = 28, 5
 
 
-def _median(values: Column) -> Column:
-    """The mean of the middle two of ``NIGHTS`` values."""
-    ordered = F.array_sort(values)
-    return (F.get(ordered, F.lit(NIGHTS // 2 - 1)) + F.get(ordered, F.lit(NIGHTS // 2))) / 2
-
-
 def nightly_rows(src: Sources) -> DataFrame:
     """Rows that arrived per source table and night, nights without any included."""
     parts = [src[t].select(F.lit(t).alias("source_table"), F.to_date(stamp).alias("night")) for t, stamp in ARRIVED.items()]
@@ -38,9 +33,9 @@ def unusual_nights(nights: DataFrame) -> DataFrame:
     """
     before = F.collect_list("rows").over(Window.partitionBy("source_table").orderBy("night").rowsBetween(-NIGHTS, -1))
     rows = nights.withColumn("_before", before).where(F.size("_before") == NIGHTS)
-    rows = rows.withColumn("usual_rows", _median(F.col("_before")))
+    rows = rows.withColumn("usual_rows", array_median(F.col("_before")))
     distances = F.transform("_before", lambda n: F.abs(n - F.col("usual_rows")))
-    rows = rows.withColumn("spread", F.greatest(_median(distances), F.lit(1.0)))
+    rows = rows.withColumn("spread", F.greatest(array_median(distances), F.lit(1.0)))
     away = F.col("rows") - F.col("usual_rows")
     alert = F.when((F.col("rows") == 0) & (F.col("usual_rows") > 0), "empty").when(away > TOLERANCE * F.col("spread"), "high").when(-away > TOLERANCE * F.col("spread"), "low")
     return rows.select("source_table", "night", "rows", "usual_rows", "spread", alert.alias("alert")).where("alert IS NOT NULL")

@@ -31,7 +31,7 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -45,10 +45,9 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from fleetstar.functions.columns import ts_literal
+from fleetstar.functions.columns import array_median, ts_literal
 from fleetstar.plans import control, loads, quality
-from fleetstar.operators.upsert import upsert_type1
-from fleetstar.plans.common import as_sources, one_row
+from fleetstar.plans.common import as_sources
 from fleetstar.plans.staff_reports import staff_closure
 from fleetstar.plans.storage import read_or_empty, spread, workspace
 from fleetstar.sources.schemas import CHANGE_COLUMNS, SOURCE_TABLES
@@ -191,6 +190,12 @@ class Warehouse:
             raise LookupError(f"no run is committed in {self.root}")
         return last["run_id"]
 
+    def check_base(self, landings: list[str]) -> None:
+        """Raise unless the last committed run is the one that landed ``landings`` last."""
+        last = self.last_run()
+        if self.written(last)["landing"][0] != landings:
+            raise RuntimeError(f"run {last} was committed meanwhile; load these changes again under a new run id")
+
     def commit(self, run_id: str) -> None:
         """Publish all targets of ``run_id`` at once."""
         row = self.spark.createDataFrame([(run_id, _now(), True)], COMMIT_SCHEMA)
@@ -329,31 +334,55 @@ def write_audit_log(spark: SparkSession, source: str) -> DataFrame:
     return Warehouse(spark, root).audit()
 
 
+#: Earlier runs that tell what is usual, and how few of them are enough.
+RUNS, ENOUGH = 28, 5
+#: How many spreads a run may lie away from the usual value; a spread is at least a tenth of it.
+TOLERANCE = 5
+
+
+def _usual(values: Column, least: float) -> tuple[Column, Column]:
+    """Median of earlier values, and how far from it a run may lie; null when they are too few."""
+    usual = F.when(F.size(values) >= ENOUGH, array_median(values))
+    spread = array_median(F.transform(values, lambda v: F.abs(v - array_median(values))))
+    return usual, TOLERANCE * F.greatest(spread, usual / 10, F.lit(least))
+
+
 def summarise(audit: DataFrame, threshold_seconds: float = 600.0) -> DataFrame:
     """Per run and target: duration, rows written, and what needs a look.
 
     ``rows`` counts inserted, updated and deleted rows of successful attempts.
     ``zero_rows`` marks a first load that brought nothing; a later night may leave
     a target as it is.  ``failed`` marks a target without a successful attempt.
+    ``over_threshold`` marks a slow target and ``unusual_rows`` one with far more
+    or fewer rows than usual.  Usual is what the target's earlier runs show; with
+    fewer than five of them, slow means above ``threshold_seconds``.
     """
     done = F.col("status") == "SUCCESS"
     rows = F.col("rows_inserted") + F.col("rows_updated") + F.col("rows_deleted")
-    # The first run that loaded a target had nothing to keep.
-    first = audit.where(done).groupBy("target_table").agg(F.min_by("run_id", "start_time").alias("_first"))
-    return audit.groupBy("run_id", "target_table").agg(
+    runs = audit.groupBy("run_id", "target_table").agg(
         F.sum("duration_seconds").alias("duration_seconds"),
         F.coalesce(F.sum(F.when(done, rows)), F.lit(0)).alias("rows"),
         F.coalesce(F.sum(F.when(done, F.col("rows_failed"))), F.lit(0)).alias("rows_failed"),
         (~F.max(done)).alias("failed"),
-    ).join(first, "target_table", "left").select(
+        F.min("start_time").alias("_start"),
+    )
+    before = Window.partitionBy("target_table").orderBy("_start", "run_id").rowsBetween(-RUNS, -1)
+    for name in ("duration_seconds", "rows"):
+        runs = runs.withColumn(f"_{name}", F.collect_list(F.when(~F.col("failed"), F.col(name))).over(before))
+    # The first run that loaded a target had nothing to keep.
+    first = F.size("_rows") == 0
+    seconds, slower = _usual(F.col("_duration_seconds"), 1.0)
+    usual_rows, away = _usual(F.col("_rows"), 1.0)
+    return runs.select(
         "run_id",
         "target_table",
         "duration_seconds",
         "rows",
         "rows_failed",
-        ((F.col("rows") == 0) & ~F.col("failed") & (F.col("run_id") == F.col("_first"))).alias("zero_rows"),
-        (F.col("duration_seconds") > F.lit(threshold_seconds)).alias("over_threshold"),
+        ((F.col("rows") == 0) & ~F.col("failed") & first).alias("zero_rows"),
+        (F.col("duration_seconds") > F.coalesce(seconds + slower, F.lit(threshold_seconds))).alias("over_threshold"),
         "failed",
+        F.coalesce(~F.col("failed") & (F.abs(F.col("rows") - usual_rows) > away), F.lit(False)).alias("unusual_rows"),
     )
 
 
@@ -416,7 +445,7 @@ def partition_fact_by_year(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- batch equivalence
+# ---------------------------------------------------------------- earlier extracts
 
 
 def batch_sources(src: Sources, watermark: dt.datetime) -> Sources:
@@ -433,94 +462,6 @@ def batch_sources(src: Sources, watermark: dt.datetime) -> Sources:
     return src.with_tables(**cut)
 
 
-def incremental_fact(src: Sources, watermark: dt.datetime) -> DataFrame:
-    """The rental fact after a load at ``watermark`` followed by a load of the later rows."""
-    first = batch_sources(src, watermark)
-    fact1 = loads.fact_rows(first, loads.loaded_at(src["rental"], watermark), first["payment"])
-    later = control.changed_since(src["rental"], watermark)
-    fresh_ids = later.select("rental_id").distinct().join(fact1.select("rental_id"), "rental_id", "left_anti")
-    fresh = loads.fact_rows(src, loads.latest_rentals(src["rental"].join(fresh_ids, "rental_id", "left_semi")), src["payment"])
-    fact = loads.apply_late_returns(fact1, loads.late_returns(src["rental"], watermark))
-    fact = loads.apply_late_payments(fact, loads.late_payments(src["rental"], src["payment"], watermark))
-    return fact.unionByName(fresh)
-
-
-def _difference(name: str, full: DataFrame, incremental: DataFrame, ignore: tuple[str, ...] = ()) -> DataFrame:
-    cols = [c for c in full.columns if c not in ignore]
-    a, b = full.select(*cols), incremental.select(*cols)
-    only_full = a.exceptAll(b).agg(F.count(F.lit(1)).alias("only_in_full"))
-    only_inc = b.exceptAll(a).agg(F.count(F.lit(1)).alias("only_in_incremental"))
-    sizes = one_row(
-        a.agg(F.count(F.lit(1)).alias("full_rows")),
-        b.agg(F.count(F.lit(1)).alias("incremental_rows")),
-        only_full,
-        only_inc,
-    )
-    return sizes.select(
-        F.lit(name).alias("table_name"),
-        "full_rows",
-        "incremental_rows",
-        "only_in_full",
-        "only_in_incremental",
-        ((F.col("only_in_full") == 0) & (F.col("only_in_incremental") == 0)).alias("equal"),
-        F.lit(",".join(ignore) or None).cast("string").alias("ignored_columns"),
-    )
-
-
-def full_reload_equivalence(spark: SparkSession, source: str | Sources, watermark: dt.datetime = control.WATERMARK) -> DataFrame:
-    """Compare two incremental loads (before and after ``watermark``) with one full load.
-
-    Type-1 dimensions: upsert of the later rows into the first load's
-    dimension; surrogate keys are ignored (a later batch numbers its new rows
-    after the existing ones, a full reload in id order).  Staff rows are
-    re-derived when they or their address changed; the customer history is
-    rebuilt for the customers whose rows or addresses changed.  The
-    rental fact appends new rentals and fills late returns and payments only
-    where the first load had none, so rentals whose loaded values changed
-    later differ from a full reload by design; the report counts them.
-    """
-    src = as_sources(spark, source)
-    first = batch_sources(src, watermark)
-    wm = ts_literal(watermark)
-    parts = []
-    dims = [
-        ("dim_eq", loads.build_dim_equipment, loads.equipment_rows, "eq_key"),
-        ("dim_store", loads.build_dim_store, loads.store_rows, "store_key"),
-        ("dim_car", loads.build_dim_car, loads.car_rows, "car_key"),
-    ]
-    for name, build, rows, key in dims:
-        stored = build(first)
-        incoming = rows(src)
-        later = incoming.where(control.change_stamp(incoming) > wm)
-        key_col = {"dim_eq": "equipment_id", "dim_store": "store_id", "dim_car": "inventory_id"}[name]
-        kept = ("create_date",) if name == "dim_eq" else ()
-        inc = upsert_type1(stored, later, key_col, key, "last_update", kept=kept)
-        parts.append(_difference(name, build(src), inc, ignore=(key,)))
-    # Staff and customers carry city and country of their address: an address edited after the
-    # watermark re-derives their rows even when their own stamp is older.
-    moved = src["address"].where(control.change_stamp(src["address"]) > wm).select("address_id")
-    staff = src["staff"]
-    staff_later = staff.where(control.change_stamp(staff) > wm).unionByName(staff.join(moved, "address_id", "left_semi")).distinct()
-    staff1 = loads.build_dim_staff(first)
-    staff_inc = loads.build_dim_staff(src.with_tables(staff=staff_later), staff1, newer_only=False)
-    parts.append(_difference("dim_staff", loads.build_dim_staff(src), staff_inc, ignore=("staff_key", "manager_staff_key")))
-    hist1 = loads.build_dim_customer(first).drop("customer_key")
-    renter = src["renter"]
-    touched = (
-        renter.where(control.change_stamp(renter) > wm).select("customer_id")
-        .unionByName(renter.join(moved, "address_id", "left_semi").select("customer_id"))
-        .distinct()
-    )
-    rebuilt = loads.build_dim_customer(src.with_tables(renter=src["renter"].join(touched, "customer_id", "left_semi")))
-    hist_inc = hist1.join(touched, "customer_id", "left_anti").unionByName(rebuilt.drop("customer_key"))
-    parts.append(_difference("dim_customer", loads.build_dim_customer(src), hist_inc, ignore=("customer_key",)))
-    parts.append(_difference("fact_rental", loads.build_fact_rental(src), incremental_fact(src, watermark)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 __all__ = [
     "Warehouse",
     "run_nightly",
@@ -529,6 +470,5 @@ __all__ = [
     "write_audit_log",
     "run_summary",
     "partition_fact_by_year",
-    "full_reload_equivalence",
     "SOURCE_TABLES",
 ]

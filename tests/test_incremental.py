@@ -174,3 +174,16 @@ def test_changes_tell_nulls_apart(spark):
     after = spark.createDataFrame([(1, "x", None), (2, None, None), (3, None, "y"), (5, "a", "b")], schema)
     found = {r["k"]: r["change"] for r in classify_changes(before, after, ["k"]).collect()}
     assert found == {1: "updated", 3: "updated", 4: "deleted", 5: "inserted"}
+
+
+def test_a_run_that_another_one_overtook_is_refused(spark, nights, odd):
+    wh, _ = nights
+    landings = wh.written("first")["landing"][0]
+    # Made up: a run that landed its changes on top of the first night and stopped there.
+    wh.load_wave("overtaken", "a", [("landing", "LAND", lambda path: warehouse.Outcome([*landings, path]))], {})
+    with pytest.raises(RuntimeError, match="again was committed meanwhile"):
+        incremental.run_changes(spark, incremental.read_changes(spark, odd), wh.root, "overtaken")
+    with pytest.raises(RuntimeError, match="committed meanwhile"):
+        wh.check_base(landings)
+    wh.check_base(wh.written("again")["landing"][0])
+    assert not wh.is_committed("overtaken")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from fleetstar.operators.latest import latest_payments, latest_rentals
-from fleetstar.plans import control, loads, model, rental_reports, warehouse
+from fleetstar.plans import control, equivalence, loads, model, rental_reports, warehouse
 from fleetstar.plans.common import as_sources
 from fleetstar.sources.schemas import SCHEMAS
 from fleetstar.sources.tables import SchemaMismatch, read_source
@@ -202,10 +202,11 @@ def test_customer_stream_equals_batch_history(spark, sf0001):
     assert out.select(*cols).exceptAll(want).count() == 0 and want.exceptAll(out.select(*cols)).count() == 0
 
 
-def test_incremental_dimensions_equal_full_reload(spark, sf0001):
-    report = {r["table_name"]: r for r in warehouse.full_reload_equivalence(spark, sf0001).collect()}
-    for name in ("dim_eq", "dim_store", "dim_car", "dim_staff", "dim_customer"):
-        assert report[name]["equal"], name
+def test_two_nights_leave_what_one_full_load_does(spark, sf0001):
+    report = {r["table_name"]: r for r in equivalence.full_reload_equivalence(spark, sf0001).collect()}
+    assert set(report) == set(warehouse.PUBLISHED)
+    # The fact keeps the members it was loaded with; all else must agree row by row.
+    assert [name for name, r in report.items() if not r["equal"]] == ["fact_rental"]
     assert report["fact_rental"]["full_rows"] == report["fact_rental"]["incremental_rows"]
 
 
