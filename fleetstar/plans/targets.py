@@ -1,12 +1,13 @@
 """Jobs that load one warehouse target: write it, publish it and return the stored table.
 
-Each run takes a fresh warehouse folder.  ``warehouse.run_nightly`` loads all
-targets together, and ``incremental.run_changes`` keeps them up to date.
+Each run takes a fresh warehouse folder; the two facts can also continue an
+existing one.  ``warehouse.run_nightly`` loads all targets together, and ``incremental.run_changes`` keeps them up to date.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,12 +83,66 @@ def load_car_equipment_bridge(spark: SparkSession, source: str | Sources) -> Dat
     return load(spark, source, "bridge_car_equipment", loads.build_car_equipment_bridge)
 
 
-def load_fact_rental(spark: SparkSession, source: str | Sources) -> DataFrame:
-    return load(spark, source, "fact_rental", loads.build_fact_rental)
+def _committed(wh: Warehouse) -> dict[str, tuple[list[str], int]]:
+    """The targets of the last committed run, none in a new warehouse."""
+    try:
+        return wh.written(wh.last_run())
+    except LookupError:
+        return {}
 
 
-def load_fact_service(spark: SparkSession, source: str | Sources) -> DataFrame:
-    return load(spark, source, "fact_service", loads.build_fact_service)
+def _continue(wh: Warehouse, last: dict[str, tuple[list[str], int]], *steps: Step) -> None:
+    """Write some targets and publish them with all others as the last run left them."""
+    named = {name for name, _, _ in steps}
+    kept = [(name, "KEEP", lambda path, folders=folders: Outcome(folders)) for name, (folders, _) in last.items() if name not in named]
+    _run(wh, f"load-{uuid.uuid4().hex[:8]}", *steps, *kept)
+
+
+def _append(name: str, folders: list[str], rows: DataFrame) -> Step:
+    """Write rows in new folders beside those that the target has."""
+
+    def write(path: str) -> Outcome:
+        paths = store(name, rows, path)
+        return Outcome(folders + paths, rows.sparkSession.read.parquet(*paths).count())
+
+    return name, "INSERT", write
+
+
+def load_fact_rental(spark: SparkSession, source: str | Sources, root: str | None = None) -> DataFrame:
+    """Add rentals that changed after the stored watermark and are not loaded yet, and advance the mark.
+
+    ``root`` is the warehouse to continue, by default a new one, which gets all
+    rentals.  Loaded rentals keep their rows; late returns and payments have jobs of their own.
+    """
+    src, pair = as_sources(spark, source), ("fact_rental", "rental")
+    wh = Warehouse(spark, root or workspace(spark, "fact_rental"))
+    last = _committed(wh)
+    folders, mark, stored = last.get("fact_rental", ([], 0))[0], control.EPOCH, None
+    if "etl_watermarks" in last:
+        stored = wh.table("etl_watermarks")
+        mark = next((r["last_timestamp"] for r in stored.collect() if (r["target_table"], r["source_table"]) == pair), mark)
+    rental, payment = src["rental"], src["payment"]
+    if folders:
+        loaded = spark.read.parquet(*folders).select("rental_id")
+        fresh = control.changed_since(rental, mark).select("rental_id").distinct().join(loaded, "rental_id", "left_anti")
+        rental = rental.join(fresh, "rental_id", "left_semi")
+        # All rows of these payments: a correction may have moved one to another rental.
+        payment = payment.join(payment.join(fresh, "rental_id", "left_semi").select("payment_id"), "payment_id", "left_semi")
+    marks = control.watermarks(src, {pair: mark})
+    marks = marks if stored is None else control.merge_watermarks(stored, marks)
+    _continue(wh, last, _append("fact_rental", folders, loads.fact_rows(src, loads.latest_rentals(rental), payment)), _insert("etl_watermarks", marks))
+    return wh.table("fact_rental")
+
+
+def load_fact_service(spark: SparkSession, source: str | Sources, root: str | None = None) -> DataFrame:
+    """Add the services that the warehouse at ``root``, by default a new one, does not hold yet."""
+    wh = Warehouse(spark, root or workspace(spark, "fact_service"))
+    last = _committed(wh)
+    folders, rows = last.get("fact_service", ([], 0))[0], loads.build_fact_service(as_sources(spark, source))
+    if folders:
+        rows = rows.join(spark.read.parquet(*folders).select("service_id"), "service_id", "left_anti").select(*rows.columns)
+    _continue(wh, last, _append("fact_service", folders, rows))
+    return wh.table("fact_service")
 
 
 def load_fact_payment_installments(spark: SparkSession, source: str | Sources) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from fleetstar.operators.latest import latest_payments, latest_rentals
-from fleetstar.plans import control, equivalence, loads, model, rental_reports, warehouse
+from fleetstar.plans import control, equivalence, loads, model, rental_reports, targets, warehouse
 from fleetstar.plans.common import as_sources
 from fleetstar.sources.schemas import SCHEMAS
 from fleetstar.sources.tables import SchemaMismatch, read_source
@@ -225,3 +225,22 @@ def test_daily_snapshot_refresh_replaces_only_its_days(spark):
     assert rows == {(dt.date(2024, 1, 1), 1, 1), (dt.date(2024, 1, 1), 2, 2), (dt.date(2024, 1, 2), 3, 1)}
     with pytest.raises(Exception):
         rental_reports.write_daily_car_status_snapshot(first, path, replace_days=False)
+
+
+def test_facts_continue_an_existing_warehouse(spark, sf0001):
+    root = fresh_folder()
+    src = as_sources(spark, sf0001)
+    first = warehouse.batch_sources(src, control.WATERMARK).with_tables(service=src["service"].where("service_id % 3 != 0"))
+    early = {r["rental_id"]: r for r in targets.load_fact_rental(spark, first, root).collect()}
+    assert targets.load_fact_service(spark, first, root).count() == first["service"].count()
+    files = warehouse.Warehouse(spark, root).table("fact_rental").inputFiles()
+    fact = targets.load_fact_rental(spark, src, root)
+    full = {r["rental_id"]: r for r in loads.build_fact_rental(src).collect()}
+    after = {r["rental_id"]: r.asDict() for r in fact.collect()}
+    assert set(files) < set(fact.inputFiles()) and fact.count() == len(full) > len(early) > 0
+    assert after == {i: (early.get(i) or r).asDict() for i, r in full.items()}
+    services = targets.load_fact_service(spark, src, root)
+    assert services.count() == services.select("service_id").distinct().count() == src["service"].count()
+    # Nothing new: the same rows again, and the other fact is still there.
+    assert targets.load_fact_service(spark, src, root).count() == services.count()
+    assert warehouse.Warehouse(spark, root).table("fact_rental").count() == len(full)
