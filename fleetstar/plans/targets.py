@@ -1,7 +1,7 @@
 """Jobs that load one warehouse target: write it, publish it and return the stored table.
 
-Each run takes a fresh warehouse folder; the two facts can also continue an
-existing one.  ``warehouse.run_nightly`` loads all targets together, and ``incremental.run_changes`` keeps them up to date.
+Each run takes a fresh warehouse folder; the facts and Type-1 dimensions can
+also continue an existing one.  ``warehouse.run_nightly`` loads all targets together, and ``incremental.run_changes`` keeps them up to date.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetstar.operators.changes import classify_changes
 from fleetstar.plans import control, incremental, loads, payment_reports, staff_reports
 from fleetstar.plans.common import as_sources
 from fleetstar.plans.storage import workspace
@@ -43,20 +44,53 @@ def load(spark: SparkSession, source: str | Sources, name: str, build: Callable[
     return wh.table(name)
 
 
-def load_dim_equipment(spark: SparkSession, source: str | Sources) -> DataFrame:
-    return load(spark, source, "dim_eq", loads.build_dim_equipment)
+def _committed(wh: Warehouse) -> dict[str, tuple[list[str], int]]:
+    """The targets of the last committed run, none in a new warehouse."""
+    try:
+        return wh.written(wh.last_run())
+    except LookupError:
+        return {}
+
+
+def _continue(wh: Warehouse, last: dict[str, tuple[list[str], int]], *steps: Step) -> None:
+    """Write some targets and publish them with all others as the last run left them."""
+    named = {name for name, _, _ in steps}
+    kept = [(name, "KEEP", lambda path, folders=folders: Outcome(folders)) for name, (folders, _) in last.items() if name not in named]
+    _run(wh, f"load-{uuid.uuid4().hex[:8]}", *steps, *kept)
+
+
+def upsert(spark: SparkSession, source: str | Sources, name: str, build: Callable[[Sources, DataFrame | None], DataFrame], root: str | None) -> DataFrame:
+    """Bring dimension ``name`` of the warehouse at ``root``, by default a new one, up to date; stored rows keep their keys."""
+    wh = Warehouse(spark, root or workspace(spark, name))
+    last = _committed(wh)
+    stored = wh.table(name) if name in last else None
+    rows = build(as_sources(spark, source), stored)
+
+    def write(path: str) -> Outcome:
+        paths = store(name, rows, path)
+        written = spark.read.parquet(*paths)
+        if stored is None:
+            return Outcome(paths, written.count())
+        return Outcome(paths, **incremental.count_changes(classify_changes(stored, written, incremental.REPORTED[name])))
 
+    _continue(wh, last, (name, "UPSERT", write))
+    return wh.table(name)
+
+
+def load_dim_equipment(spark: SparkSession, source: str | Sources, root: str | None = None) -> DataFrame:
+    return upsert(spark, source, "dim_eq", lambda src, stored: loads.build_dim_equipment(src, stored), root)
 
-def load_dim_store(spark: SparkSession, source: str | Sources) -> DataFrame:
-    return load(spark, source, "dim_store", loads.build_dim_store)
 
+def load_dim_store(spark: SparkSession, source: str | Sources, root: str | None = None) -> DataFrame:
+    return upsert(spark, source, "dim_store", lambda src, stored: loads.build_dim_store(src, stored, newer_only=False), root)
 
-def load_dim_staff(spark: SparkSession, source: str | Sources) -> DataFrame:
-    return load(spark, source, "dim_staff", loads.build_dim_staff)
 
+def load_dim_staff(spark: SparkSession, source: str | Sources, root: str | None = None) -> DataFrame:
+    return upsert(spark, source, "dim_staff", lambda src, stored: loads.build_dim_staff(src, stored, newer_only=False), root)
 
-def load_dim_car(spark: SparkSession, source: str | Sources) -> DataFrame:
-    return load(spark, source, "dim_car", loads.build_dim_car)
+
+def load_dim_car(spark: SparkSession, source: str | Sources, root: str | None = None) -> DataFrame:
+    return upsert(spark, source, "dim_car", lambda src, stored: loads.build_dim_car(src, stored, newer_only=False), root)
 
 
 def load_dim_customer_scd2(spark: SparkSession, source: str | Sources) -> DataFrame:
@@ -83,21 +117,6 @@ def load_car_equipment_bridge(spark: SparkSession, source: str | Sources) -> Dat
     return load(spark, source, "bridge_car_equipment", loads.build_car_equipment_bridge)
 
 
-def _committed(wh: Warehouse) -> dict[str, tuple[list[str], int]]:
-    """The targets of the last committed run, none in a new warehouse."""
-    try:
-        return wh.written(wh.last_run())
-    except LookupError:
-        return {}
-
-
-def _continue(wh: Warehouse, last: dict[str, tuple[list[str], int]], *steps: Step) -> None:
-    """Write some targets and publish them with all others as the last run left them."""
-    named = {name for name, _, _ in steps}
-    kept = [(name, "KEEP", lambda path, folders=folders: Outcome(folders)) for name, (folders, _) in last.items() if name not in named]
-    _run(wh, f"load-{uuid.uuid4().hex[:8]}", *steps, *kept)
-
-
 def _append(name: str, folders: list[str], rows: DataFrame) -> Step:
     """Write rows in new folders beside those that the target has."""
 

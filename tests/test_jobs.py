@@ -244,3 +244,18 @@ def test_facts_continue_an_existing_warehouse(spark, sf0001):
     # Nothing new: the same rows again, and the other fact is still there.
     assert targets.load_fact_service(spark, src, root).count() == services.count()
     assert warehouse.Warehouse(spark, root).table("fact_rental").count() == len(full)
+
+
+def test_dimensions_continue_an_existing_warehouse(spark, sf0001):
+    root, src = fresh_folder(), as_sources(spark, sf0001)
+    first = src.with_tables(store=src["store"].where("store_id > 5"))
+    before = {r["store_id"]: r["store_key"] for r in targets.load_dim_store(spark, first, root).collect()}
+    targets.load_dim_equipment(spark, src, root)
+    stores = targets.load_dim_store(spark, src, root)
+    after = {r["store_id"]: r["store_key"] for r in stores.collect()}
+    assert len(after) == src["store"].count() and before.items() <= after.items()
+    assert sorted(after.values()) == list(range(1, len(after) + 1))
+    wh = warehouse.Warehouse(spark, root)
+    audit = wh.audit().where("target_table = 'dim_store' AND operation = 'UPSERT'").orderBy("start_time").collect()
+    assert [(r["rows_inserted"], r["rows_updated"], r["rows_deleted"]) for r in audit] == [(len(before), 0, 0), (len(after) - len(before), 0, 0)]
+    assert wh.table("dim_eq").count() == src["equipment"].count()
