@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from fleetstar.plans import model
 from fleetstar.plans.common import as_sources
 from fleetstar.plans.sql import LATEST_RENTAL, with_ctes
-from fleetstar.plans.storage import spread, workspace
+from fleetstar.plans.storage import days_to_write, months_between, workspace
 from fleetstar.sources.tables import Sources
 
 FIRST_DAY = dt.date(2018, 1, 1)
@@ -27,8 +29,22 @@ def _days(first: Column, last: Column) -> Column:
     return F.greatest(F.datediff(last, first) + 1, F.lit(0))
 
 
-def _months(first: Column | str, last: Column) -> Column:
-    return F.explode(F.sequence(F.trunc(first, "month"), F.trunc(last, "month"), F.expr("INTERVAL 1 MONTH")))
+def unchanged_spans(spans: DataFrame, counts: Sequence[str]) -> DataFrame:
+    """Per car the longest periods with equal sums of ``counts`` over the ``spans`` that cover them.
+
+    A span adds its counts on its first day and takes them back after its last, so
+    two rows a span are enough, however long it lasts.
+    """
+    turns = F.array(
+        F.struct(F.col("first").alias("day"), *counts),
+        F.struct(F.date_add("last", 1).alias("day"), *[(-F.col(c)).alias(c) for c in counts]),
+    )
+    # Turns of one day are peers in this order: each sums up all of them, and the last one alone has days before the next.
+    so_far = Window.partitionBy("inventory_id").orderBy("day")
+    rows = spans.select("inventory_id", F.inline(turns)).select(
+        "inventory_id", F.col("day").alias("first"), F.date_sub(F.lead("day").over(so_far), 1).alias("last"), *[F.sum(c).over(so_far).alias(c) for c in counts]
+    )
+    return rows.where("first <= last")
 
 
 def fleet_utilisation(spark: SparkSession, source: str | Sources, as_of: dt.date = dt.date(2025, 12, 31)) -> DataFrame:
@@ -42,7 +58,7 @@ def fleet_utilisation(spark: SparkSession, source: str | Sources, as_of: dt.date
     cars = src["inventory"].select("inventory_id", "store_id", F.to_date("create_date").alias("created"))
     before = Window.partitionBy("inventory_id").orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)
     spans = rented_spans(src, as_of).withColumn("first", F.greatest("first", F.date_add(F.max("last").over(before), 1)))
-    rented = spans.where("first <= last").join(cars, "inventory_id").select("*", _months("first", F.col("last")).alias("month"))
+    rented = spans.where("first <= last").join(cars, "inventory_id").select("*", months_between("first", "last").alias("month"))
     first, last = F.greatest("first", "month"), F.least("last", F.last_day("month"))
     rented = rented.select(
         "store_id", "month", _days(first, last).alias("rented"),
@@ -50,7 +66,7 @@ def fleet_utilisation(spark: SparkSession, source: str | Sources, as_of: dt.date
         _days(first, F.least(last, F.date_sub("created", 1))).alias("fleet"),
     )
     owned = cars.withColumn("first", F.greatest("created", F.lit(FIRST_DAY))).where(F.col("first") <= end)
-    owned = owned.select("*", _months("first", end).alias("month")).select(
+    owned = owned.select("*", months_between("first", end).alias("month")).select(
         "store_id", "month", F.lit(0).alias("rented"), _days(F.greatest("first", "month"), F.least(end, F.last_day("month"))).alias("fleet")
     )
     out = owned.unionByName(rented).groupBy("store_id", "month").agg(F.sum("fleet").alias("fleet_days"), F.sum("rented").alias("rented_days"))
@@ -60,37 +76,39 @@ def fleet_utilisation(spark: SparkSession, source: str | Sources, as_of: dt.date
     )
 
 
-def daily_car_status(src: Sources, as_of: dt.date) -> DataFrame:
-    """Every car and day with its status: rented, else in service, else free."""
+def car_status(src: Sources, as_of: dt.date) -> DataFrame:
+    """Every car's status (rented, else in service, else free) and active rentals, from ``first`` to ``last`` day."""
     end = F.lit(as_of)
     cars = src["inventory"].select("inventory_id", "store_id", F.greatest(F.to_date("create_date"), F.lit(FIRST_DAY)).alias("first"))
-    day = F.explode(F.sequence("first", "last")).alias("snapshot_date")
-    owned = cars.withColumn("last", end).where("first <= last").select("inventory_id", day, F.lit(0).alias("rented"), F.lit(0).alias("serviced"))
-    rented = rented_spans(src, as_of).select("inventory_id", day, F.lit(1).alias("rented"), F.lit(0).alias("serviced"))
-    serviced = src["service"].where(F.col("service_date").between(F.lit(FIRST_DAY), end)).select(
-        "inventory_id", F.col("service_date").alias("snapshot_date"), F.lit(0).alias("rented"), F.lit(1).alias("serviced")
-    )
-    days = owned.unionByName(rented).unionByName(serviced).groupBy("inventory_id", "snapshot_date").agg(
-        F.sum("rented").alias("active_rentals"), F.max("serviced").alias("serviced")
-    )
+    day = F.col("service_date")
+    spans = {
+        "owned": cars.select("inventory_id", "first", end.alias("last")).where("first <= last"),
+        "active_rentals": rented_spans(src, as_of),
+        "serviced": src["service"].where(day.between(F.lit(FIRST_DAY), end)).select("inventory_id", day.alias("first"), day.alias("last")),
+    }
+    counted = [rows.select("*", *[F.lit(int(c == name)).alias(c) for c in spans]) for name, rows in spans.items()]
+    periods = unchanged_spans(reduce(DataFrame.unionByName, counted), list(spans)).where("owned > 0 OR active_rentals > 0 OR serviced > 0")
     status = F.when(F.col("active_rentals") > 0, "rented").when(F.col("serviced") > 0, "service").otherwise("free")
-    return days.join(cars.drop("first"), "inventory_id", "left").select(
-        F.trunc("snapshot_date", "month").alias("snapshot_month"), "snapshot_date", "inventory_id", status.alias("status"), "active_rentals", "store_id"
+    return periods.join(cars.drop("first"), "inventory_id", "left").select(
+        "inventory_id", "first", "last", status.alias("status"), "active_rentals", "store_id"
     )
 
 
-def write_months(snapshot: DataFrame, path: str) -> None:
-    """Write the months in ``snapshot``, one folder each; other months below ``path`` keep their files."""
-    writer = spread(snapshot, "snapshot_month", "inventory_id", 12 * 8).write.mode("overwrite")
-    writer.option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_month").parquet(path)
+STATUS_COLUMNS = "snapshot_month date, snapshot_date date, inventory_id bigint, status string, active_rentals bigint, store_id bigint"
+
+
+def write_months(status: DataFrame, path: str) -> None:
+    """Write the days of ``status`` (as from ``car_status``), one folder a month; other months below ``path`` keep their files."""
+    days = days_to_write(status, workspace(status.sparkSession, "car_status_spans"))
+    days.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_month").parquet(path)
 
 
 def daily_snapshot_by_month(spark: SparkSession, source: str | Sources, as_of: dt.date = dt.date(2025, 12, 31)) -> DataFrame:
     """Write the daily status of every car, one folder a month, and return it."""
     path = workspace(spark, "car_status")
-    status = daily_car_status(as_sources(spark, source), as_of)
-    write_months(status, path)
-    return spark.read.schema(status.schema).parquet(path).select(*status.columns)
+    write_months(car_status(as_sources(spark, source), as_of), path)
+    days = spark.read.schema(STATUS_COLUMNS).parquet(path)
+    return days.select("snapshot_month", "snapshot_date", "inventory_id", "status", "active_rentals", "store_id")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
