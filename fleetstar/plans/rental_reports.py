@@ -24,8 +24,9 @@ from fleetstar.operators.keys import assign_keys
 from fleetstar.plans import model
 from fleetstar.plans.loads import build_car_profit
 from fleetstar.plans.common import as_sources, one_row, zero_if_null
+from fleetstar.plans.fleet_reports import rented_spans, unchanged_spans
 from fleetstar.plans.sql import CAR_STORE, LATEST_RENTAL, PLACE, norm, with_ctes
-from fleetstar.plans.storage import spread, workspace
+from fleetstar.plans.storage import days_to_write, spread, workspace
 from fleetstar.sources.tables import Sources
 
 REVENUE = "decimal(22,2)"
@@ -357,21 +358,22 @@ def approx_rental_duration_quantiles(spark: SparkSession, source: str | Sources,
     )
 
 
+def cars_on_rent(src: Sources, as_of: dt.date) -> DataFrame:
+    """Every car's active rentals from ``first`` to ``last`` day, where it has any, with its store."""
+    periods = unchanged_spans(rented_spans(src, as_of).withColumn("active_rentals", F.lit(1)), ["active_rentals"]).where("active_rentals > 0")
+    return periods.join(src["inventory"].select("inventory_id", "store_id"), "inventory_id", "left")
+
+
+SNAPSHOT_COLUMNS = ("snapshot_date", "inventory_id", "active_rentals", "store_id")
+
+
 def daily_car_status_snapshot(spark: SparkSession, source: str | Sources, as_of: dt.date = dt.date(2025, 12, 31)) -> DataFrame:
     """One row per (day, car) out on rent, with overlapping rentals counted."""
-    src = as_sources(spark, source)
-    rent = model.rentals(src).where(F.col("rental_date").isNotNull() & F.col("inventory_id").isNotNull())
-    rent = rent.where(F.col("return_date").isNull() | (F.col("return_date") >= F.col("rental_date")))
-    start = F.greatest(F.col("rental_date"), F.lit(CALENDAR_START))
-    end = F.least(F.coalesce(F.col("return_date"), F.lit(as_of)), F.lit(as_of))
-    spans = rent.select("inventory_id", start.alias("s"), end.alias("e")).where(F.col("s") <= F.col("e"))
-    days = spans.select(F.explode(F.sequence("s", "e")).alias("snapshot_date"), "inventory_id")
-    per = days.groupBy("snapshot_date", "inventory_id").agg(F.count(F.lit(1)).alias("active_rentals"))
-    inv = src["inventory"].select("inventory_id", "store_id")
-    return per.join(inv, "inventory_id", "left").select("snapshot_date", "inventory_id", "active_rentals", "store_id")
-
-
-def write_daily_car_status_snapshot(snapshot: DataFrame, path: str, replace_days: bool = True) -> None:
+    periods = cars_on_rent(as_sources(spark, source), as_of)
+    return periods.withColumn("snapshot_date", F.explode(F.sequence("first", "last"))).select(*SNAPSHOT_COLUMNS)
+
+
+def write_daily_car_status_snapshot(snapshot: DataFrame, path: str, replace_days: bool = True, laid_out: bool = False) -> None:
     """Write the snapshot partitioned by day.
 
     With ``replace_days`` the write refreshes an existing snapshot, replacing
@@ -379,9 +381,10 @@ def write_daily_car_status_snapshot(snapshot: DataFrame, path: str, replace_days
     days are written in place, skipping the per-day staging and renames of a
     dynamic overwrite.  A day's rows are spread over several tasks when the
     shuffle partitions allow it, so a large fleet's day is not written by one
-    task.
+    task; rows that are ``laid_out`` for the write stay in their tasks.
     """
-    writer = spread(snapshot, "snapshot_date", "inventory_id", 365 * 8).write.partitionBy("snapshot_date")
+    rows = snapshot if laid_out else spread(snapshot, "snapshot_date", "inventory_id", 365 * 8)
+    writer = rows.write.partitionBy("snapshot_date")
     if replace_days:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:
@@ -467,10 +470,10 @@ def covid_customers(spark: SparkSession, source: str | Sources) -> DataFrame:
 def daily_car_status_snapshot_table(spark: SparkSession, source: str | Sources, as_of: dt.date = dt.date(2025, 12, 31)) -> DataFrame:
     """Write the daily snapshot partitioned by day in a fresh folder and read it back."""
     path = workspace(spark, "daily_car_status")
-    days = daily_car_status_snapshot(spark, source, as_of)
-    write_daily_car_status_snapshot(days, path, replace_days=False)
-    out = spark.read.schema(days.schema).parquet(path)
-    return out.select("snapshot_date", "inventory_id", "active_rentals", "store_id")
+    periods = cars_on_rent(as_sources(spark, source), as_of)
+    days = days_to_write(periods, workspace(spark, "cars_on_rent")).select(*SNAPSHOT_COLUMNS)
+    write_daily_car_status_snapshot(days, path, replace_days=False, laid_out=True)
+    return spark.read.schema(days.schema).parquet(path).select(*SNAPSHOT_COLUMNS)
 
 
 def car_profit_ranking(spark: SparkSession, source: str | Sources) -> DataFrame:
