@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from fleetstar.functions.columns import CALENDAR_END, CALENDAR_START
 from fleetstar.operators.hierarchy import cycles
-from fleetstar.operators.latest import latest_payments
 from fleetstar.plans import model
 from fleetstar.plans.common import as_sources
 from fleetstar.plans.incremental_sources import merged, read_changes
@@ -31,7 +30,7 @@ def _orphans(child: DataFrame, row_id: str, column: str, parent: DataFrame, pare
 
 def violations(src: Sources) -> DataFrame:
     """One row (``rule``, ``row_id``) for every row that breaks a rule of the quality report."""
-    rent, pay, staff = model.rentals(src), latest_payments(src["payment"]), src["staff"]
+    rent, pay, staff = model.rentals(src), model.payments(src), src["staff"]
     in_row = F.array_compact(F.array(
         F.when(F.col("customer_id").isNull(), "rental_null_customer"),
         F.when((F.col("rental_date") < F.lit(CALENDAR_START)) | (F.col("rental_date") > F.lit(CALENDAR_END)), "rental_date_out_of_range"),
