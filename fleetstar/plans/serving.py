@@ -35,9 +35,15 @@ def readable_rentals(spark: SparkSession, prefix: str = "") -> DataFrame:
         spark.table(f"{prefix}dim_store").select("store_id", F.col("city").alias("store_city"), F.col("country").alias("store_country"))
     )
     staff = spark.table(f"{prefix}dim_staff").select("staff_id", full_name("first_name", "last_name").alias("staff_name"), "manager_name")
+    rows = fact.select(
+        "rental_id", "customer_id", "customer_version", "inventory_id", "staff_id", "store_id",
+        "rental_date", "return_date", "rental_rate", "rental_duration", "payment_amount",
+    )
+    # Names come last, so that they don't travel with the rows.
+    out = rows.join(late.where("_late"), "rental_id", "left")
     # A few corporate customers hold a large share of the rentals.
-    out = salted_join(fact, versions, "customer_id", condition=F.col("customer_version") == F.col("_version"), salt_from="rental_id")
-    out = out.join(cars, "inventory_id", "left").join(stores, "store_id", "left").join(staff, "staff_id", "left").join(late, "rental_id", "left")
+    out = salted_join(out, versions, "customer_id", condition=F.col("customer_version") == F.col("_version"), salt_from="rental_id")
+    out = out.join(cars, "inventory_id", "left").join(stores, "store_id", "left").join(staff, "staff_id", "left")
     return out.select(
         "rental_id", "rental_date", "return_date", "customer_city", "customer_country", "producer", "model", "fuel_type", "store_city",
         "store_country", "staff_name", "manager_name", "rental_rate", "rental_duration", "payment_amount", F.coalesce("_late", F.lit(False)).alias("paid_late"),
