@@ -4,6 +4,8 @@ import datetime as dt
 import tempfile
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from fleetstar.plans import warehouse
 from fleetstar.sources.schemas import SCHEMAS
 from fleetstar.streaming import changes
@@ -70,3 +72,15 @@ def test_earlier_runs_tell_which_run_is_slow_or_has_unusual_rows(spark):
     }
     kept = warehouse.summarise(spark.createDataFrame(audit, warehouse.AUDIT_SCHEMA)).where("target_table = 'kept' AND (unusual_rows OR over_threshold)")
     assert kept.count() == 0
+
+
+def test_a_batch_is_computed_once_however_often_it_is_read(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(x):
+        read.add(1)
+        return x
+
+    batch = spark.range(10).select(F.udf(count, "bigint")("id").alias("id"))
+    changes._kept(lambda rows, batch_id: [rows.agg(F.sum("id")).collect() for _ in range(3)])(batch, 0)
+    assert read.value == 10
