@@ -4,7 +4,7 @@ import datetime as dt
 import os
 import tempfile
 
-from fleetstar.plans import loads, model
+from fleetstar.plans import loads, model, storage
 from fleetstar.sources.schemas import SCHEMAS
 from fleetstar.sources.tables import Sources
 
@@ -25,3 +25,11 @@ def test_customer_versions_are_looked_up_with_few_columns(spark, monkeypatch):
     assert fact.columns == list(loads.FACT_COLUMNS)
     found = sorted(tuple(r) for r in fact.select("rental_id", "customer_id", "customer_version", "inventory_id", "staff_id", "store_id").collect())
     assert found == [(1, 6, 1, 7, -1, 3), (2, 6, None, -1, -1, -1)]
+
+
+def test_kept_tables_are_packed_tightly(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "table")
+    storage.save(spark.range(10).selectExpr("id", "id % 2 AS half"), path, "half")
+    files = [f for _, _, names in os.walk(path) for f in names if f.endswith(".parquet")]
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
+    assert spark.read.parquet(path).count() == 10
