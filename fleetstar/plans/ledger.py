@@ -28,6 +28,12 @@ def _orphans(child: DataFrame, row_id: str, column: str, parent: DataFrame, pare
     return child.join(missing, F.col(column) == F.col("_value"), "left_semi").select(F.col(row_id).alias("row_id"))
 
 
+def _unmatched(child: DataFrame, row_id: str, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
+    """As ``_orphans``, where few rows share a value: each row is looked up itself, in one join instead of two."""
+    rows = child.select(F.col(row_id).alias("row_id"), F.col(column).alias("_value")).where("_value IS NOT NULL")
+    return rows.join(parent.select(F.col(parent_column).alias("_value")), "_value", "left_anti").select("row_id")
+
+
 def violations(src: Sources) -> DataFrame:
     """One row (``rule``, ``row_id``) for every row that breaks a rule of the quality report."""
     rent, pay, staff = model.rentals(src), model.payments(src), src["staff"]
@@ -44,7 +50,7 @@ def violations(src: Sources) -> DataFrame:
         "rental_orphan_customer": _orphans(rent, "rental_id", "customer_id", src["renter"], "customer_id"),
         "rental_orphan_inventory": _orphans(rent, "rental_id", "inventory_id", src["inventory"], "inventory_id"),
         "rental_orphan_staff": _orphans(rent, "rental_id", "staff_id", staff, "staff_id"),
-        "payment_orphan_rental": _orphans(pay, "payment_id", "rental_id", rent, "rental_id"),
+        "payment_orphan_rental": _unmatched(pay, "payment_id", "rental_id", rent, "rental_id"),
         "inventory_orphan_car": _orphans(src["inventory"], "inventory_id", "car_id", src["car"], "car_id"),
         "inventory_orphan_store": _orphans(src["inventory"], "inventory_id", "store_id", src["store"], "store_id"),
         "address_orphan_city": _orphans(src["address"], "address_id", "city_id", src["city"], "city_id"),

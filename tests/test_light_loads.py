@@ -4,7 +4,7 @@ import datetime as dt
 import os
 import tempfile
 
-from fleetstar.plans import loads, model, storage
+from fleetstar.plans import ledger, loads, model, storage
 from fleetstar.sources.schemas import SCHEMAS
 from fleetstar.sources.tables import Sources
 
@@ -33,3 +33,12 @@ def test_kept_tables_are_packed_tightly(spark):
     files = [f for _, _, names in os.walk(path) for f in names if f.endswith(".parquet")]
     assert files and all(f.endswith(".zstd.parquet") for f in files)
     assert spark.read.parquet(path).count() == 10
+
+
+def test_payments_without_their_rental_are_found_in_one_join(spark):
+    payments = spark.createDataFrame([(1, 10), (2, 11), (3, 11), (4, None)], "payment_id long, rental_id long")
+    rentals = spark.createDataFrame([(10,), (10,)], "rental_id long")
+    found = ledger._unmatched(payments, "payment_id", "rental_id", rentals, "rental_id")
+    assert sorted(r["row_id"] for r in found.collect()) == [2, 3]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1 and "Aggregate" not in plan
