@@ -4,7 +4,8 @@ import datetime as dt
 import os
 import tempfile
 
-from fleetstar.plans import ledger, loads, model, storage
+from fleetstar.operators.upsert import upsert_type1
+from fleetstar.plans import incremental, ledger, loads, model, storage
 from fleetstar.sources.schemas import SCHEMAS
 from fleetstar.sources.tables import Sources
 
@@ -42,3 +43,22 @@ def test_payments_without_their_rental_are_found_in_one_join(spark):
     assert sorted(r["row_id"] for r in found.collect()) == [2, 3]
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Join ") == 1 and "Aggregate" not in plan
+
+
+def test_stored_rows_only_look_up_the_incoming_ones(spark):
+    stored = spark.createDataFrame([(1, 10, "a", 1), (2, 20, "b", 1)], "key long, id long, name string, stamp int")
+    incoming = spark.createDataFrame([(20, "B", 2), (30, "c", 2), (30, "c", 2)], "id long, name string, stamp int").distinct()
+    merged = upsert_type1(stored, incoming, "id", "key", "stamp")
+    assert sorted(map(tuple, merged.collect())) == [(1, 10, "a", 1), (2, 20, "B", 2), (3, 30, "c", 2)]
+    assert "FullOuter" not in merged._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_changes_are_looked_for_among_the_touched_keys(spark, monkeypatch):
+    before = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "id long, name string")
+    after = spark.createDataFrame([(1, "a"), (2, "B"), (4, "d")], "id long, name string")
+    touched = spark.createDataFrame([(2,), (3,), (4,)], "id long")
+    for few in (3, 2):
+        monkeypatch.setattr(incremental, "FEW", few)
+        found = incremental.changes_among(before, after, ["id"], touched, "id")
+        assert sorted(map(tuple, found.collect())) == [(2, "updated"), (3, "deleted"), (4, "inserted")]
+        assert ("LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()) == (few == 3)
