@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetstar.functions.columns import ts_literal
+from fleetstar.operators.changes import fingerprint
 from fleetstar.operators.sets import member_sets
 from fleetstar.plans import control
 from fleetstar.plans.common import as_sources, one_row
@@ -67,14 +68,20 @@ def comparable(name: str, table: Callable[[str], DataFrame]) -> DataFrame:
 
 
 def difference(name: str, full: DataFrame, incremental: DataFrame) -> DataFrame:
-    """One row: how many rows both have, and how many only one of them has."""
-    counts = {
-        "full_rows": full,
-        "incremental_rows": incremental,
-        "only_in_full": full.exceptAll(incremental.select(*full.columns)),
-        "only_in_incremental": incremental.select(*full.columns).exceptAll(full),
-    }
-    sizes = one_row(*[rows.agg(F.count(F.lit(1)).alias(column)) for column, rows in counts.items()])
+    """One row: how many rows both have, and how many only one of them has.
+
+    A row that occurs more often in one of them counts for the excess.  Only
+    fingerprints travel: equal rows of both take each other off.
+    """
+    columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in full.schema]
+    sides = [rows.select(*columns).select(fingerprint(full.columns).alias("_row")).select("_row.*", F.lit(n).alias("_n")) for rows, n in ((full, 1), (incremental, -1))]
+    excess = sides[0].unionByName(sides[1]).groupBy("part1", "part2").agg(F.sum("_n").alias("_n"))
+    sizes = one_row(
+        full.agg(F.count(F.lit(1)).alias("full_rows")),
+        incremental.agg(F.count(F.lit(1)).alias("incremental_rows")),
+        excess.agg(*[F.coalesce(F.sum(F.greatest(n, F.lit(0))), F.lit(0)).alias(c) for c, n in (("only_in_full", F.col("_n")), ("only_in_incremental", -F.col("_n")))]),
+    )
+    counts = ("full_rows", "incremental_rows", "only_in_full", "only_in_incremental")
     return sizes.select(F.lit(name).alias("table_name"), *counts, ((F.col("only_in_full") == 0) & (F.col("only_in_incremental") == 0)).alias("equal"))
 
 

@@ -5,7 +5,7 @@ import os
 import tempfile
 
 from fleetstar.operators.upsert import upsert_type1
-from fleetstar.plans import incremental, ledger, loads, model, storage
+from fleetstar.plans import equivalence, incremental, ledger, loads, model, storage
 from fleetstar.sources.schemas import SCHEMAS
 from fleetstar.sources.tables import Sources
 
@@ -62,3 +62,13 @@ def test_changes_are_looked_for_among_the_touched_keys(spark, monkeypatch):
         found = incremental.changes_among(before, after, ["id"], touched, "id")
         assert sorted(map(tuple, found.collect())) == [(2, "updated"), (3, "deleted"), (4, "inserted")]
         assert ("LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()) == (few == 3)
+
+
+def test_versions_of_a_table_are_compared_by_fingerprints(spark):
+    full = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (3, "c")], "id long, name string")
+    other = spark.createDataFrame([("a", 1), (None, 2), ("d", 3), ("e", 4), ("e", 4)], "name string, id int")
+    report = equivalence.difference("t", full, other)
+    assert tuple(report.first()) == ("t", 4, 5, 2, 3, False)
+    assert tuple(equivalence.difference("t", full, full).first()) == ("t", 4, 4, 0, 0, True)
+    assert tuple(equivalence.difference("t", full.limit(0), full.limit(0)).first()) == ("t", 0, 0, 0, 0, True)
+    assert "replicaterows" not in report._jdf.queryExecution().optimizedPlan().toString().lower()
