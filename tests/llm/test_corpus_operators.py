@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fleetstar.llm import bitslices, lengths, likelihood, mixing, packing, preferences, secrets, simhash, subwords, toxicity, vectors
+from fleetstar.llm import attention, bitslices, lengths, likelihood, mixing, packing, preferences, secrets, simhash, subwords, toxicity, vectors
 from fleetstar.llm.components import components
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, size string, id string"
@@ -212,6 +212,28 @@ def test_attention_model_learns_from_every_document_once(spark):
     assert (seen.value, total.value) == (12_000, sum(range(12_000)))
 
 
+def test_attention_model_reads_one_position_a_word():
+    path, long_word = subwords.vocabulary_file(), b"antidisestablishmentarianism" * 3
+    spelling = np.full((2, subwords.encoding(path).n_vocab + 1), -2.0)
+    model = likelihood.LanguageModel(path, {b"word": 5, long_word: 3}, 12, 2, 1, spelling, np.arange(4), attention.flat(attention.new_weights()))
+    texts = [model.places([b"word", long_word, b"unseen"]), model.places([])]
+    targets = model.windows(texts)[1]
+    assert targets[targets >= 0].tolist() == [0, 1, 2, 3, 3]
+    assert len(model.log_chances(texts)) == 5
+    # Each id and the word's end have a chance of one in a hundred.
+    ids = subwords.encoding(path).encode_ordinary(" " + long_word.decode())
+    assert model.spelt([long_word, b"word"])[0] == pytest.approx(-2 * (len(ids) + 1))
+
+
+def test_words_of_the_same_company_share_a_class():
+    counts = np.array([1000] * attention.ALONE + [5] * 200)
+    company = np.repeat([0.0, 1.0, -1.0], [attention.ALONE, 100, 100])[:, None] * np.ones((1, 4))
+    classes = attention.assign_classes(counts, company)
+    assert sorted(classes[: attention.ALONE]) == list(range(attention.ALONE))
+    left, right = set(classes[attention.ALONE : -100]), set(classes[-100:])
+    assert len(left) == len(right) == 1 and left != right and min(left | right) >= attention.ALONE
+
+
 # The insults stand for toxic text; the documents are made up.
 def test_toxicity_learns_unseen_words(spark):
     draw = np.random.default_rng(3)
